@@ -1,0 +1,179 @@
+"""Similarity-weighted ratings within one tile: for requested pairs, and for whole ranked lists."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+from matinee.kernels import arrays
+from matinee.kernels.arrays import Columns
+from matinee.kernels.product import CosineProduct, SparseProduct
+from matinee.kernels.shelf import Shelf, pair_keys
+from matinee.kernels.similarity import nearest
+
+ZERO_DIVISOR = 1e-9
+
+Band = tuple[int, float]
+"""``(sign, floor)``: the raters for whom ``sign * similarity`` is above ``floor``, which is at least 0."""
+
+
+def band_sums(left: Columns, right: Columns, requests: Columns, *, bands: Sequence[Band]) -> Iterator:
+    """Yield per request its ids and, for each band, its raters' count, similarity and weighted rating."""
+    tile = _RequestTile(left, right, requests)
+    sums = tile.sums(bands)
+    served = sums[:, 0].any(axis=0)
+    yield *tile.request_ids(served), *sums.reshape(3 * len(bands), len(served))[:, served]
+
+
+def strongest_raters(left: Columns, right: Columns, requests: Columns, *, k: int, floor: float) -> Iterator:
+    """Yield per request its ids and its ``k`` weightiest raters as ``(id, similarity, rating, total)``.
+
+    The first rater's ``total`` is the absolute similarity of all the request's raters in this tile.
+    """
+    tile = _RequestTile(left, right, requests)
+    totals = abs(tile.sums([(1, floor), (-1, floor)])[:, 1]).sum(axis=0)
+    limits = np.full(len(totals), k)
+    for raters in tile.listed_raters():
+        raters = raters[(abs(raters.similarity) > floor) & (tile.hub[raters.request] < 0)]
+        top, ranks = arrays.best_per_row(raters.request, raters.col, abs(raters.similarity), limits)
+        best = raters[top]
+        total = totals[best.request] * (ranks == 1)
+        yield *tile.request_ids(best.request), tile.col_ids[best.col], best.similarity, best.rating, total
+    for hub in np.unique(tile.hub[tile.hub >= 0]):
+        asking = np.flatnonzero(tile.hub == hub)
+        users, raters = tile.request_ids(asking)[0], tile.col_ids[tile.right_hubs.present[hub]]
+        sides = left[np.isin(left.id, users)], right[np.isin(right.id, raters)]
+        for ids, ranks, others, _, similarity in nearest(*sides, k=k, floor=floor, absolute=True):
+            request = asking[np.searchsorted(users, ids)]
+            rating = tile.hub_ratings[hub, np.searchsorted(tile.col_ids, others)]
+            yield *tile.request_ids(request), others, similarity, rating, totals[request] * (ranks == 1)
+
+
+def weighted_lists(neighbors, ratings, lists, movies, seen, *, min_neighbors: int) -> Iterator:
+    """Yield ``(list id, rank, movie id, score, neighbours)`` for the best unseen movies of each list.
+
+    If lists and movies carry a ``vector``, the cosine of the two scales the weighted mean rating.
+    """
+    if not len(lists.id) or not len(movies.id):
+        return
+    lists, movies = lists[np.argsort(lists.id)], movies[np.argsort(movies.id)]
+    product = SparseProduct(neighbors, ratings, lists.id, movies.id)
+    if scaled := hasattr(lists, "vector"):
+        lists.vector /= np.linalg.norm(lists.vector, axis=1, keepdims=True)
+        movies.vector /= np.linalg.norm(movies.vector, axis=1, keepdims=True)
+
+    def score(sums):
+        mean = np.divide(sums.dot, sums.mass, out=np.zeros_like(sums.dot), where=abs(sums.mass) > ZERO_DIVISOR)
+        if scaled:
+            mean *= np.einsum("...g,...g->...", lists.vector[sums.row], movies.vector[sums.col])
+        return np.where(sums.count >= min_neighbors, mean, -np.inf)
+
+    shelf = None
+    if len(product.hubs) >= min_neighbors:
+        shelf = Shelf(np.column_stack([product.right_hubs.weight.T, *([movies.vector] if scaled else [])]))
+    limits = np.minimum(lists.list_size.astype(np.int64), len(movies.id))
+    for best in product.best(score, limits, pair_keys(seen, lists.id, movies.id), -np.inf, shelf):
+        yield lists.id[best.row], best.rank, movies.id[best.col], best.score, best.count
+
+
+class _RequestTile(CosineProduct):
+    """A tile of the similarity matrix, asked only about the raters of each requested movie."""
+
+    def __init__(self, left: Columns, right: Columns, requests: Columns):
+        super().__init__(left[arrays.positions(np.unique(requests.id), left.id) >= 0], right)
+        self.requests = self.indexed(requests, self.row_ids, order_by="id")
+        self.hub = arrays.positions(self.hubs, self.requests.via)
+        self.own_col = arrays.positions(self.col_ids, self.row_ids)
+        self.hub_ratings = np.zeros((len(self.hubs), self.n_cols))
+        hub = arrays.positions(self.hubs, self.right.via)
+        self.hub_ratings[hub[hub >= 0], self.right.id[hub >= 0]] = self.right.rating[hub >= 0]
+
+    def request_ids(self, which) -> tuple[np.ndarray, np.ndarray]:
+        return self.row_ids[self.requests.id[which]], self.via_ids[self.requests.via[which]]
+
+    def listed_raters(self) -> Iterator[Columns]:
+        """Each request's other raters; for a hub movie, just those who share more than hubs with the user."""
+        costs = np.bincount(self.requests.id, self.fan_out[self.requests.via], self.n_rows)
+        for lo, hi in self.row_batches(costs):
+            pairs = self.pairs(lo, hi)
+            batch = np.arange(*np.searchsorted(self.requests.id, [lo, hi]))
+            via = self.requests.via[batch]
+            entry = arrays.spans(self.via_starts[via], self.fan_out[via])
+            yield self._rate(pairs, batch.repeat(self.fan_out[via]), self.right.id[entry], self.right.rating[entry])
+            for hub in np.unique(self.hub[batch][self.hub[batch] >= 0]):
+                asking = batch[self.hub[batch] == hub]
+                asked, at = arrays.find(self.requests.id[asking], pairs.row)
+                rated = self.right_hubs.present[hub, pairs.col[asked]]
+                cols = pairs.col[asked][rated]
+                yield self._rate(pairs, asking[at][rated], cols, self.hub_ratings[hub, cols])
+
+    def sums(self, bands: Sequence[Band]) -> np.ndarray:
+        """An array indexed by band, by (count, similarity, similarity times rating) and by request."""
+        sums = np.zeros((len(bands), 3, len(self.hub)))
+        hubs = _HubSums(self, bands)
+        for raters in self.listed_raters():
+            for band, (sign, floor) in zip(sums, bands):
+                _add(band, raters[np.flatnonzero(sign * raters.similarity > floor)], 1.0)
+            hubs.take_back(raters[np.flatnonzero(self.hub[raters.request] >= 0)])
+        return sums + hubs.sums * (hubs.sums[:, :1] > 0)
+
+    def _rate(self, pairs: Columns, request, cols, ratings) -> Columns:
+        sums = self.hub_sums(self.requests.id[request], cols)
+        found, at = arrays.find(self.keys(pairs), self.keys(sums))
+        sums.dot[found] = pairs.dot[at]
+        raters = Columns(request=request, col=cols, rating=ratings, similarity=self.cosine(sums))
+        return raters[cols != self.own_col[sums.row]]
+
+
+class _HubSums:
+    """Band sums over all raters of a hub movie, as if users shared nothing but hubs, without pairing them.
+
+    Requesters whose hub vectors point the same way see the raters in the same order. One sort and one
+    running sum then answer all of them, each by a binary search.
+    """
+
+    def __init__(self, tile: _RequestTile, bands: Sequence[Band]):
+        self.tile, self.bands = tile, bands
+        self.sums = np.zeros((len(bands), 3, len(tile.hub)))
+        peak = abs(tile.left_hubs.weight).max(axis=0, initial=0)
+        self.direction = tile.left_hubs.weight / np.where(peak > 0, peak, 1)
+        self.scale = peak / np.sqrt(tile.row_norm2)
+        self.unit = tile.right_hubs.weight / np.sqrt(tile.col_norm2)
+        asking = np.flatnonzero((tile.hub >= 0) & (self.scale[tile.requests.id] > 0))
+        rows, hub = tile.requests.id[asking], tile.hub[asking]
+        _, group = arrays.equal_rows(np.column_stack([hub, self.direction[:, rows].T]))
+        order = arrays.stable_order(group)
+        for start, length in zip(*arrays.runs(group[order])):
+            self._answer(asking[order[start : start + length]])
+        own = tile.own_col[rows]
+        requesters = Columns(request=asking, col=own, rating=tile.hub_ratings[hub, own])
+        self.take_back(requesters[(own >= 0) & tile.right_hubs.present[hub, own]])
+
+    def take_back(self, raters: Columns) -> None:
+        """Remove raters who are counted elsewhere, or must not count."""
+        raters = raters[self.scale[self.tile.requests.id[raters.request]] > 0]
+        rows = self.tile.requests.id[raters.request]
+        along = self._project(rows, raters.col)
+        raters.similarity = along * self.scale[rows]
+        for band, (sign, floor) in zip(self.sums, self.bands):
+            _add(band, raters[np.flatnonzero(sign * along > floor / self.scale[rows])], -1.0)
+
+    def _answer(self, asking: np.ndarray) -> None:
+        rows, hub = self.tile.requests.id[asking], self.tile.hub[asking[0]]
+        cols = np.flatnonzero(self.tile.right_hubs.present[hub])
+        along = self._project(rows[0], cols)
+        order = np.argsort(along)
+        terms = np.stack([np.ones(len(cols)), along, along * self.tile.hub_ratings[hub, cols]])[:, order]
+        for band, (sign, floor) in zip(self.sums, self.bands):
+            strongest_first = terms[:, ::-sign]
+            counts = np.searchsorted(-sign * strongest_first[1], -floor / self.scale[rows])
+            band[:, asking] = np.cumsum(strongest_first, axis=1)[:, counts - 1] * (counts > 0)
+            band[1:, asking] *= self.scale[rows]
+
+    def _project(self, rows, cols) -> np.ndarray:
+        return sum((d[rows] * unit[cols] for d, unit in zip(self.direction, self.unit)), np.zeros(len(cols)))
+
+
+def _add(band: np.ndarray, raters: Columns, sign: float) -> None:
+    np.add.at(band[0], raters.request, sign)
+    np.add.at(band[1], raters.request, sign * raters.similarity)
+    np.add.at(band[2], raters.request, sign * raters.similarity * raters.rating)
