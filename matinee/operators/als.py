@@ -34,7 +34,7 @@ class RatingBlocks:
 
     def __init__(self, interactions: DataFrame):
         pairs = interactions.groupBy(*PAIR).agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total"))
-        pairs = materialize(pairs)
+        self.pairs = pairs = materialize(pairs)
         n_pairs = pairs.count()
         self.n_blocks = max(parallelism(pairs.sparkSession), math.ceil(n_pairs / PAIRS_PER_BLOCK))
         both_ways = pairs.selectExpr(
@@ -106,12 +106,12 @@ def continue_fit(model: FactorModel, blocks: RatingBlocks, iterations: int = 1)
     return FactorModel(blocks.alternate([model.settings], "movie", 2 * iterations, model), model.settings)
 
 
-def solve_side(model: FactorModel, interactions: DataFrame, kind: str) -> FactorModel:
-    """The best vectors for the users, or the movies, of ``interactions`` while the other kind is frozen."""
+def solve_side(model: FactorModel, blocks: RatingBlocks, kind: str) -> FactorModel:
+    """The best vectors for the users, or the movies, of ``blocks`` while the other kind is frozen."""
     other = opposite(kind)
-    partners = interactions.selectExpr(f"'{other}' AS kind", f"{other}_id AS entity_id").distinct()
+    partners = blocks.pairs.selectExpr(f"'{other}' AS kind", f"{other}_id AS entity_id").distinct()
     frozen = FactorModel(model.factors.join(partners, partners.columns, "left_semi"), model.settings)
-    return FactorModel(RatingBlocks(interactions).alternate([model.settings], kind, 1, frozen), model.settings)
+    return FactorModel(blocks.alternate([model.settings], kind, 1, frozen), model.settings)
 
 
 def newcomer_ratings(model: FactorModel, interactions: DataFrame) -> DataFrame:

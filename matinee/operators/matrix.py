@@ -4,7 +4,7 @@ A log row is *valid* if it has both ids and a rating from 0 to 5. A *cell* is th
 (user, movie) pair. A rating of 0 takes an earlier one back, so it leaves no cell.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numeric import floor_div
@@ -112,12 +112,13 @@ def _gather_history(cells: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def matrix_stats(interactions: DataFrame) -> DataFrame:
-    """One row: the shape of a matrix indexed by the raw ids, and its number of entries."""
-    return interactions.selectExpr(
-        "try_add(max(user_id), 1) AS matrix_rows",
-        "try_add(max(movie_id), 1) AS matrix_cols",
-        "count(*) AS n_ratings",
+def matrix_stats(interactions: DataFrame, *more: Column) -> DataFrame:
+    """One row: the shape of a matrix indexed by the raw ids, its number of entries and ``more`` aggregates."""
+    return interactions.agg(
+        F.expr("try_add(max(user_id), 1) AS matrix_rows"),
+        F.expr("try_add(max(movie_id), 1) AS matrix_cols"),
+        F.expr("count(*) AS n_ratings"),
+        *more,
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.matrix import PAIR
 from matinee.operators.skew import lookup
+from matinee.sources.store import Version
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,18 @@ class MeanModel:
         )
         return cls(cells, users, movies, by)
 
+    @classmethod
+    def save(cls, cells: DataFrame, version: Version) -> None:
+        """Write the model of the given cells into a version being published."""
+        model = cls.fit(version.write("cells", cells))
+        version.write("users", model.users)
+        version.write("movies", model.movies)
+
+    @classmethod
+    def load(cls, version: Version) -> "MeanModel":
+        """The model saved in a version."""
+        return cls(version.read("cells"), version.read("users"), version.read("movies"))
+
     def predict(self, pairs: DataFrame, own_rating: str | None = None) -> DataFrame:
         """Add three predictions, each null without cells, none of which sees the pair's ``own_rating``.
 

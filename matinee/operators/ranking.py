@@ -1,5 +1,7 @@
 """Ranked lists: cutting them, naming their movies and handing them to the requests that asked."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,10 +10,17 @@ from matinee.operators.skew import lookup, top_k
 
 DEFAULT_LIST_SIZE = 10
 
+Users = DataFrame | Sequence[int] | None
+"""Whom to serve: a table with a ``user_id`` column, a list of ids, or None for everybody."""
+
 
-def only_users(rows: DataFrame, users: DataFrame | None) -> DataFrame:
-    """The rows of the given users; all rows if ``users`` is None."""
-    return rows if users is None else lookup(rows, users.select("user_id").distinct(), "user_id", "left_semi")
+def only_users(rows: DataFrame, users: Users, column: str = "user_id") -> DataFrame:
+    """The rows whose ``column`` holds one of the given users."""
+    if users is None:
+        return rows
+    if isinstance(users, DataFrame):
+        return lookup(rows, users.selectExpr(f"user_id AS {column}").distinct(), column, "left_semi")
+    return rows.where(F.col(column).isin(list(users)))
 
 
 def rank_predictions(predictions: DataFrame, k: int = DEFAULT_LIST_SIZE, score: str = "prediction") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matinee.kernels import similarity as kernels
 from matinee.operators.grid import Grid
-from matinee.operators.ranking import merge_tile_lists
+from matinee.operators.ranking import Users, merge_tile_lists, only_users
 from matinee.operators.skew import lookup
 from matinee.sources.scratch import materialize
 
@@ -56,13 +56,6 @@ def cells_of(vectors: DataFrame) -> DataFrame:
     return vectors.selectExpr("id AS user_id", "via AS movie_id", "rating")
 
 
-def vectors_of(vectors: DataFrame, users: DataFrame | None) -> DataFrame:
-    """The vectors of the given users; all vectors if ``users`` is None."""
-    if users is None:
-        return vectors
-    return lookup(vectors, users.selectExpr("user_id AS id").distinct(), "id", "left_semi")
-
-
 def facing(grid: Grid, left: DataFrame, right: DataFrame) -> dict[str, DataFrame]:
     """Two sets of vectors over the same ids, routed to the tiles where they meet."""
     return {
@@ -88,22 +81,22 @@ def mirrored(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(both_ways, "* EXCEPT (user_id, neighbor_id)")
 
 
-def similarities(vectors: DataFrame, users: DataFrame | None, floor: float, *, absolute: bool) -> DataFrame:
+def similarities(vectors: DataFrame, users: Users, floor: float, *, absolute: bool) -> DataFrame:
     """For each of ``users``, all others whose similarity, or ``absolute`` similarity, is above ``floor``."""
-    left = vectors if users is None else materialize(vectors_of(vectors, users))
+    left = vectors if users is None else materialize(only_users(vectors, users, "id"))
     grid = Grid.sparse(left, vectors, lists_all_pairs=True)
     kernel = partial(kernels.cosines, one_way=False, floor=floor, absolute=absolute)
     return grid.run(kernel, PAIR_SCHEMA, **facing(grid, left, vectors))
 
 
-def nearest(vectors: DataFrame, k: int, floor: float = 0.0, users: DataFrame | None = None) -> DataFrame:
+def nearest(vectors: DataFrame, k: int, floor: float = 0.0, users: Users = None) -> DataFrame:
     """``(user_id, rank, neighbor_id, n_common, similarity)``: the ``k`` most similar others above ``floor``.
 
     The result is exact, yet ids that share nothing but hugely popular vias are never paired up.
     """
     if k < 1 or floor < 0:
         raise ValueError(f"k must be at least 1 and floor at least 0, not {k} and {floor}")
-    left = vectors_of(vectors, users)
+    left = only_users(vectors, users, "id")
     grid = Grid.sparse(left, vectors)
     found = grid.run(partial(kernels.nearest, k=k, floor=float(floor)), NEAREST_SCHEMA, **facing(grid, left, vectors))
     return merge_tile_lists(found, grid.n_columns, k).toDF(*NEAREST_COLUMNS)

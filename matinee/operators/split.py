@@ -38,7 +38,7 @@ def split_exact(ratings: DataFrame, fraction: float = 0.8, seed: int = 0) -> Dat
     rows = ratings.select(*_COLUMNS, pair_digest(seed).alias("digest"))
     histogram = sorted(rows.groupBy(F.expr("left(digest, 3)")).count().collect())
     sizes = [size for _, size in histogram]
-    stretch, position = locate(sizes, math.floor(Fraction(str(fraction)) * sum(sizes)))
+    stretch, position = locate(sizes, training_size(sum(sizes), fraction))
     if stretch == len(sizes):
         return rows.selectExpr(*_COLUMNS, "'train' AS side")
 
@@ -55,6 +55,11 @@ def split_exact(ratings: DataFrame, fraction: float = 0.8, seed: int = 0) -> Dat
     return rows.where(key != cut_key).select(*_COLUMNS, _side(key < cut_key)).union(copies)
 
 
+def training_size(n_rows: int, fraction: float) -> int:
+    """``floor(fraction * n_rows)``, taking the fraction as the decimal number that it was written as."""
+    return math.floor(Fraction(str(fraction)) * n_rows)
+
+
 def sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training rows and the test rows of a split, without the columns that it added."""
     train, test = (split.where(f"side = '{side}'").drop("bucket", "side") for side in ("train", "test"))

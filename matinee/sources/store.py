@@ -37,6 +37,8 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows as of this version."""
+        if name not in self.tables:
+            raise FileNotFoundError(f"No table {name!r} has been published at {self.root}")
         table = self.tables[name]
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
         paths = [f"{self.root}/{folder}/{name}" for folder in table["folders"]]

@@ -21,11 +21,6 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables of a data folder."""
-    return read_parquet(spark, table_path(data_dir, name), name)
-
-
 def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files arriving at ``path`` as a stream with the schema of the table ``name``."""
     if files.is_file(spark, path):
@@ -37,11 +32,6 @@ def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: i
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the input tables of a data folder, as a stream."""
-    return stream_parquet(spark, table_path(data_dir, name), name)
-
-
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a Parquet file, or a plain or partitioned folder of them."""
     path = path.rstrip("/")
