@@ -16,7 +16,7 @@ from matinee.kernels import arrays
 from matinee.kernels.arrays import Columns
 from matinee.kernels.shelf import Shelf
 
-PRODUCTS_PER_BATCH = 1 << 17
+PRODUCTS_PER_BATCH = 1 << 18
 MAX_HUB_CELLS = 1 << 24
 
 # The cost of one more hub, in products: per id of the tile, and per product still listed.

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 
 from matinee.kernels import arrays
 from matinee.kernels.arrays import Columns
@@ -99,10 +100,10 @@ def similar_sets(left: Columns, right: Columns, *, threshold: float) -> Iterator
         yield whole.row_ids[pairs.row], whole.col_ids[pairs.col], pairs.count, whole.cosine(pairs)
 
 
-def likely_nearest(left, right, leaders, *, k: int, shortlist: int, floor: float) -> Iterator:
-    """As ``nearest``, checking only the ``shortlist`` others that score best on the ``leaders`` entries."""
+def likely_nearest(left: Columns, right: Columns, *, k: int, leaders: int, shortlist: int, floor: float) -> Iterator:
+    """As ``nearest``, checking the ``shortlist`` others that score best on each via's strongest entries."""
     whole = _ExactPairs(left, right)
-    rough = CosineProduct(left, leaders, **whole.numbering, hubs=False)
+    rough = CosineProduct(left, _strongest(right, leaders), **whole.numbering, hubs=False)
     banned = pair_keys(Columns(id=whole.row_ids, other_id=whole.row_ids), whole.row_ids, whole.col_ids)
     limits = np.full(whole.n_rows, k)
     for candidates in rough.best(rough.cosine, np.full(whole.n_rows, shortlist), banned, 0.0, shelf=None):
@@ -113,6 +114,16 @@ def likely_nearest(left, right, leaders, *, k: int, shortlist: int, floor: float
         yield whole.row_ids[best.row], ranks, whole.col_ids[best.col], best.count, whole.cosine(best)
 
 
+def _strongest(entries: Columns, n: int) -> Columns:
+    """For each via, the ``n`` entries of either sign that make up most of their vector."""
+    entries = entries[np.flatnonzero(entries.weight * entries.norm2)]
+    camp = 2 * pd.factorize(entries.via)[0] + (entries.weight > 0)
+    order = arrays.stable_order(camp)
+    share = (entries.weight**2 / entries.norm2)[order]
+    top, _ = arrays.best_per_row(camp[order], entries.id[order], share, np.full(2 * len(camp), n))
+    return entries[order[top]]
+
+
 class _ExactPairs(CosineProduct):
     """Sums for chosen pairs only, by looking the shorter vector's vias up in the longer one."""
 

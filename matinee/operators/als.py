@@ -21,7 +21,7 @@ from matinee.operators.skew import lookup
 from matinee.sources.scratch import materialize
 
 PAIRS_PER_BLOCK = 600_000
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 10
 
 
 class RatingBlocks:

@@ -1,5 +1,6 @@
 """Cheaper similarity searches, for catalogues where many movies each have a very large audience."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -53,14 +54,13 @@ def likely_nearest(
     Only a movie's most pronounced fans and critics, ``leaders_per_movie`` of each, are compared with
     its raters. The ``shortlist_factor * k`` best by that partial similarity get their exact one.
     """
-    keen = vectors.where("weight != 0").selectExpr("id", "via", "weight", "norm2", "weight > 0 AS likes")
-    strongest_first = [F.expr("weight * weight / norm2").desc(), "id"]
-    leaders = top_k(keen, ["via", "likes"], strongest_first, leaders_per_movie).drop("rank", "likes")
     grid = Grid.sparse(vectors, vectors)
-    found = grid.run(
-        partial(kernels.likely_nearest, k=k, shortlist=shortlist_factor * k, floor=floor),
-        NEAREST_SCHEMA,
-        leaders=grid.to_columns(leaders, meeting=vectors, same_ids=True),
-        **facing(grid, vectors, vectors),
+    kernel = partial(
+        kernels.likely_nearest,
+        k=k,
+        leaders=math.ceil(leaders_per_movie / grid.n_columns),
+        shortlist=max(math.ceil(shortlist_factor * k / grid.n_columns), k),
+        floor=floor,
     )
+    found = grid.run(kernel, NEAREST_SCHEMA, **facing(grid, vectors, vectors))
     return merge_tile_lists(found, grid.n_columns, k).toDF(*NEAREST_COLUMNS)

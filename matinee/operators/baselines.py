@@ -26,17 +26,22 @@ def bias_baseline(cells: DataFrame, iterations: int = 10, damping: float = 5.0)
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
     cells = materialize(cells)
-    mean = cells.selectExpr("avg(rating)").first()[0] or 0.0
+    mean, *sizes = cells.selectExpr(
+        "nvl(avg(rating), 0)", "approx_count_distinct(user_id)", "approx_count_distinct(movie_id)"
+    ).first()
 
     def explain(key: str, residuals: DataFrame) -> DataFrame:
         bias = F.expr(f"sum(rating - {mean}D - bias) / (count(*) + {damping}D) AS bias")
         return residuals.groupBy(key).agg(F.expr("count(*) AS n_cells"), bias)
 
+    def leftover(key: str, biases: DataFrame) -> DataFrame:
+        return lookup(cells, biases, key, table_rows=sizes[PAIR.index(key)])
+
     residuals = cells.selectExpr("*", "0D AS bias")
     for _ in range(iterations):
         movies = explain("movie_id", residuals)
-        users = materialize(explain("user_id", lookup(cells, movies, "movie_id")))
-        residuals = lookup(cells, users, "user_id")
+        users = materialize(explain("user_id", leftover("movie_id", movies)))
+        residuals = leftover("user_id", users)
     users, movies = (
         side.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS entity_id", "n_cells", f"{mean}D + bias AS baseline")
         for kind, side in (("user", users), ("movie", movies))

@@ -26,6 +26,7 @@ PRODUCTS_PER_TILE = 400_000_000
 PAIRS_PER_TILE = 40_000_000
 PRODUCTS_PER_HUB_ENTRY = 1_000
 MAX_UNFILTERED_COPIES = 8
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -52,8 +53,15 @@ def map_blocks(rows: DataFrame, n_blocks: int, kernel: Callable[..., Iterator],
 def cogroup_blocks(parts: dict[str, DataFrame], n_blocks: int, kernel: Callable, schema: str) -> DataFrame:
     """As ``map_blocks`` for several tables, which ``kernel`` receives as keyword arguments."""
     layout = [(name, rows.columns) for name, rows in parts.items()]
-    tagged = (rows.selectExpr("*", f"{tag}Y AS _part") for tag, rows in enumerate(parts.values()))
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    types = {column: kind for rows in parts.values() for column, kind in rows.dtypes}
+
+    def widened(rows, tag):
+        # Arrow conversion slows to a crawl on long runs of null arrays, but not of empty ones.
+        filler = {name: f"cast({'array()' if 'array' in kind else 'NULL'} AS {kind})" for name, kind in types.items()}
+        values = filler | {name: name for name in rows.columns}
+        return rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()), f"{tag}Y AS _part")
+
+    together = reduce(DataFrame.union, (widened(rows, tag) for tag, rows in enumerate(parts.values())))
 
     def split_and_run(table):
         tags = table["_part"]
@@ -68,6 +76,9 @@ def cogroup_blocks(parts: dict[str, DataFrame], n_blocks: int, kernel: Callable,
 
 
 def _run(rows: DataFrame, n_blocks: int, kernel: Callable, schema: str) -> DataFrame:
+    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
+        # Under any lower limit Spark measures the batch after every row, which doubles the transfer time.
+        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, 2**31 - 1)
     result = StructType.fromDDL(schema)
     arrow_result = to_arrow_schema(result)
 

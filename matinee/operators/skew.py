@@ -5,18 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
 RANK_SALTS = 256
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner", table_rows: int | None = None
+) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows per key.
 
     Spark broadcasts the table if it is small, and otherwise splits oversized partitions of ``rows``.
     It only splits them, though, when the join has shuffles of its own: not when ``table`` was just
     aggregated by the key, nor when the result is about to be. Joining on a hash of the key as well
     gives the join a partitioning that no neighbouring step shares.
+
+    Spark may learn that the table is small only after shuffling ``rows``. A caller who has counted its
+    ``table_rows`` spares that shuffle.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), keys, how)
     route = F.expr(f"hash({', '.join(keys)})")
     joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
     return joined.drop("_route")

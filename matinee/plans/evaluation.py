@@ -31,7 +31,7 @@ POOLED_RMSE_SQL = f"SELECT {sql.RMSE} AS rmse, count(*) AS n_scored FROM ({PREDI
 
 def weighted_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out row of the exact split with its signed, similarity-weighted prediction and the error."""
-    ratings = matrix.valid_ratings(DataFolder(spark, data_dir).table("ratings"))
+    ratings = matrix.valid_ratings(DataFolder(spark, data_dir).ratings())
     train, test = split.sides(materialize(split.split_exact(ratings)))
     scored = weighted.predict_weighted(test.drop("ts"), centered_vectors(matrix.cells(train)))
     return evaluation.with_rmse(scored.drop("n_neighbors"))
@@ -98,7 +98,7 @@ GROUP BY ALL"""
 
 def time_ordered_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error per 30-day period of predicting each rating only from earlier ones."""
-    return evaluation.time_ordered_backtest(matrix.utility_matrix(DataFolder(spark, data_dir).table("ratings")))
+    return evaluation.time_ordered_backtest(matrix.utility_matrix(DataFolder(spark, data_dir).ratings()))
 
 
 TIME_ORDERED_BACKTEST_SQL = f"""

@@ -33,13 +33,17 @@ class DataFolder:
         """A fresh place to publish to, outside the data folder."""
         return new_workspace(self.spark, name)
 
+    def ratings(self) -> DataFrame:
+        """The rating log."""
+        return tables.read_ratings(self.spark, self.path("ratings"))
+
     def interactions(self) -> DataFrame:
         """The valid rows of the rating log."""
-        return matrix.to_interactions(self.table("ratings"))
+        return matrix.to_interactions(self.ratings())
 
     def cells(self) -> DataFrame:
         """The current rating of each user and movie."""
-        return matrix.cells(self.table("ratings"))
+        return matrix.cells(self.ratings())
 
     def split_cells(self) -> tuple[DataFrame, DataFrame]:
         """The training cells and the held-out cells of the default split, computed once."""

@@ -33,7 +33,7 @@ MOVIE_LINES_CTE = r"""records AS (
            regexp_extract(regexp_replace(raw_line, '\r$', ''),
                           '^("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)$',
                           ['a', 'b', 'c']) AS raw,
-           [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN [raw.a, raw.b, raw.c]] AS fields
+           [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN [raw['a'], raw['b'], raw['c']]] AS fields
     FROM movie_lines WHERE line_no > 1),
 loaded_movies AS (
     SELECT fields[1]::BIGINT AS movie_id, last(fields[2] ORDER BY file_name, line_no) AS title,

@@ -161,7 +161,7 @@ FROM marked WHERE rating IS NULL GROUP BY user_id, run"""
 def ratings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating rows that would break or distort the recommenders, counted by kind of flaw."""
     data = DataFolder(spark, data_dir)
-    return audit.audit_ratings(data.table("ratings"), data.catalog())
+    return audit.audit_ratings(data.ratings(), data.catalog())
 
 
 RATINGS_AUDIT_SQL = """

@@ -15,10 +15,10 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a single file, rather than a folder or a glob."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes of a single file; None for a folder or a glob."""
     file_system, location = _resolve(spark, path)
-    return file_system.isFile(location)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -9,6 +9,7 @@ from matinee.sources import files
 from matinee.sources.schemas import MOVIES_CSV, RATINGS_CSV, SCHEMAS
 
 MAX_GENRES = 1_000
+SPREAD_FILE_BYTES = range(1 << 20, 16 << 20)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,7 +24,7 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files arriving at ``path`` as a stream with the schema of the table ``name``."""
-    if files.is_file(spark, path):
+    if files.file_size(spark, path) is not None:
         # The file source accepts only folders and globs, so name the file by a glob that matches just it.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -42,9 +43,13 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """``(user_id, movie_id, rating, ts)`` from a Parquet table or from headed CSV."""
-    if is_parquet(spark, path):
-        return read_parquet(spark, path, "ratings").select("user_id", "movie_id", "rating", "ts")
-    return _read_csv(spark, path, RATINGS_CSV, multiLine=False)
+    if not is_parquet(spark, path):
+        return _read_csv(spark, path, RATINGS_CSV, multiLine=False)
+    ratings = read_parquet(spark, path, "ratings").select("user_id", "movie_id", "rating", "ts")
+    if (files.file_size(spark, path) or 0) in SPREAD_FILE_BYTES:
+        # A file this small is scanned by one or two tasks, yet holds enough rows to occupy every core.
+        return ratings.repartition(spark.sparkContext.defaultParallelism, "user_id", "movie_id")
+    return ratings
 
 
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
