@@ -37,7 +37,7 @@ def audit_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         F.expr("count(*) AS n_distinct"),
         *(F.expr(f"sum(if({flaw}, copies, 0)) AS n_{name}") for name, flaw in _ROW_FINDINGS.items()),
     )
-    pairs = lookup(pairs, catalog.selectExpr("movie_id", "true AS catalogued"), "movie_id", "left")
+    pairs = lookup(pairs, catalog.selectExpr("movie_id", "true AS catalogued"), "movie_id")
     counts = {name: f"n_{name}" for name in _ROW_FINDINGS} | _PAIR_FINDINGS
     users = pairs.groupBy("user_id").agg(*(F.expr(f"sum({count}) AS n_{name}") for name, count in counts.items()))
     findings = ", ".join(

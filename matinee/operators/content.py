@@ -21,9 +21,9 @@ from matinee.sources.scratch import materialize
 def encode_genres(catalog: DataFrame, slots: DataFrame) -> DataFrame:
     """``(movie_id, genre, slot)`` for each distinct genre of each movie, given a table of ``slots``."""
     names = catalog.selectExpr("movie_id", "explode(genres) AS name")
-    known = lookup(names, slots.selectExpr("genre AS name", "genre"), "name", "left")
+    known = lookup(names, slots.selectExpr("genre AS name", "genre"), "name")
     genres = known.selectExpr("movie_id", f"coalesce(genre, '{OTHER}') AS genre").distinct()
-    return lookup(genres, slots, "genre", "left").select("movie_id", "genre", "slot")
+    return lookup(genres, slots, "genre").select("movie_id", "genre", "slot")
 
 
 class GenreSpace:
@@ -55,7 +55,7 @@ class GenreSpace:
     def profiles(self, interactions: DataFrame) -> DataFrame:
         """Profiles as ``(user_id, vector)``, for the users whose profile isn't all zero."""
         sums = ", ".join(f"sum(rating * vector[{axis}])" for axis in range(len(self.axes)))
-        rated = lookup(interactions.where("rating > 0"), self.movie_vectors(), "movie_id")
+        rated = lookup(interactions.where("rating > 0"), self.movie_vectors(), "movie_id", "inner")
         return rated.groupBy("user_id").agg(F.expr(f"array({sums}) AS vector"))
 
     def profiles_from_weights(self, weights: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ class GenreSpace:
 
     def score(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         """Add each pair's ``score``; null without a profile or without genres."""
-        scored = lookup(pairs, profiles.selectExpr("user_id", "vector AS _taste"), "user_id", "left")
-        scored = lookup(scored, self.movie_vectors(), "movie_id", "left")
+        scored = lookup(pairs, profiles.selectExpr("user_id", "vector AS _taste"), "user_id")
+        scored = lookup(scored, self.movie_vectors(), "movie_id")
         return scored.select(*pairs.columns, cosine("_taste", "vector").alias("score"))
 
     def recommend(
@@ -111,6 +111,5 @@ class GenreSpace:
         kinds = cold.groupBy("vector").agg(F.expr("min(movie_id) AS id"))
         users = materialize(self.profiles(interactions).toDF("id", "vector"))
         audiences = best_matches(kinds, users, len(self.axes), k, cosine=True)
-        return lookup(lookup(cold, kinds, "vector"), audiences, "id").selectExpr(
-            "movie_id", "rank", "other_id AS user_id", "score"
-        )
+        dealt = lookup(lookup(cold, kinds, "vector"), audiences, "id", "inner")
+        return dealt.selectExpr("movie_id", "rank", "other_id AS user_id", "score")

@@ -18,7 +18,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     lines = lines.withColumn("fields", csv_fields.stripped_fields("raw_line"))
     headers = lines.where("line_no = 1").where(F.array_sort("fields") == F.lit(sorted(RATINGS_CSV)))
     headers = headers.selectExpr("file_name", "fields AS header")
-    bound = lookup(lines.where("line_no > 1"), headers, "file_name", "left").selectExpr(
+    bound = lookup(lines.where("line_no > 1"), headers, "file_name").selectExpr(
         "*",
         *(
             f"try_element_at(fields, int(array_position(header, '{name}'))) AS {column}"

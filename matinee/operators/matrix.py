@@ -154,7 +154,7 @@ def unrated_ranges(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     places, size = numbered(catalog.select("movie_id"), ["movie_id"])
     fences = cells.select("user_id").distinct().selectExpr("user_id", f"explode(array(-1L, {size}L)) AS position")
-    rated = lookup(cells, places, "movie_id").select("user_id", "position").union(fences)
+    rated = lookup(cells, places, "movie_id", "inner").select("user_id", "position").union(fences)
     rated = rated.withColumn("page", floor_div("position", MOVIES_PER_PAGE))
     within = rated.selectExpr(
         "user_id",

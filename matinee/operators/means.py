@@ -28,7 +28,7 @@ class MeanModel:
         """The model of the given cells. Catalyst drops whatever the chosen predictions don't need."""
         users = cells.groupBy(*by, "user_id").agg(F.expr("count(*) AS user_n"), F.expr("sum(rating) AS user_sum"))
         movies = (
-            lookup(cells, users, [*by, "user_id"], "left")
+            lookup(cells, users, [*by, "user_id"])
             .groupBy(*by, "movie_id")
             .agg(
                 F.expr("count(*) AS movie_n"),
@@ -63,11 +63,11 @@ class MeanModel:
         """
         if own_rating is None:
             own = self.cells.selectExpr(*self.by, *PAIR, "rating AS own_rating")
-            known = lookup(pairs, own, [*self.by, *PAIR], "left")
+            known = lookup(pairs, own, [*self.by, *PAIR])
         else:
             known = pairs.selectExpr("*", f"double({own_rating}) AS own_rating")
-        known = lookup(known, self.users, [*self.by, "user_id"], "left")
-        known = lookup(known, self.movies, [*self.by, "movie_id"], "left")
+        known = lookup(known, self.users, [*self.by, "user_id"])
+        known = lookup(known, self.movies, [*self.by, "movie_id"])
         counted = known.selectExpr(
             "*",
             "coalesce(user_n - nvl2(own_rating, 1, 0), 0) AS n_history",

@@ -30,7 +30,7 @@ def rank_predictions(predictions: DataFrame, k: int = DEFAULT_LIST_SIZE, score:
 
 def attach_titles(ranked: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each movie's ``title``, null if it isn't in the catalogue."""
-    return lookup(ranked, catalog.select("movie_id", "title"), "movie_id", "left").select(*ranked.columns, "title")
+    return lookup(ranked, catalog.select("movie_id", "title"), "movie_id").select(*ranked.columns, "title")
 
 
 def merge_tile_lists(found: DataFrame, n_tiles: int, k: int | None) -> DataFrame:
@@ -65,4 +65,4 @@ def deal_lists(requests: DataFrame, lists: DataFrame, keys: list[str]) -> DataFr
     """
     pages = requests.selectExpr("*", "explode(sequence(1, length(bin(list_size)))) AS _page")
     paged = lists.selectExpr("*", "length(bin(rank)) AS _page")
-    return lookup(pages, paged, [*keys, "_page"]).where("rank <= list_size").drop("_page")
+    return lookup(pages, paged, [*keys, "_page"], "inner").where("rank <= list_size").drop("_page")

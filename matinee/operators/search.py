@@ -77,7 +77,7 @@ def _split_by_depth(queries, front, excluded, depth: int) -> tuple[DataFrame, Da
     """The queries for which ``depth`` items of each vector surely suffice, and the others."""
     needs = queries.selectExpr("*", "bigint(list_size) AS need")
     if excluded is not None:
-        lost = lookup(excluded, front.selectExpr("id AS other_id", "xxhash64(vector) AS kind"), "other_id")
+        lost = lookup(excluded, front.selectExpr("id AS other_id", "xxhash64(vector) AS kind"), "other_id", "inner")
         lost = lost.groupBy("id", "kind").count().groupBy("id").agg(F.expr("max(count) AS lost"))
         needs = queries.join(lost, "id", "left").selectExpr(*queries.columns, "list_size + nvl(lost, 0) AS need")
         needs = materialize(needs)

@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(edges.distinct())
     labels = map_blocks(edges.selectExpr("*", "0 AS block"), 1, graph.components, "node bigint, component bigint")
     for merge in reversed(merges):
-        relabelled = lookup(merge, labels.toDF("component", "final"), "component", "left")
+        relabelled = lookup(merge, labels.toDF("component", "final"), "component")
         labels = materialize(relabelled.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 

@@ -132,8 +132,8 @@ def refreshed_pairs(stored_pairs: DataFrame, new_cells: DataFrame, changes: Data
         .where("n_common > 0 OR old_similarity > 0")
     )
     sizes = new_cells.groupBy("user_id").agg(F.expr("double(count(*)) AS size"))
-    overlaps = lookup(overlaps, sizes, "user_id", "left")
-    overlaps = lookup(overlaps, sizes.toDF("neighbor_id", "other_size"), "neighbor_id", "left")
+    overlaps = lookup(overlaps, sizes, "user_id")
+    overlaps = lookup(overlaps, sizes.toDF("neighbor_id", "other_size"), "neighbor_id")
     return overlaps.selectExpr(
         "user_id",
         "neighbor_id",

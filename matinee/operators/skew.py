@@ -10,7 +10,7 @@ RANK_SALTS = 256
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner", table_rows: int | None = None
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", table_rows: int | None = None
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows per key.
 

@@ -25,10 +25,6 @@ class DataFolder:
         """A table as it is."""
         return tables.read_parquet(self.spark, self.path(name), name)
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream."""
-        return tables.stream_parquet(self.spark, self.path(name), name)
-
     def output(self, name: str) -> str:
         """A fresh place to publish to, outside the data folder."""
         return new_workspace(self.spark, name)

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.functions.genres import split_genres
 from matinee.sources import files
@@ -53,10 +54,18 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
-    """``(movie_id, title, genres)`` from a Parquet table or from headed CSV, genres joined by pipes."""
+    """``(movie_id, title, genres)`` from a Parquet table or from headed CSV, genres joined by pipes.
+
+    A movie that CSV lists more than once gets its last title and all its genres.
+    """
     if is_parquet(spark, path):
         return read_parquet(spark, path, "movies").select("movie_id", "title", "genres")
-    return _read_csv(spark, path, MOVIES_CSV, multiLine=True).where("movie_id IS NOT NULL").fillna("")
+    records = _read_csv(spark, path, MOVIES_CSV, multiLine=True)
+    records = records.selectExpr("*", "struct(input_file_name(), monotonically_increasing_id()) AS place")
+    movies = records.where("movie_id IS NOT NULL").fillna("").groupBy("movie_id")
+    return movies.agg(
+        F.expr("max_by(title, place) AS title"), F.expr("array_join(sort_array(collect_set(genres)), '|') AS genres")
+    )
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -75,7 +84,7 @@ def read_vocabulary(spark: SparkSession, path: str) -> list[str]:
 def _read_csv(spark: SparkSession, path: str, layout: dict[str, tuple[str, str]], **options) -> DataFrame:
     """Bind columns by header name. Unreadable values become null; files whose headers differ fail."""
     options |= {"header": True, "escape": '"', "enforceSchema": False}
-    header = spark.read.csv(path, samplingRatio=0.001, **options).columns
+    header = spark.read.csv(path, **options).columns
     if missing := [name for name in layout if name not in header]:
         raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
     schema = ", ".join(f"`{name}` {layout[name][1] if name in layout else 'string'}" for name in header)

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import inspect
 import os
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matinee.plans.index import QUERIES
 from matinee.sources.schemas import SCHEMAS
 
 
@@ -28,6 +30,11 @@ def write_rows(path: Path, name: str, rows: list[tuple]) -> str:
     return str(path)
 
 
+def statement_of(query: str) -> str | None:
+    """The SQL that stands beside a ready-made query, if it has any."""
+    return getattr(inspect.getmodule(QUERIES[query]), f"{query.upper()}_SQL", None)
+
+
 def sql_result(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement in DuckDB, over the tables of a data folder."""
     connection = duckdb.connect()
