@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matinee.operators.factor_model import FactorModel
 from matinee.plans.index import QUERIES
 from matinee.sources.schemas import SCHEMAS
 
@@ -50,6 +52,21 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def factors_of(model: FactorModel) -> dict[tuple[str, int], np.ndarray]:
+    """A model's vectors by kind and id."""
+    return {(row.kind, row.entity_id): np.array(row.factors) for row in model.factors.collect()}
+
+
+def assert_solved(model: FactorModel, ratings: pd.DataFrame) -> None:
+    """Each user's vector is the penalised least-squares fit of their ratings, given the movie vectors."""
+    vectors = factors_of(model)
+    for user, own in ratings.groupby("user_id"):
+        movies = np.array([vectors["movie", movie] for movie in own.movie_id])
+        penalty = model.settings.regularization * len(own) * np.eye(model.settings.rank)
+        best = np.linalg.solve(movies.T @ movies + penalty, movies.T @ own.rating)
+        np.testing.assert_allclose(vectors["user", user], best, atol=1e-5)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-8) -> None:
     """Both have the same columns and, in any order, the same rows. Only floating-point values may be off."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
