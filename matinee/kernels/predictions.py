@@ -1,4 +1,4 @@
-"""Similarity-weighted ratings within one tile: for requested pairs, and for whole ranked lists."""
+"""Similarity-weighted ratings of requested pairs, within one tile of the similarity matrix."""
 
 from collections.abc import Iterator, Sequence
 
@@ -6,8 +6,7 @@ import numpy as np
 
 from matinee.kernels import arrays
 from matinee.kernels.arrays import Columns
-from matinee.kernels.product import CosineProduct, SparseProduct
-from matinee.kernels.shelf import Shelf, pair_keys
+from matinee.kernels.product import CosineProduct
 from matinee.kernels.similarity import nearest
 
 ZERO_DIVISOR = 1e-9
@@ -48,33 +47,6 @@ def strongest_raters(left: Columns, right: Columns, requests: Columns, *, k: int
             yield *tile.request_ids(request), others, similarity, rating, totals[request] * (ranks == 1)
 
 
-def weighted_lists(neighbors, ratings, lists, movies, seen, *, min_neighbors: int) -> Iterator:
-    """Yield ``(list id, rank, movie id, score, neighbours)`` for the best unseen movies of each list.
-
-    If lists and movies carry a ``vector``, the cosine of the two scales the weighted mean rating.
-    """
-    if not len(lists.id) or not len(movies.id):
-        return
-    lists, movies = lists[np.argsort(lists.id)], movies[np.argsort(movies.id)]
-    product = SparseProduct(neighbors, ratings, lists.id, movies.id)
-    if scaled := hasattr(lists, "vector"):
-        lists.vector /= np.linalg.norm(lists.vector, axis=1, keepdims=True)
-        movies.vector /= np.linalg.norm(movies.vector, axis=1, keepdims=True)
-
-    def score(sums):
-        mean = np.divide(sums.dot, sums.mass, out=np.zeros_like(sums.dot), where=abs(sums.mass) > ZERO_DIVISOR)
-        if scaled:
-            mean *= np.einsum("...g,...g->...", lists.vector[sums.row], movies.vector[sums.col])
-        return np.where(sums.count >= min_neighbors, mean, -np.inf)
-
-    shelf = None
-    if len(product.hubs) >= min_neighbors:
-        shelf = Shelf(np.column_stack([product.right_hubs.weight.T, *([movies.vector] if scaled else [])]))
-    limits = np.minimum(lists.list_size.astype(np.int64), len(movies.id))
-    for best in product.best(score, limits, pair_keys(seen, lists.id, movies.id), -np.inf, shelf):
-        yield lists.id[best.row], best.rank, movies.id[best.col], best.score, best.count
-
-
 class _RequestTile(CosineProduct):
     """A tile of the similarity matrix, asked only about the raters of each requested movie."""
 

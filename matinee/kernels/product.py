@@ -94,6 +94,17 @@ class SparseProduct:
             mass=left.weight.T @ present,
         )
 
+    def dense_rows(self) -> Iterator[np.ndarray]:
+        """For each row in turn, its ``dot`` and its ``mass`` with every column."""
+        hubs = np.stack([self.right_hubs.weight, self.right_hubs.present])
+        for lo, hi in self.row_batches():
+            pairs = self.pairs(lo, hi)
+            for row in range(lo, hi):
+                own = pairs[slice(*np.searchsorted(pairs.row, [row, row + 1]))]
+                sums = np.einsum("h,shc->sc", self.left_hubs.weight[:, row], hubs)
+                sums[:, own.col] = own.dot, own.mass
+                yield sums
+
     def keys(self, pairs: Columns) -> np.ndarray:
         """One integer per pair, ascending in the order in which ``pairs`` returns them."""
         return pairs.row * self.n_cols + pairs.col

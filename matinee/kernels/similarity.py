@@ -12,13 +12,13 @@ from matinee.kernels.product import PRODUCTS_PER_BATCH, CosineProduct, SparsePro
 from matinee.kernels.shelf import Shelf, pair_keys
 
 
-def cosines(left: Columns, right: Columns, *, one_way: bool, floor: float, absolute: bool) -> Iterator:
-    """Yield ``(id, other id, shared vias, cosine)`` of different ids whose cosine is above ``floor``."""
+def cosines(left: Columns, right: Columns, *, one_way: bool, floor: float) -> Iterator:
+    """Yield ``(id, other id, shared vias, cosine)`` of different ids, for absolute cosines above ``floor``."""
     product = CosineProduct(left, right, hubs=False)
     for lo, hi in product.row_batches():
         pairs = product.pairs(lo, hi)
         ids, others, cosine = product.row_ids[pairs.row], product.col_ids[pairs.col], product.cosine(pairs)
-        keep = (ids < others if one_way else ids != others) & ((abs(cosine) if absolute else cosine) > floor)
+        keep = (ids < others if one_way else ids != others) & (abs(cosine) > floor)
         yield ids[keep], others[keep], pairs.count[keep], cosine[keep]
 
 

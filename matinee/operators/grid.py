@@ -125,6 +125,10 @@ class Grid:
         n_columns = min(max(int(math.sqrt(n_tiles * n_right / n_left)), 1), n_tiles)
         return cls(n_tiles // n_columns, n_columns)
 
+    def widened(self, n_entries: int) -> "Grid":
+        """This grid with enough columns for tiles to hold their whole block of ``n_entries`` right entries."""
+        return Grid(self.n_rows, max(self.n_columns, _blocks(n_entries)))
+
     def to_rows(self, rows: DataFrame, meeting: DataFrame | None = None, same_ids: bool = False) -> DataFrame:
         """Copy left rows along the grid row of their ``id``.
 

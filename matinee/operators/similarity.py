@@ -71,8 +71,7 @@ def similar_pairs(vectors: DataFrame, floor: float = NOISE) -> DataFrame:
     grows with the square of the largest audience. ``nearest`` and the predictors don't.
     """
     grid = Grid.sparse(vectors, vectors, lists_all_pairs=True)
-    kernel = partial(kernels.cosines, one_way=True, floor=floor, absolute=True)
-    return grid.run(kernel, PAIR_SCHEMA, **facing(grid, vectors, vectors))
+    return grid.run(partial(kernels.cosines, one_way=True, floor=floor), PAIR_SCHEMA, **facing(grid, vectors, vectors))
 
 
 def mirrored(pairs: DataFrame) -> DataFrame:
@@ -81,12 +80,11 @@ def mirrored(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(both_ways, "* EXCEPT (user_id, neighbor_id)")
 
 
-def similarities(vectors: DataFrame, users: Users, floor: float, *, absolute: bool) -> DataFrame:
-    """For each of ``users``, all others whose similarity, or ``absolute`` similarity, is above ``floor``."""
+def similarities(vectors: DataFrame, users: Users = None) -> DataFrame:
+    """For each of ``users``, all others whose similarity isn't zero, in the columns of ``similar_pairs``."""
     left = vectors if users is None else materialize(only_users(vectors, users, "id"))
     grid = Grid.sparse(left, vectors, lists_all_pairs=True)
-    kernel = partial(kernels.cosines, one_way=False, floor=floor, absolute=absolute)
-    return grid.run(kernel, PAIR_SCHEMA, **facing(grid, left, vectors))
+    return grid.run(partial(kernels.cosines, one_way=False, floor=0.0), PAIR_SCHEMA, **facing(grid, left, vectors))
 
 
 def nearest(vectors: DataFrame, k: int, floor: float = 0.0, users: Users = None) -> DataFrame:

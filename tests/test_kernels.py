@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.kernels import arrays, graph, neighborhood, product, shelf, similarity
+from matinee.kernels import arrays, graph, predictions, product, shelf, similarity
 from matinee.kernels.arrays import Columns
+from matinee.kernels.lists import audience_lists, weighted_lists
 from matinee.operators.neighbors import NeighborRule
 
 FLOOR = 0.0001
@@ -50,6 +51,7 @@ class Matrix:
         binary = rng.random() < 0.3 if binary is None else binary
         weights = self.rated * (1.0 if binary else sizes * self.ratings - totals)
         norm2 = (weights**2).sum(axis=1)
+        self.unit = weights / np.sqrt(np.maximum(norm2, 1e-300))[:, None]
         self.cosine = weights @ weights.T / np.sqrt(np.maximum(np.outer(norm2, norm2), 1e-300))
         np.fill_diagonal(self.cosine, 0)
         self.common = self.rated.astype(int) @ self.rated.T
@@ -99,7 +101,7 @@ def test_band_sums(seed, n_hubs):
     data, bands = Matrix(seed), [(1, FLOOR), (-1, FLOOR), (1, 0.3001)]
     requests = data.some_requests()
     with tiny_batches(n_hubs):
-        actual = rows(neighborhood.band_sums(data.entries, data.entries, requests, bands=bands))
+        actual = rows(predictions.band_sums(data.entries, data.entries, requests, bands=bands))
     expected = []
     for user, movie in sorted(zip(requests.id, requests.via)):
         sums = []
@@ -117,7 +119,7 @@ def test_strongest_raters(seed, n_hubs):
     data = Matrix(seed)
     requests = data.some_requests()
     with tiny_batches(n_hubs):
-        actual = rows(neighborhood.strongest_raters(data.entries, data.entries, requests, k=3, floor=FLOOR))
+        actual = rows(predictions.strongest_raters(data.entries, data.entries, requests, k=3, floor=FLOOR))
     expected = []
     for user, movie in zip(requests.id, requests.via):
         strength = abs(data.cosine[user])
@@ -147,7 +149,7 @@ def test_weighted_lists(min_neighbors, scaled, seed, n_hubs):
     cells = Columns(id=data.entries.id, via=data.entries.via, weight=data.entries.rating)
     excluded = Columns(**dict(zip(("id", "other_id"), np.nonzero(seen))))
     with tiny_batches(n_hubs):
-        found = rows(neighborhood.weighted_lists(neighbors, cells, lists, movies, excluded, min_neighbors=min_neighbors))
+        found = rows(weighted_lists(neighbors, cells, lists, movies, excluded, min_neighbors=min_neighbors))
     expected = [
         (owner, rank, movie, scores[owner, movie], counts[owner, movie])
         for owner in range(n_lists)
@@ -156,6 +158,36 @@ def test_weighted_lists(min_neighbors, scaled, seed, n_hubs):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize(
+    "rule, fill",
+    [(NeighborRule(), True), (NeighborRule("above", 0.2), False), (NeighborRule("above", -0.3), True)],
+)
+@random_cases
+def test_audience_lists(rule, fill, seed, n_hubs):
+    data = Matrix(seed)
+    entries, (n_users, n_movies), cut = data.entries, data.rated.shape, data.rng.integers(1, 4)
+    ordinary = data.unit[:, cut:] @ data.unit[:, cut:].T * (1 - np.eye(n_users))
+    ratings = Columns(id=entries.via, via=entries.id, weight=entries.rating)
+    parts = {
+        "neighbors": Columns(**dict(zip(("id", "via"), np.nonzero(ordinary))), weight=ordinary[ordinary != 0]),
+        "lists": Columns(id=np.arange(n_users), list_size=np.full(n_users, 4), shares=data.unit[:, :cut]),
+        "movies": Columns(id=np.arange(n_movies)),
+        "seen": Columns(id=entries.id, other_id=entries.via),
+        "audience": Columns(**vars(ratings), shares=data.unit[entries.id, :cut])[data.unit[entries.id, :cut].any(axis=1)],
+    }
+    with tiny_batches(n_hubs):
+        found = rows(audience_lists(ratings=ratings, **parts, terms=rule.bands(), fill=fill))
+    weights = data.cosine * rule.admits(data.cosine)
+    mass = weights @ data.rated
+    scores = np.divide(weights @ data.ratings, mass, out=np.zeros(mass.shape), where=abs(mass) > 1e-9)
+    expected = [
+        (user, rank, movie, scores[user, movie])
+        for user in range(n_users)
+        for rank, movie in ranked(scores[user], ~data.rated[user] & (fill | (mass[user] > 0)), 4)
+    ]
+    assert_rows(found, expected)
+
+
 @pytest.mark.parametrize("cosine, floor", [(False, -np.inf), (True, -np.inf), (True, 0.3)])
 @random_cases
 def test_best_matches(cosine, floor, seed, n_hubs):

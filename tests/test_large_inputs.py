@@ -5,7 +5,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import grid, matrix, ordering, search, segments, similarity, skew, split
+from matinee.operators import grid, matrix, neighbor_lists, ordering, search, segments, similarity, skew, split
+from matinee.plans.folder import DataFolder
 from matinee.plans.index import QUERIES
 from tests.support import assert_same_rows, rows_of, sql_result, statement_of
 
@@ -58,6 +59,20 @@ def test_results_stay_the_same_under_tiny_limits(spark, odd, monkeypatch, name):
         assert_same_rows(QUERIES[name](spark, odd), sql_result(statement_of(name), odd))
 
 
+@pytest.mark.parametrize("name", ["weighted_cf_job", "recommend_neighbors", "neighbor_list_requests"])
+def test_lists_are_exact_without_pairing_up_the_audience_of_a_blockbuster(spark, odd, monkeypatch, name):
+    monkeypatch.setattr(neighbor_lists, "BLOCKBUSTER_RATERS", 40)
+    monkeypatch.setattr(grid, "MAX_UNFILTERED_COPIES", 0)
+    assert_same_rows(QUERIES[name](spark, odd), sql_result(statement_of(name), odd))
+
+
+def test_setting_blockbusters_aside_removes_most_pairs(spark, odd, monkeypatch):
+    monkeypatch.setattr(neighbor_lists, "BLOCKBUSTER_RATERS", 40)
+    vectors = similarity.centered_vectors(DataFolder(spark, odd).cells())
+    ordinary, _ = neighbor_lists.split_blockbusters(vectors)
+    assert similarity.similarities(ordinary).count() < similarity.similarities(vectors).count() / 5
+
+
 def test_no_tile_gathers_a_hot_user_or_a_hot_movie(spark):
     n = 6_000
     cells = spark.range(n).selectExpr(
