@@ -1,5 +1,6 @@
 """The genre vocabulary and the expressions that match genre names against it."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -37,6 +38,11 @@ def genre_axes(vocabulary: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*vocabulary, OTHER]))
 
 
+def axes_literal(vocabulary: Sequence[str]) -> Column:
+    """``genre_axes`` as a constant array."""
+    return F.from_json(F.lit(json.dumps(genre_axes(vocabulary))), "array<string>")
+
+
 def split_genres(genres: Column | str) -> Column:
     """The names in a pipe-separated string, empty ones included."""
     return F.split(genres, r"\|")
@@ -44,7 +50,7 @@ def split_genres(genres: Column | str) -> Column:
 
 def genre_set(names: Column | str, vocabulary: Sequence[str]) -> Column:
     """The distinct genres for an array of names. Matching is exact, and unknown names become Other."""
-    known = F.lit(genre_axes(vocabulary))
+    known = axes_literal(vocabulary)
     return F.array_distinct(
         F.transform(names, lambda name: F.when(F.array_contains(known, name), name).otherwise(OTHER))
     )
@@ -52,7 +58,7 @@ def genre_set(names: Column | str, vocabulary: Sequence[str]) -> Column:
 
 def genre_vector(names: Column | str, vocabulary: Sequence[str]) -> Column:
     """The ``genre_set`` of an array of names as an array of 0 and 1 along ``genre_axes``."""
-    known = F.lit(genre_axes(vocabulary))
+    known = axes_literal(vocabulary)
     has_unknown = F.size(F.array_except(names, known)) > 0
     return F.transform(
         known, lambda genre: (F.array_contains(names, genre) | ((genre == OTHER) & has_unknown)).cast("double")

@@ -1,6 +1,6 @@
 """Moving a block between Arrow and NumPy, and vectorised helpers for ragged data."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -106,9 +106,9 @@ def rank_key(scores: np.ndarray) -> np.ndarray:
     return np.floor(scores * 1e6 + 0.5)
 
 
-def best_per_row(rows, cols, scores, limits) -> tuple[np.ndarray, np.ndarray]:
+def best_per_row(rows, cols, scores, limits, key: Callable = rank_key) -> tuple[np.ndarray, np.ndarray]:
     """The indices and ranks of the best ``limits[row]`` candidates, given grouped by row."""
-    keys = rank_key(scores)
+    keys = key(scores)
     starts, lengths = runs(rows)
     # Cut each row into `limit` stripes. The weakest stripe winner is no better than the row's last
     # place, so only candidates that match it need sorting.

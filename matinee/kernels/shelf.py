@@ -17,11 +17,12 @@ class Shelf:
 
     If ``strength`` is given, a row's score for an item is at most the row's ``reach`` times the item's
     strength (Cauchy-Schwarz). Groups are then scanned strongest first, until none can make the list.
+    Scores with the same ``key`` tie.
     """
 
-    def __init__(self, features: np.ndarray, strength: np.ndarray | None = None):
+    def __init__(self, features: np.ndarray, strength: np.ndarray | None = None, key: Callable = arrays.rank_key):
         self.leaders, self.group = arrays.equal_rows(features)
-        self.strength = None
+        self.strength, self.key = None, key
         if strength is not None:
             order = np.argsort(-strength[self.leaders])
             self.leaders, self.group = self.leaders[order], np.argsort(order)[self.group]
@@ -76,7 +77,7 @@ class Shelf:
         picks = picks[np.lexsort((-picks.score, picks.row))]
         ahead = arrays.offsets(self.sizes[picks.group] - picks.banned)
         row_start = np.repeat(*arrays.runs(picks.row))
-        tie_start = np.repeat(*arrays.runs(picks.row, arrays.rank_key(picks.score)))
+        tie_start = np.repeat(*arrays.runs(picks.row, self.key(picks.score)))
         places = limits[picks.row] - (ahead[tie_start] - ahead[row_start])
         take = np.where(places > 0, np.minimum(places + picks.banned, self.sizes[picks.group]), 0)
         cols = self.members[arrays.spans(self.starts[picks.group], take)]
@@ -93,7 +94,7 @@ def pair_keys(pairs: Columns | None, row_ids: np.ndarray, col_ids: np.ndarray) -
     return keys[arrays.runs(keys)[0]]
 
 
-def best_matches(queries: Columns, items: Columns, excluded=None, *, cosine: bool, floor: float) -> Iterator:
+def best_matches(queries, items, excluded=None, *, cosine: bool, floor: float, rounded: bool = True) -> Iterator:
     """Yield ``(query id, rank, item id, score)`` for the best items of each query in a tile."""
     if not len(queries.id) or not len(items.id):
         return
@@ -107,9 +108,9 @@ def best_matches(queries: Columns, items: Columns, excluded=None, *, cosine: boo
             scores /= np.outer(reach[rows], strength[cols])
         return scores
 
-    shelf = Shelf(offered, None if cosine else strength)
+    shelf = Shelf(offered, None if cosine else strength, arrays.rank_key if rounded else np.asarray)
     limits = np.minimum(queries.list_size.astype(np.int64), len(items.id))
     banned = pair_keys(excluded, queries.id, items.id)
     for found in shelf.shortlist(np.arange(len(limits)), score, limits, banned, floor, reach):
-        best, ranks = arrays.best_per_row(found.row, found.col, found.score, limits)
+        best, ranks = arrays.best_per_row(found.row, found.col, found.score, limits, shelf.key)
         yield queries.id[found.row[best]], ranks, items.id[found.col[best]], found.score[best]

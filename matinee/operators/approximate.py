@@ -47,7 +47,7 @@ def similar_users(cells: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def likely_nearest(
-    vectors: DataFrame, k: int = 10, floor: float = 0.0, leaders_per_movie: int = 24, shortlist_factor: int = 4
+    vectors: DataFrame, k: int = 10, floor: float = 0.0, leaders_per_movie: int = 32, shortlist_factor: int = 4
 ) -> DataFrame:
     """Most of what ``similarity.nearest`` finds, at a fixed cost per cell however popular the movies are.
 

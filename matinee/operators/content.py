@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.genres import DEFAULT_VOCABULARY, OTHER, genre_axes, genre_set, genre_vector
+from matinee.functions.genres import DEFAULT_VOCABULARY, OTHER, axes_literal, genre_axes, genre_set, genre_vector
 from matinee.functions.numeric import cosine
 from matinee.operators.ranking import DEFAULT_LIST_SIZE, answerable, deal_lists
 from matinee.operators.search import best_matches
@@ -61,7 +61,7 @@ class GenreSpace:
     def profiles_from_weights(self, weights: DataFrame) -> DataFrame:
         """The result of ``profiles``, from that of ``profile_weights``."""
         users = weights.groupBy("user_id").agg(F.expr("map_from_entries(collect_list((genre, weight))) AS taste"))
-        vector = F.transform(F.lit(self.axes), lambda genre: F.zeroifnull(F.try_element_at("taste", genre)))
+        vector = F.transform(axes_literal(self.axes), lambda genre: F.zeroifnull(F.try_element_at("taste", genre)))
         return users.select("user_id", vector.alias("vector"))
 
     def score(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:

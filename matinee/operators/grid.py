@@ -122,8 +122,8 @@ class Grid:
         for_memory = min(_blocks(n_left) * _blocks(n_right), _blocks(products + n_left + n_right))
         cores = parallelism(left.sparkSession)
         n_tiles = cores * math.ceil(max(for_time, for_memory) / cores)
-        n_columns = min(max(int(math.sqrt(n_tiles * n_right / n_left)), 1), n_tiles)
-        return cls(n_tiles // n_columns, n_columns)
+        n_rows = n_tiles // min(max(int(math.sqrt(n_tiles * n_right / n_left)), 1), n_tiles)
+        return cls(n_rows, n_tiles // n_rows)
 
     def widened(self, n_entries: int) -> "Grid":
         """This grid with enough columns for tiles to hold their whole block of ``n_entries`` right entries."""

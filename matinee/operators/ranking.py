@@ -33,14 +33,14 @@ def attach_titles(ranked: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup(ranked, catalog.select("movie_id", "title"), "movie_id").select(*ranked.columns, "title")
 
 
-def merge_tile_lists(found: DataFrame, n_tiles: int, k: int | None) -> DataFrame:
+def merge_tile_lists(found: DataFrame, n_tiles: int, k: int | None, rounded: bool = True) -> DataFrame:
     """Merge the lists ``(id, rank, other_id, score)`` that ``n_tiles`` tiles each found for every id.
 
     Without ``k``, lists have lengths of their own and the caller cuts them.
     """
     if n_tiles == 1:
         return found
-    order = best_first("score", "other_id")
+    order = best_first("score", "other_id") if rounded else [F.desc("score"), "other_id"]
     if k is None:
         return found.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(*order)))
     return top_k(found, ["id"], order, k)

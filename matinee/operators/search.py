@@ -17,6 +17,7 @@ from matinee.operators.skew import lookup, top_k
 from matinee.sources.scratch import materialize
 
 MATCH_SCHEMA = "id bigint, rank int, other_id bigint, score double"
+NUMBERS_PER_ENTRY = 4
 DEPTH_STEP = 30
 
 
@@ -29,6 +30,7 @@ def best_matches(
     excluded: DataFrame | None = None,
     cosine: bool = False,
     floor: float = -math.inf,
+    rounded: bool = True,
     items_repeat: bool = False,
 ) -> DataFrame:
     """``(id, rank, other_id, score)``: each query's best items by dot product, or by ``cosine``.
@@ -38,6 +40,7 @@ def best_matches(
         k: the list length. If None, a list is right down to its query's own ``list_size``.
         excluded: pairs ``(id, other_id)`` that must not be listed.
         floor: only scores above it are listed.
+        rounded: compare scores at six decimals, so that those equal on paper tie.
         items_repeat: many items have equal vectors, as movies have equal genres. Those tie, so just
             the lowest ids of each are searched, and the cost per query stops growing with the items.
     """
@@ -46,17 +49,18 @@ def best_matches(
             raise ValueError(f"k must be at least 1, not {k}")
         queries = queries.selectExpr("id", "vector", f"{k:d} AS list_size")
     exclusions = [] if excluded is None else [excluded]
-    kernel = partial(shelf.best_matches, cosine=cosine, floor=float(floor))
+    kernel = partial(shelf.best_matches, cosine=cosine, floor=float(floor), rounded=rounded)
 
     def plan(queries, items):
         n_queries, n_items, *n_excluded = count_rows(queries, items, *exclusions)
-        return Grid.dense(queries.sparkSession, n_queries * width, n_items * width, sum(n_excluded))
+        size = math.ceil(width / NUMBERS_PER_ENTRY)
+        return Grid.dense(queries.sparkSession, n_queries * size, n_items * size, sum(n_excluded))
 
     def search(queries, items, grid):
         parts = {"queries": grid.to_rows(queries), "items": grid.to_columns(items)}
         if excluded is not None:
             parts["excluded"] = grid.to_tiles(excluded)
-        return merge_tile_lists(grid.run(kernel, MATCH_SCHEMA, **parts), grid.n_columns, k)
+        return merge_tile_lists(grid.run(kernel, MATCH_SCHEMA, **parts), grid.n_columns, k, rounded)
 
     queries, lists, depth = materialize(queries), [], DEPTH_STEP
     grid = plan(queries, items)

@@ -97,7 +97,7 @@ def test_lists_equal_a_full_scan(spark, data, model, saved, tmp_path):
     movies = [movie for movie, *_ in rows_of(data.catalog()) if ("movie", movie) in vectors]
     expected = []
     for user in sorted(entity for kind, entity in vectors if kind == "user"):
-        scores = [(-round(vectors["user", user] @ vectors["movie", m], 6), m) for m in movies if (user, m) not in seen]
+        scores = [(-vectors["user", user] @ vectors["movie", m], m) for m in movies if (user, m) not in seen]
         expected += [(user, rank, movie, len(scores)) for rank, (_, movie) in enumerate(sorted(scores)[:10], 1)]
     assert rows_of(lists.read("lists").select("user_id", "rank", "movie_id", "n_candidates")) == expected
 

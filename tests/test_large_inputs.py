@@ -50,7 +50,7 @@ def final_plan(frame) -> str:
 )
 def test_results_stay_the_same_under_tiny_limits(spark, odd, monkeypatch, name):
     dense = "content" in name or "cold" in name
-    monkeypatch.setattr(grid, "ENTRIES_PER_TILE", 400 if dense else 700)
+    monkeypatch.setattr(grid, "ENTRIES_PER_TILE", 130 if dense else 700)
     monkeypatch.setattr(grid, "MAX_UNFILTERED_COPIES", 0)
     monkeypatch.setattr(search, "DEPTH_STEP", 3)
     monkeypatch.setattr(matrix, "MOVIES_PER_PAGE", 8)
