@@ -6,7 +6,8 @@ import numpy as np
 
 from matinee.kernels import arrays
 from matinee.kernels.arrays import Columns
-from matinee.kernels.product import CosineProduct
+from matinee.kernels.product import CosineProduct, PairLookup, SparseProduct
+from matinee.kernels.shelf import pair_keys
 from matinee.kernels.similarity import nearest
 
 ZERO_DIVISOR = 1e-9
@@ -23,6 +24,14 @@ def band_sums(left: Columns, right: Columns, requests: Columns, *, bands: Sequen
     yield *tile.request_ids(served), *sums.reshape(3 * len(bands), len(served))[:, served]
 
 
+def neighbor_sums(neighbors: Columns, ratings: Columns, requests: Columns) -> Iterator:
+    """Yield per request its ids and its given neighbours' count, similarity and weighted rating."""
+    product = SparseProduct(neighbors, ratings, hubs=False)
+    rows, cols = np.divmod(pair_keys(requests, product.row_ids, product.col_ids), max(product.n_cols, 1))
+    sums = PairLookup(product).sums(rows, cols)
+    yield product.row_ids[rows], product.col_ids[cols], sums.count, sums.mass, sums.dot
+
+
 def strongest_raters(left: Columns, right: Columns, requests: Columns, *, k: int, floor: float) -> Iterator:
     """Yield per request its ids and its ``k`` weightiest raters as ``(id, similarity, rating, total)``.
 

@@ -115,8 +115,8 @@ class SparseProduct:
         The ``shelf`` supplies the best columns among those that share nothing but hubs with a row.
         """
 
-        def score_matrix(rows, cols):
-            return score(self.hub_matrix(rows, cols))
+        def scorer(cols):
+            return lambda rows: score(self.hub_matrix(rows, cols))
 
         def ranked(pairs):
             pairs.score = score(pairs)
@@ -131,7 +131,7 @@ class SparseProduct:
             best = ranked(pairs)
             if shelf is not None:
                 known = np.sort(np.concatenate([self.keys(pairs), barred]), kind="stable")
-                found = shelf.shortlist(np.arange(lo, hi), score_matrix, limits, known, floor, reach)
+                found = shelf.shortlist(np.arange(lo, hi), scorer, limits, known, floor, reach)
                 merged = Columns.concat([*(self.hub_sums(part.row, part.col) for part in found), best])
                 best = ranked(merged[arrays.stable_order(merged.row)])
             yield best
@@ -158,8 +158,8 @@ class SparseProduct:
 class CosineProduct(SparseProduct):
     """A product whose entries also carry ``norm2``, the squared length of their id's whole vector."""
 
-    def __init__(self, left: Columns, right: Columns, **options):
-        super().__init__(left, right, **options)
+    def __init__(self, left: Columns, right: Columns, row_ids=None, col_ids=None, hubs: bool = True):
+        super().__init__(left, right, row_ids, col_ids, hubs)
         self.row_norm2 = self._norms(self.left, self.n_rows)
         self.col_norm2 = self._norms(self.right, self.n_cols)
 
@@ -172,3 +172,35 @@ class CosineProduct(SparseProduct):
         norm2 = np.zeros(n_ids)
         norm2[entries.id] = entries.norm2
         return np.where(norm2 > 0, norm2, np.inf)
+
+
+class PairLookup:
+    """The sums of chosen pairs only, at the cost of the shorter of each pair's two vectors."""
+
+    def __init__(self, product: SparseProduct):
+        self.n_vias = len(product.via_ids)
+        self.sides = self._by_id(product.left, product.n_rows), self._by_id(product.right, product.n_cols)
+
+    def sums(self, rows: np.ndarray, cols: np.ndarray) -> Columns:
+        """As ``SparseProduct.pairs``, for the given pairs."""
+        (left, right), ids = self.sides, (rows, cols)
+        count, dot, mass = np.zeros(len(rows), np.int64), np.zeros(len(rows)), np.zeros(len(rows))
+        shorter_side = (left.sizes[rows] > right.sizes[cols]).astype(int)
+        for side in (0, 1):
+            short, long, chosen = self.sides[side], self.sides[1 - side], np.flatnonzero(shorter_side == side)
+            for lo, hi in arrays.batches(short.sizes[ids[side][chosen]], PRODUCTS_PER_BATCH):
+                owners = ids[side][chosen[lo:hi]]
+                entry = arrays.spans(short.starts[owners], short.sizes[owners])
+                pair = chosen[lo:hi].repeat(short.sizes[owners])
+                found, at = arrays.find(long.keys, ids[1 - side][pair] * self.n_vias + short.via[entry])
+                weights = short.weight[entry[found]], long.weight[at]
+                np.add.at(count, pair[found], 1)
+                np.add.at(dot, pair[found], weights[0] * weights[1])
+                np.add.at(mass, pair[found], weights[side])
+        return Columns(row=rows, col=cols, count=count, dot=dot, mass=mass)
+
+    def _by_id(self, entries: Columns, n_ids: int) -> Columns:
+        keys = entries.id * self.n_vias + entries.via
+        order, sizes = arrays.stable_order(keys), np.bincount(entries.id, minlength=n_ids)
+        via, weight = entries.via[order], entries.weight[order]
+        return Columns(keys=keys[order], via=via, weight=weight, sizes=sizes, starts=arrays.offsets(sizes))

@@ -8,7 +8,9 @@ from matinee.kernels import arrays
 from matinee.kernels.arrays import Columns
 
 SCORES_PER_BATCH = 1 << 19
+MIN_BATCH_ROWS = 32
 FIRST_WIDTH = 256
+WIDTH_GROWTH = 8
 TIE_MARGIN = 2e-6
 
 
@@ -31,20 +33,20 @@ class Shelf:
         self.starts = arrays.offsets(self.sizes)
         self.members = arrays.stable_order(self.group)
 
-    def shortlist(self, rows, score: Callable, limits, banned, floor, reach=None) -> Iterator[Columns]:
+    def shortlist(self, rows, scorer: Callable, limits, banned, floor, reach=None) -> Iterator[Columns]:
         """Yield ``(row, col, score)`` candidates that include each row's best ``limits[row]`` items.
 
-        ``score(rows, cols)`` gives a matrix. Scores up to ``floor`` don't count, and neither do the
+        ``scorer(cols)(rows)`` gives a matrix. Scores up to ``floor`` don't count, and neither do the
         pairs in ``banned``, a sorted array of ``row * number of items + col``.
         """
         n_groups = len(self.leaders)
         pending = rows[np.argsort(limits[rows], kind="stable")]
         width = n_groups if self.strength is None else min(FIRST_WIDTH, n_groups)
         while len(pending) and n_groups:
-            unsettled = []
-            for lo, hi in arrays.batches(limits[pending] + width, SCORES_PER_BATCH):
+            score, unsettled = scorer(self.leaders[:width]), []
+            for lo, hi in arrays.batches(limits[pending] + width, max(SCORES_PER_BATCH, MIN_BATCH_ROWS * width)):
                 batch = pending[lo:hi]
-                scores = score(batch, self.leaders[:width])
+                scores = score(batch)
                 cells, n_banned = self._count_banned(batch, banned, width)
                 scores.flat[cells[n_banned == self.sizes[cells % width]]] = -np.inf
                 bar = np.full(len(batch), floor)
@@ -62,7 +64,7 @@ class Shelf:
                     row=batch[chosen // width], group=chosen % width, score=scores.flat[chosen], banned=skipped
                 )
                 yield self._members(picks, limits, banned)
-            pending, width = np.concatenate([pending[:0], *unsettled]), min(width * 8, n_groups)
+            pending, width = np.concatenate([pending[:0], *unsettled]), min(width * WIDTH_GROWTH, n_groups)
 
     def _count_banned(self, batch, banned, width):
         """The cells of the batch's score matrix that have banned members, and how many each has."""
@@ -102,15 +104,15 @@ def best_matches(queries, items, excluded=None, *, cosine: bool, floor: float, r
     wanted, offered = queries.vector.astype(float), items.vector.astype(float)
     reach, strength = np.linalg.norm(wanted, axis=1), np.linalg.norm(offered, axis=1)
 
-    def score(rows, cols):
-        scores = wanted[rows] @ offered[cols].T
+    def scorer(cols):
+        vectors, lengths = offered[cols].T, strength[cols]
         if cosine:
-            scores /= np.outer(reach[rows], strength[cols])
-        return scores
+            return lambda rows: wanted[rows] @ vectors / np.outer(reach[rows], lengths)
+        return lambda rows: wanted[rows] @ vectors
 
     shelf = Shelf(offered, None if cosine else strength, arrays.rank_key if rounded else np.asarray)
     limits = np.minimum(queries.list_size.astype(np.int64), len(items.id))
     banned = pair_keys(excluded, queries.id, items.id)
-    for found in shelf.shortlist(np.arange(len(limits)), score, limits, banned, floor, reach):
+    for found in shelf.shortlist(np.arange(len(limits)), scorer, limits, banned, floor, reach):
         best, ranks = arrays.best_per_row(found.row, found.col, found.score, limits, shelf.key)
         yield queries.id[found.row[best]], ranks, items.id[found.col[best]], found.score[best]

@@ -8,7 +8,7 @@ import pandas as pd
 
 from matinee.kernels import arrays
 from matinee.kernels.arrays import Columns
-from matinee.kernels.product import PRODUCTS_PER_BATCH, CosineProduct, SparseProduct
+from matinee.kernels.product import PRODUCTS_PER_BATCH, CosineProduct, PairLookup, SparseProduct
 from matinee.kernels.shelf import Shelf, pair_keys
 
 
@@ -43,9 +43,7 @@ def nearest(left: Columns, right: Columns, *, k: int, floor: float, absolute: bo
         strength = np.linalg.norm(product.right_hubs.weight, axis=0) / np.sqrt(product.col_norm2)
         norm2 = np.where(strength > 0, product.col_norm2, 0)
         shelf = Shelf(np.column_stack([product.right_hubs.weight.T, norm2]), strength)
-    diagonal = Columns(id=product.row_ids, other_id=product.row_ids)
-    banned = pair_keys(diagonal, product.row_ids, product.col_ids)
-    for best in product.best(score, np.full(product.n_rows, k), banned, floor, shelf, reach):
+    for best in product.best(score, np.full(product.n_rows, k), _diagonal(product), floor, shelf, reach):
         yield product.row_ids[best.row], best.rank, product.col_ids[best.col], best.count, product.cosine(best)
 
 
@@ -88,32 +86,38 @@ def similar_sets(left: Columns, right: Columns, *, threshold: float) -> Iterator
     Entries that are no probes make up less than ``threshold ** 2`` of a set, which bounds the overlap
     that a candidate can still gain.
     """
-    whole = _ExactPairs(left, right)
-    probes = CosineProduct(left[left.probe], right[right.probe], **whole.numbering, hubs=False)
+    whole = CosineProduct(left, right, hubs=False)
+    exact = PairLookup(whole)
+    probes = CosineProduct(left[left.probe], right[right.probe], whole.row_ids, whole.col_ids, hubs=False)
     for lo, hi in probes.row_batches():
         pairs = probes.pairs(lo, hi)
-        size, other_size = probes.row_norm2[pairs.row], probes.col_norm2[pairs.col]
-        most = np.minimum(pairs.count + threshold**2 * np.maximum(size, other_size), np.minimum(size, other_size))
-        possible = most + 1e-9 >= threshold * np.sqrt(size * other_size)
-        pairs = whole.complete(pairs[possible & (whole.row_ids[pairs.row] < whole.col_ids[pairs.col])])
+        pairs = pairs[np.flatnonzero(whole.row_ids[pairs.row] < whole.col_ids[pairs.col])]
+        sizes = probes.row_norm2[pairs.row], probes.col_norm2[pairs.col]
+        most = np.minimum(pairs.count + threshold**2 * np.maximum(*sizes), np.minimum(*sizes))
+        possible = most + 1e-9 >= threshold * np.sqrt(np.multiply(*sizes))
+        pairs = exact.sums(pairs.row[possible], pairs.col[possible])
         pairs = pairs[whole.cosine(pairs) >= threshold]
         yield whole.row_ids[pairs.row], whole.col_ids[pairs.col], pairs.count, whole.cosine(pairs)
 
 
 def likely_nearest(left: Columns, right: Columns, *, k: int, leaders: int, shortlist: int, floor: float) -> Iterator:
     """As ``nearest``, checking the ``shortlist`` others that score best on each via's strongest entries."""
-    whole = _ExactPairs(left, right)
-    rough = CosineProduct(left, _strongest(right, leaders), **whole.numbering, hubs=False)
-    banned = pair_keys(Columns(id=whole.row_ids, other_id=whole.row_ids), whole.row_ids, whole.col_ids)
+    whole = CosineProduct(left, right, hubs=False)
+    exact = PairLookup(whole)
+    rough = CosineProduct(left, _strongest(right, leaders), whole.row_ids, whole.col_ids, hubs=False)
     limits = np.full(whole.n_rows, k)
-    for candidates in rough.best(rough.cosine, np.full(whole.n_rows, shortlist), banned, 0.0, shelf=None):
-        pairs = whole.complete(candidates)
+    for candidates in rough.best(rough.cosine, np.full(whole.n_rows, shortlist), _diagonal(whole), 0.0, shelf=None):
+        pairs = exact.sums(candidates.row, candidates.col)
         pairs = pairs[whole.cosine(pairs) > floor]
         top, ranks = arrays.best_per_row(pairs.row, pairs.col, whole.cosine(pairs), limits)
         best = pairs[top]
         yield whole.row_ids[best.row], ranks, whole.col_ids[best.col], best.count, whole.cosine(best)
 
 
+def _diagonal(product: SparseProduct) -> np.ndarray:
+    return pair_keys(Columns(id=product.row_ids, other_id=product.row_ids), product.row_ids, product.col_ids)
+
+
 def _strongest(entries: Columns, n: int) -> Columns:
     """For each via, the ``n`` entries of either sign that make up most of their vector."""
     entries = entries[np.flatnonzero(entries.weight * entries.norm2)]
@@ -122,35 +126,3 @@ def _strongest(entries: Columns, n: int) -> Columns:
     share = (entries.weight**2 / entries.norm2)[order]
     top, _ = arrays.best_per_row(camp[order], entries.id[order], share, np.full(2 * len(camp), n))
     return entries[order[top]]
-
-
-class _ExactPairs(CosineProduct):
-    """Sums for chosen pairs only, by looking the shorter vector's vias up in the longer one."""
-
-    def __init__(self, left: Columns, right: Columns):
-        super().__init__(left, right, hubs=False)
-        self.numbering = {"row_ids": self.row_ids, "col_ids": self.col_ids}
-        self.rows = self._by_id(self.left, self.n_rows)
-        self.cols = self._by_id(self.right, self.n_cols)
-
-    def complete(self, pairs: Columns) -> Columns:
-        count, dot = np.zeros(len(pairs.row), np.int64), np.zeros(len(pairs.row))
-        row_is_shorter = self.rows.sizes[pairs.row] <= self.cols.sizes[pairs.col]
-        for chosen, short, short_ids, long, long_ids in (
-            (np.flatnonzero(row_is_shorter), self.rows, pairs.row, self.cols, pairs.col),
-            (np.flatnonzero(~row_is_shorter), self.cols, pairs.col, self.rows, pairs.row),
-        ):
-            for lo, hi in arrays.batches(short.sizes[short_ids[chosen]], PRODUCTS_PER_BATCH):
-                batch = chosen[lo:hi]
-                sizes = short.sizes[short_ids[batch]]
-                entry, owner = arrays.spans(short.starts[short_ids[batch]], sizes), batch.repeat(sizes)
-                found, at = arrays.find(long.keys, long_ids[owner] * len(self.via_ids) + short.via[entry])
-                np.add.at(count, owner[found], 1)
-                np.add.at(dot, owner[found], short.weight[entry[found]] * long.weight[at])
-        return Columns(row=pairs.row, col=pairs.col, count=count, dot=dot)
-
-    def _by_id(self, entries: Columns, n_ids: int) -> Columns:
-        keys = entries.id * len(self.via_ids) + entries.via
-        order, sizes = arrays.stable_order(keys), np.bincount(entries.id, minlength=n_ids)
-        via, weight = entries.via[order], entries.weight[order]
-        return Columns(keys=keys[order], via=via, weight=weight, sizes=sizes, starts=arrays.offsets(sizes))

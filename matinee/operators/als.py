@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.kernels.factors import PARCEL_SCHEMA, BlockSolver, opposite, pack_ratings
-from matinee.operators.factor_model import FACTOR_SCHEMA, AlsSettings, FactorModel
+from matinee.operators.factor_model import FACTOR_KEYS, FACTOR_SCHEMA, AlsSettings, FactorModel
 from matinee.operators.grid import block_of, cogroup_blocks, map_blocks, parallelism
 from matinee.operators.matrix import PAIR, dense_ids, with_dense_ids
 from matinee.operators.skew import lookup
@@ -36,7 +36,7 @@ class RatingBlocks:
         pairs = interactions.groupBy(*PAIR).agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total"))
         self.pairs = pairs = materialize(pairs)
         n_pairs = pairs.count()
-        self.n_blocks = max(parallelism(pairs.sparkSession), math.ceil(n_pairs / PAIRS_PER_BLOCK))
+        self.n_blocks = _block_count(pairs, n_pairs)
         both_ways = pairs.selectExpr(
             "stack(2, true, user_id, movie_id, false, movie_id, user_id) AS (is_user, id, partner)", "n", "total"
         ).selectExpr("*", self._block("id"), f"{block_of('partner', self.n_blocks)} AS partner_block")
@@ -121,10 +121,16 @@ def newcomer_ratings(model: FactorModel, interactions: DataFrame) -> DataFrame:
 
 
 def fit_with_mllib(interactions: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """As ``fit``, by Spark ML on ids renumbered to 32 bits. Each user's ratings must fit one task."""
-    indexed = materialize(with_dense_ids(interactions, *dense_ids(interactions)))
-    if not (n_ratings := indexed.count()):
-        return FactorModel(interactions.sparkSession.createDataFrame([], FACTOR_SCHEMA), settings)
+    """As ``fit``, by Spark ML on ids renumbered to 32 bits.
+
+    Ratings that Spark ML can't take go to ``fit``: none at all, too many ids, or a hot user or movie.
+    """
+    ids = interactions.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (kind, entity_id)")
+    sizes = materialize(ids.groupBy(*FACTOR_KEYS).agg(F.expr("count(*) AS n_ratings")))
+    n_ids, n_ratings, largest = sizes.selectExpr("count(*)", "sum(n_ratings) div 2", "max(n_ratings)").first()
+    if not 0 < n_ids < 2**31 or largest > PAIRS_PER_BLOCK:
+        return fit(interactions, settings)
+    users, movies = dense_ids(interactions)
     estimator = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
@@ -134,13 +140,15 @@ def fit_with_mllib(interactions: DataFrame, settings: AlsSettings = AlsSettings(
         itemCol="movie_index",
         finalStorageLevel="DISK_ONLY",
     )
-    n_blocks = max(parallelism(indexed.sparkSession), math.ceil(n_ratings / PAIRS_PER_BLOCK))
-    model = estimator.setNumBlocks(n_blocks).fit(indexed)
+    estimator.setNumBlocks(_block_count(interactions, n_ratings))
+    model = estimator.fit(materialize(with_dense_ids(interactions, users, movies)))
     users, movies = (
-        indexed.groupBy(f"{kind}_id", F.expr(f"int({kind}_index) AS id"))
-        .count()
-        .join(vectors, "id")
-        .selectExpr(f"'{kind}' AS kind", f"{kind}_id AS entity_id", "count AS n_ratings", "features AS factors")
-        for kind, vectors in (("user", model.userFactors), ("movie", model.itemFactors))
+        mapping.toDF("entity_id", "id").join(vectors, "id").selectExpr(f"'{kind}' AS kind", "entity_id", "features")
+        for kind, mapping, vectors in (("user", users, model.userFactors), ("movie", movies, model.itemFactors))
     )
-    return FactorModel(materialize(users.union(movies)), settings)
+    factors = sizes.join(users.union(movies), FACTOR_KEYS).withColumnRenamed("features", "factors")
+    return FactorModel(materialize(factors), settings)
+
+
+def _block_count(ratings: DataFrame, size: int) -> int:
+    return max(parallelism(ratings.sparkSession), math.ceil(size / PAIRS_PER_BLOCK))

@@ -38,10 +38,9 @@ def similar_users(cells: DataFrame, threshold: float = 0.5) -> DataFrame:
         "sum(count) OVER (PARTITION BY user_id ORDER BY fame DESC) AS as_famous",
         "double(sum(count) OVER (PARTITION BY user_id)) AS norm2",
     )
-    vectors = lookup(rated, levels, ["user_id", "fame"]).selectExpr(
-        "user_id AS id", "movie_id AS via", "1D AS weight", "norm2", f"as_famous + 1e-9 >= norm2 * {threshold**2} AS probe"
-    )
-    vectors = materialize(vectors)
+    probe = f"as_famous + 1e-9 >= norm2 * {threshold**2}D AS probe"
+    entries = lookup(rated, levels, ["user_id", "fame"])
+    vectors = materialize(entries.selectExpr("user_id AS id", "movie_id AS via", "1D AS weight", "norm2", probe))
     grid = Grid.sparse(vectors, vectors)
     return grid.run(partial(kernels.similar_sets, threshold=threshold), PAIR_SCHEMA, **facing(grid, vectors, vectors))
 

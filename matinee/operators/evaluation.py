@@ -14,7 +14,6 @@ from matinee.operators.matrix import PAIR
 from matinee.operators.means import MeanModel
 from matinee.operators.neighbors import OVERLAPPING, NeighborRule
 from matinee.operators.similarity import binary_vectors, centered_vectors
-from matinee.operators.skew import lookup
 from matinee.operators.split import with_folds
 from matinee.operators.weighted import weighted_ratings
 from matinee.sources.scratch import materialize
@@ -133,7 +132,8 @@ def time_ordered_backtest(timed_cells: DataFrame, period_days: int = 30) -> Data
 
 def _with_earlier(sums: DataFrame, group: str, time: str, prefix: str) -> DataFrame:
     window = f"(PARTITION BY {group} ORDER BY {time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return sums.selectExpr("*", *(f"coalesce(sum({name}) OVER {window}, 0) AS {prefix}_{name}" for name in ("n", "total")))
+    earlier = (f"coalesce(sum({name}) OVER {window}, 0) AS {prefix}_{name}" for name in ("n", "total"))
+    return sums.selectExpr("*", *earlier)
 
 
 def ranking_quality(lists: DataFrame, users: DataFrame, test: DataFrame, liked_from: float = 4.0) -> DataFrame:

@@ -53,8 +53,8 @@ def rating_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
     a new pair. Events that were merged before change nothing.
     """
     arrived = latest_ratings(events).drop("n_rows")
-    touched = stored.join(arrived, PAIR, "left_semi").selectExpr(*PAIR, "struct(ts, rating) AS old")
-    changes = arrived.join(touched, PAIR, "left").where("old IS NULL OR struct(ts, rating) > old")
+    known = stored.selectExpr(*PAIR, "struct(ts, rating) AS old")
+    changes = arrived.join(known, PAIR, "left").where("old IS NULL OR struct(ts, rating) > old")
     return changes.selectExpr(*PAIR, "rating", "ts", "coalesce(old.rating, 0) AS old_rating")
 
 

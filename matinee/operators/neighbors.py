@@ -63,9 +63,9 @@ def neighbor_sets(vectors: DataFrame, threshold: float = 0.0) -> DataFrame:
 
     This is a report for inspection. Jobs use ``select_neighbors``, which has a row per neighbour.
     """
-    rules = {kind: NeighborRule(kind, threshold) for kind in ("differs", "above")}
+    rules = [NeighborRule(kind, threshold) for kind in ("differs", "above")]
     users = vectors.select("id", "norm2").distinct()
-    if any(rule.admits(0.0) for rule in rules.values()):
+    if any(rule.admits(0.0) for rule in rules):
         # Users who share nothing are neighbours too; a weightless common entry makes them meet.
         common = users.selectExpr("id", "-1L AS via", "0D AS rating", "0D AS weight", "norm2")
         pairs = similar_pairs(vectors.unionByName(common), floor=-math.inf)
@@ -73,6 +73,9 @@ def neighbor_sets(vectors: DataFrame, threshold: float = 0.0) -> DataFrame:
         pairs = similar_pairs(vectors, floor=0.0)
     everybody = users.selectExpr("id AS user_id")
     rows = mirrored(pairs.drop("n_common")).unionByName(everybody, allowMissingColumns=True)
-    members = {kind: F.when(rule.admits(F.col("similarity")), F.col("neighbor_id")) for kind, rule in rules.items()}
-    sets = rows.groupBy("user_id").agg(*(F.sort_array(F.collect_list(ids)).alias(kind) for kind, ids in members.items()))
+    members = (
+        F.sort_array(F.collect_list(F.when(rule.admits(F.col("similarity")), F.col("neighbor_id")))).alias(rule.kind)
+        for rule in rules
+    )
+    sets = rows.groupBy("user_id").agg(*members)
     return sets.withColumn("n_all", everybody.selectExpr("count(*) - 1").scalar())

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs import recommend
 from matinee.operators import baselines, means, neighbor_lists, ranking, weighted
-from matinee.operators.neighbors import OVERLAPPING, POSITIVE, SIGNED
-from matinee.operators.similarity import binary_vectors, centered_vectors
+from matinee.operators.neighbors import MARGIN, OVERLAPPING, POSITIVE, SIGNED
+from matinee.operators.similarity import binary_vectors, cells_of, centered_vectors, nearest
 from matinee.plans import sql
 from matinee.plans.folder import DataFolder
 
@@ -72,6 +72,19 @@ SELECT request_id, user_id, movie_id, coalesce(n, 0) AS n_neighbors, coalesce(sc
 FROM score_requests LEFT JOIN votes USING (user_id, movie_id)"""
 
 
+def predict_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested ratings from a table of each user's twenty nearest neighbours."""
+    data = DataFolder(spark, data_dir)
+    vectors = centered_vectors(data.cells())
+    return weighted.predict_from_neighbors(data.score_requests(), nearest(vectors, 20, MARGIN), cells_of(vectors))
+
+
+PREDICT_NEAREST_NEIGHBORS_SQL = f"""
+WITH {_NEAREST_VOTES}
+SELECT request_id, user_id, movie_id, coalesce(n, 0) AS n_neighbors, coalesce(score, 0) AS prediction
+FROM score_requests LEFT JOIN votes USING (user_id, movie_id)"""
+
+
 def predict_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every score request, falling back from neighbours to movie, user and overall means."""
     data = DataFolder(spark, data_dir)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from matinee.sources import files
 
 MAX_INCREMENTS = 16
+REWRITE_SHARE = 0.1
 
 _MANIFEST = "_MANIFEST.json"
 _MARKER = "_COMMITTED"
@@ -35,18 +36,18 @@ class Version:
     tables: dict[str, dict] = field(default_factory=dict)
     report: dict = field(default_factory=dict)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows as of this version."""
+    def read(self, name: str, among: DataFrame | None = None) -> DataFrame:
+        """The table's rows as of this version; with ``among``, those that match it in its key columns.
+
+        The match comes before increments are merged, so a few keys never cause a shuffle of the table.
+        """
         if name not in self.tables:
             raise FileNotFoundError(f"No table {name!r} has been published at {self.root}")
-        table = self.tables[name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        paths = [f"{self.root}/{folder}/{name}" for folder in table["folders"]]
-        if len(paths) == 1 or not table["keys"]:
-            return reader.parquet(*paths)
-        base, *increments = (reader.parquet(path) for path in paths)
-        changed = _newest(increments, table["keys"])
-        return base.join(changed, table["keys"], "left_anti").unionByName(changed).select(base.columns)
+        keys, folders = self.tables[name]["keys"], self._folders(name)
+        layers = [self._scan(name, [folder]) for folder in folders] if keys else [self._scan(name, folders)]
+        if among is not None:
+            layers = [rows.join(among.distinct(), among.columns, "left_semi").select(rows.columns) for rows in layers]
+        return _merge(layers, keys)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table by ``rows``, and return them as stored."""
@@ -59,14 +60,21 @@ class Version:
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows``, unique on their non-null ``keys``, replacing stored rows with equal keys.
 
-        Only ``rows`` are written, until ``MAX_INCREMENTS`` have piled up and the table is rewritten.
+        Only ``rows`` are written. Once ``MAX_INCREMENTS`` have piled up they are merged into one, and
+        into the base only if they have grown to ``REWRITE_SHARE`` of it.
         """
         earlier = self._folders(name)
         if len(earlier) > MAX_INCREMENTS:
-            untouched = self.read(name).join(rows, list(keys), "left_anti")
-            rows, earlier = rows.unionByName(untouched), []
+            n_base, n_changed = (self._scan(name, folders).count() for folders in (earlier[:1], earlier[1:]))
+            kept = 1 if n_changed < REWRITE_SHARE * n_base else 0
+            rows = _merge([*(self._scan(name, [folder]) for folder in earlier[kept:]), rows], list(keys))
+            earlier = earlier[:kept]
         self._save(name, rows, earlier, keys)
 
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self.tables[name]["schema"]))
+        return reader.parquet(*(f"{self.root}/{folder}/{name}" for folder in folders))
+
     def _folders(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self.tables else []
 
@@ -120,8 +128,14 @@ class Store:
         files.create_text(self.spark, f"{self.path}/{folder}/{_MARKER}", "")
 
 
-def _newest(increments: list[DataFrame], keys: list[str]) -> DataFrame:
-    if len(increments) == 1:
-        return increments[0]
-    aged = (rows.selectExpr(*keys, "struct(*) AS row", f"{age} AS age") for age, rows in enumerate(increments))
-    return reduce(DataFrame.union, aged).groupBy(*keys).agg(F.expr("max_by(row, age) AS row")).select("row.*")
+def _merge(layers: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Per key, the row of the last layer that has one. The first layer is large, and only filtered."""
+    base, *increments = layers
+    if not increments:
+        return base
+    changed = increments[0]
+    if len(increments) > 1:
+        row = f"struct({', '.join(base.columns)}) AS row"
+        aged = (rows.selectExpr(*keys, row, f"{age} AS age") for age, rows in enumerate(increments))
+        changed = reduce(DataFrame.union, aged).groupBy(*keys).agg(F.expr("max_by(row, age) AS row")).select("row.*")
+    return base.join(changed, keys, "left_anti").unionByName(changed).select(base.columns)

@@ -23,6 +23,14 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def spread_small_file(rows: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Deal the rows out by ``keys`` if they are one file too small to split, yet with work for all cores."""
+    spark = rows.sparkSession
+    if (files.file_size(spark, path) or 0) in SPREAD_FILE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
+    return rows
+
+
 def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files arriving at ``path`` as a stream with the schema of the table ``name``."""
     if files.file_size(spark, path) is not None:
@@ -47,10 +55,7 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     if not is_parquet(spark, path):
         return _read_csv(spark, path, RATINGS_CSV, multiLine=False)
     ratings = read_parquet(spark, path, "ratings").select("user_id", "movie_id", "rating", "ts")
-    if (files.file_size(spark, path) or 0) in SPREAD_FILE_BYTES:
-        # A file this small is scanned by one or two tasks, yet holds enough rows to occupy every core.
-        return ratings.repartition(spark.sparkContext.defaultParallelism, "user_id", "movie_id")
-    return ratings
+    return spread_small_file(ratings, path, "user_id", "movie_id")
 
 
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +64,8 @@ def read_movies(spark: SparkSession, path: str) -> DataFrame:
     A movie that CSV lists more than once gets its last title and all its genres.
     """
     if is_parquet(spark, path):
-        return read_parquet(spark, path, "movies").select("movie_id", "title", "genres")
+        movies = read_parquet(spark, path, "movies").select("movie_id", "title", "genres")
+        return spread_small_file(movies, path, "movie_id")
     records = _read_csv(spark, path, MOVIES_CSV, multiLine=True)
     records = records.selectExpr("*", "struct(input_file_name(), monotonically_increasing_id()) AS place")
     movies = records.where("movie_id IS NOT NULL").fillna("").groupBy("movie_id")

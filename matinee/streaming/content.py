@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matinee.jobs.updates import merge_events, start_ratings, stored_cells
 from matinee.operators.content import GenreSpace
 from matinee.operators.matrix import valid_ratings
-from matinee.operators.ranking import DEFAULT_LIST_SIZE, only_users
+from matinee.operators.ranking import DEFAULT_LIST_SIZE
 from matinee.sources.store import Store, Version
 from matinee.streaming.sinks import into_store, landed
 
@@ -41,8 +41,8 @@ def maintain_content_lists(
         events = landed(batch, version)
         _update_profiles(events, genres, version)
         users = valid_ratings(events).select("user_id").distinct()
-        profiles = genres.profiles_from_weights(only_users(stored_profiles(version), users))
-        ranked = genres.recommend(profiles, k, seen=only_users(stored_cells(version), users))
+        profiles = genres.profiles_from_weights(stored_profiles(version, users))
+        ranked = genres.recommend(profiles, k, seen=stored_cells(version, users))
         lists = ranked.groupBy("user_id").agg(F.expr("collect_list(struct(rank, movie_id, score)) AS movies"))
         # A user whose profile has become empty gets a row without movies, which clears their old list.
         version.upsert("lists", users.join(lists, "user_id", "left"), ["user_id"])
@@ -50,9 +50,9 @@ def maintain_content_lists(
     return into_store(feed, output, apply, every)
 
 
-def stored_profiles(version: Version) -> DataFrame:
-    """``(user_id, genre, weight, n_movies)`` as of a version."""
-    return version.read("profiles").where("n_movies > 0")
+def stored_profiles(version: Version, users: DataFrame | None = None) -> DataFrame:
+    """``(user_id, genre, weight, n_movies)`` as of a version, for everybody or for ``users``."""
+    return version.read("profiles", users).where("n_movies > 0")
 
 
 def stored_lists(version: Version) -> DataFrame:
@@ -73,6 +73,6 @@ def _update_profiles(events: DataFrame, genres: GenreSpace, version: Version) ->
     differences = genres.by_genre(merge_events(version, events)).selectExpr(
         *_PROFILE_KEYS, "rating - old_rating AS weight", "bigint(rating > 0) - bigint(old_rating > 0) AS n_movies"
     )
-    touched = only_users(stored_profiles(version), events).unionByName(differences).groupBy(*_PROFILE_KEYS)
+    touched = stored_profiles(version, events.select("user_id")).unionByName(differences).groupBy(*_PROFILE_KEYS)
     sums = touched.agg(F.expr("sum(weight) AS weight"), F.expr("sum(n_movies) AS n_movies"))
     version.upsert("profiles", sums, _PROFILE_KEYS)

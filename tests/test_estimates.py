@@ -78,8 +78,10 @@ def test_blend(spark, folder):
     features = frame(
         f"""WITH {sql.TRAIN_CELLS}, overall AS (SELECT avg(rating) AS mu FROM train)
         SELECT user_id, movie_id, rating, {sql.BUCKET} < 8000 AS trains, 1.0 AS one,
-            coalesce((SELECT avg(rating) FROM train WHERE user_id = c.user_id AND movie_id <> c.movie_id), mu) user_mean,
-            coalesce((SELECT avg(rating) FROM train WHERE user_id <> c.user_id AND movie_id = c.movie_id), mu) item_mean,
+            coalesce((SELECT avg(rating) FROM train
+                      WHERE user_id = c.user_id AND movie_id <> c.movie_id), mu) user_mean,
+            coalesce((SELECT avg(rating) FROM train
+                      WHERE user_id <> c.user_id AND movie_id = c.movie_id), mu) item_mean,
             coalesce((SELECT avg(h.rating) FROM train r JOIN train h USING (user_id)
                       WHERE r.user_id <> c.user_id AND r.movie_id = c.movie_id), mu) pooled
         FROM cells c, overall ORDER BY user_id, movie_id""",

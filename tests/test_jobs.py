@@ -99,7 +99,8 @@ def test_merging_a_feed_in_pieces_and_again_equals_merging_it_once(spark, data,
     once = updates.merge_rating_feed(spark, data.path("rating_feed"), start("once"))
     feed, output = odd_tables.build()["rating_feed"], start("pieces")
     for number, piece in enumerate([feed[200:], feed[:200], feed]):
-        merged = updates.merge_rating_feed(spark, write_rows(tmp_path / f"{number}.parquet", "rating_feed", piece), output)
+        path = write_rows(tmp_path / f"{number}.parquet", "rating_feed", piece)
+        merged = updates.merge_rating_feed(spark, path, output)
     for table in ("ratings", "rejected"):
         assert_same_rows(merged.read(table), once.read(table))
     assert once.read("rejected").count() > 0
@@ -114,7 +115,8 @@ def test_late_and_repeated_edits_do_not_undo_newer_ones(spark, data, odd, tmp_pa
     edits, output = odd_tables.build()["movie_edits"], tmp_path / "catalog"
     updates.store_catalog(spark, data.path("movies"), output)
     for number, piece in enumerate([edits[::2], edits, edits[1::2]]):
-        merged = updates.merge_movie_edits(spark, write_rows(tmp_path / f"{number}.parquet", "movie_edits", piece), output)
+        path = write_rows(tmp_path / f"{number}.parquet", "movie_edits", piece)
+        merged = updates.merge_movie_edits(spark, path, output)
     assert_same_rows(catalog.live_movies(merged.read("movies")), sql_result(statement_of("catalog_upsert"), odd))
     assert rows_of(merged.read("rejected").select("edit_id")) == [(9,), (10,), (11,)]
 

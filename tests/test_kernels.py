@@ -33,6 +33,7 @@ def tiny_batches(n_hubs: int):
         patch.object(product.SparseProduct, "_choose_hubs", busiest),
         patch.object(product, "PRODUCTS_PER_BATCH", 60),
         patch.object(shelf, "SCORES_PER_BATCH", 40),
+        patch.object(shelf, "MIN_BATCH_ROWS", 1),
         patch.object(shelf, "FIRST_WIDTH", 3),
     ):
         yield
@@ -150,10 +151,11 @@ def test_weighted_lists(min_neighbors, scaled, seed, n_hubs):
     excluded = Columns(**dict(zip(("id", "other_id"), np.nonzero(seen))))
     with tiny_batches(n_hubs):
         found = rows(weighted_lists(neighbors, cells, lists, movies, excluded, min_neighbors=min_neighbors))
+    eligible = ~seen & (counts >= min_neighbors)
     expected = [
         (owner, rank, movie, scores[owner, movie], counts[owner, movie])
         for owner in range(n_lists)
-        for rank, movie in ranked(scores[owner], ~seen[owner] & (counts[owner] >= min_neighbors), lists.list_size[owner])
+        for rank, movie in ranked(scores[owner], eligible[owner], lists.list_size[owner])
     ]
     assert_rows(found, expected)
 
@@ -168,12 +170,13 @@ def test_audience_lists(rule, fill, seed, n_hubs):
     entries, (n_users, n_movies), cut = data.entries, data.rated.shape, data.rng.integers(1, 4)
     ordinary = data.unit[:, cut:] @ data.unit[:, cut:].T * (1 - np.eye(n_users))
     ratings = Columns(id=entries.via, via=entries.id, weight=entries.rating)
+    shares = data.unit[entries.id, :cut]
     parts = {
         "neighbors": Columns(**dict(zip(("id", "via"), np.nonzero(ordinary))), weight=ordinary[ordinary != 0]),
         "lists": Columns(id=np.arange(n_users), list_size=np.full(n_users, 4), shares=data.unit[:, :cut]),
         "movies": Columns(id=np.arange(n_movies)),
         "seen": Columns(id=entries.id, other_id=entries.via),
-        "audience": Columns(**vars(ratings), shares=data.unit[entries.id, :cut])[data.unit[entries.id, :cut].any(axis=1)],
+        "audience": Columns(**vars(ratings), shares=shares)[shares.any(axis=1)],
     }
     with tiny_batches(n_hubs):
         found = rows(audience_lists(ratings=ratings, **parts, terms=rule.bands(), fill=fill))

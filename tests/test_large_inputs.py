@@ -36,6 +36,7 @@ def final_plan(frame) -> str:
         "similar_movies",
         "approx_similar_users",
         "predict_weighted",
+        "predict_nearest_neighbors",
         "explain_predictions",
         "weighted_cf_job",
         "hybrid_rerank",

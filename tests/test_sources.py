@@ -69,15 +69,17 @@ def test_a_stopped_write_is_never_taken_for_a_version(spark, tmp_path):
     assert rows_of(versions.read("numbers")) == [(0,), (0,), (1,)]
 
 
-def test_upserts_keep_the_newest_row_and_are_compacted(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("n_keys, n_folders", [(3, 2), (300, 3)])
+def test_upserts_keep_the_newest_row_and_rewrite_only_a_small_base(spark, tmp_path, monkeypatch, n_keys, n_folders):
     monkeypatch.setattr(store, "MAX_INCREMENTS", 2)
     versions, expected = Store(spark, tmp_path), {}
-    for step, keys in enumerate([(0, 1, 2), (1, 3), (1, 2), (0, 4), (4,)]):
+    for step, keys in enumerate([range(n_keys), (1, 3), (1, 2), (0, 4), (4,)]):
         with versions.publish() as version:
             version.upsert("rows", spark.createDataFrame([(step, key) for key in keys], "step int, key int"), ["key"])
         expected |= dict.fromkeys(keys, step)
         assert rows_of(versions.read("rows")) == sorted((step, key) for key, step in expected.items())
-    assert len(versions.current().tables["rows"]["folders"]) == 2
+    assert len(versions.current().tables["rows"]["folders"]) == n_folders
+    assert rows_of(versions.current().read("rows", among=spark.sql("VALUES (2), (4) AS t(key)"))) == [(2, 2), (4, 4)]
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
