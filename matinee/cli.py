@@ -82,8 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--show", metavar="TABLE", help="print the first rows of a published table")
         _add_parameters(command, job)
+        if inspect.signature(job).return_annotation is not StreamingQuery:
+            command.add_argument("--show", metavar="TABLE", help="print the first rows of a published table")
     return parser
 
 
@@ -103,7 +104,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. A batch job prints what it published, as JSON."""
     arguments = vars(build_parser().parse_args(argv))
-    name, table = arguments.pop("job"), arguments.pop("show")
+    name, table = arguments.pop("job"), arguments.pop("show", None)
     if "settings" in inspect.signature(JOBS[name]).parameters:
         arguments["settings"] = AlsSettings(**{field: arguments.pop(field) for field in asdict(AlsSettings())})
     result = JOBS[name](job_session(name), **arguments)

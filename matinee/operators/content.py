@@ -20,6 +20,7 @@ from matinee.sources.scratch import materialize
 
 def encode_genres(catalog: DataFrame, slots: DataFrame) -> DataFrame:
     """``(movie_id, genre, slot)`` for each distinct genre of each movie, given a table of ``slots``."""
+    slots = slots.groupBy("genre").agg(F.expr("min(slot) AS slot"))
     names = catalog.selectExpr("movie_id", "explode(genres) AS name")
     known = lookup(names, slots.selectExpr("genre AS name", "genre"), "name")
     genres = known.selectExpr("movie_id", f"coalesce(genre, '{OTHER}') AS genre").distinct()

@@ -8,7 +8,7 @@ over all tiles, and a user who rated everything over a whole row and column of t
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -93,10 +93,14 @@ def _run(rows: DataFrame, n_blocks: int, kernel: Callable, schema: str) -> DataF
 
 @dataclass(frozen=True)
 class Grid:
-    """``n_rows`` blocks of left ids by ``n_columns`` blocks of right ids."""
+    """``n_rows`` blocks of left ids by ``n_columns`` blocks of right ids.
+
+    In a ``small`` grid, copying whole blocks to their few tiles is cheaper than working out who meets whom.
+    """
 
     n_rows: int
     n_columns: int
+    small: bool = False
 
     @classmethod
     def dense(cls, spark: SparkSession, left_size: int, right_size: int, n_cells: int = 0) -> "Grid":
@@ -123,11 +127,13 @@ class Grid:
         cores = parallelism(left.sparkSession)
         n_tiles = cores * math.ceil(max(for_time, for_memory) / cores)
         n_rows = n_tiles // min(max(int(math.sqrt(n_tiles * n_right / n_left)), 1), n_tiles)
-        return cls(n_rows, n_tiles // n_rows)
+        n_columns = n_tiles // n_rows
+        blocks_fit = max(n_left / n_rows, n_right / n_columns) <= 2 * ENTRIES_PER_TILE
+        return cls(n_rows, n_columns, small=blocks_fit and max(n_rows, n_columns) <= MAX_UNFILTERED_COPIES)
 
     def widened(self, n_entries: int) -> "Grid":
         """This grid with enough columns for tiles to hold their whole block of ``n_entries`` right entries."""
-        return Grid(self.n_rows, max(self.n_columns, _blocks(n_entries)))
+        return replace(self, n_columns=max(self.n_columns, _blocks(n_entries)))
 
     def to_rows(self, rows: DataFrame, meeting: DataFrame | None = None, same_ids: bool = False) -> DataFrame:
         """Copy left rows along the grid row of their ``id``.
@@ -137,12 +143,12 @@ class Grid:
         doesn't gather on the diagonal.
         """
         block = f"{block_of('id', self.n_rows)} * {self.n_columns} + _across AS block"
-        return _copies(rows, self.n_columns, meeting, same_ids).selectExpr(*rows.columns, block)
+        return self._copies(rows, self.n_columns, meeting, same_ids).selectExpr(*rows.columns, block)
 
     def to_columns(self, rows: DataFrame, meeting: DataFrame | None = None, same_ids: bool = False) -> DataFrame:
         """Copy right rows along the grid column of their ``id``; see ``to_rows``."""
         block = f"_across * {self.n_columns} + {block_of('id', self.n_columns)} AS block"
-        return _copies(rows, self.n_rows, meeting, same_ids).selectExpr(*rows.columns, block)
+        return self._copies(rows, self.n_rows, meeting, same_ids).selectExpr(*rows.columns, block)
 
     def to_tiles(self, pairs: DataFrame) -> DataFrame:
         """Send each pair ``(id, other_id)`` to the one tile that covers it."""
@@ -153,16 +159,15 @@ class Grid:
         """Run ``kernel`` on every tile of the routed ``parts``."""
         return cogroup_blocks(parts, self.n_rows * self.n_columns, kernel, schema)
 
+    def _copies(self, rows: DataFrame, n_blocks: int, meeting: DataFrame | None, same_ids: bool) -> DataFrame:
+        if meeting is None or self.small:
+            return rows.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS _across")
+        present = meeting.groupBy("via", F.expr(f"{block_of('id', n_blocks)} AS _across")).agg(
+            F.expr("if(min(id) = max(id), min(id), NULL) AS _only_id")
+        )
+        copies = lookup(rows, present, "via", "inner")
+        return copies.where("_only_id IS DISTINCT FROM id") if same_ids else copies
+
 
 def _blocks(n_entries: float) -> int:
     return max(math.ceil(n_entries / ENTRIES_PER_TILE), 1)
-
-
-def _copies(rows: DataFrame, n_blocks: int, meeting: DataFrame | None, same_ids: bool) -> DataFrame:
-    if meeting is None or n_blocks <= MAX_UNFILTERED_COPIES:
-        return rows.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS _across")
-    present = meeting.groupBy("via", F.expr(f"{block_of('id', n_blocks)} AS _across")).agg(
-        F.expr("if(min(id) = max(id), min(id), NULL) AS _only_id")
-    )
-    copies = lookup(rows, present, "via")
-    return copies.where("_only_id IS DISTINCT FROM id") if same_ids else copies
