@@ -70,6 +70,8 @@ def similar_pairs(vectors: DataFrame, floor: float = NOISE) -> DataFrame:
     Each pair appears once, lower id first. The result holds every two users who share a movie, so it
     grows with the square of the largest audience. ``nearest`` and the predictors don't.
     """
+    if floor >= 0:
+        vectors = _non_zero(vectors)
     grid = Grid.sparse(vectors, vectors, lists_all_pairs=True)
     return grid.run(partial(kernels.cosines, one_way=True, floor=floor), PAIR_SCHEMA, **facing(grid, vectors, vectors))
 
@@ -82,6 +84,7 @@ def mirrored(pairs: DataFrame) -> DataFrame:
 
 def similarities(vectors: DataFrame, users: Users = None) -> DataFrame:
     """For each of ``users``, all others whose similarity isn't zero, in the columns of ``similar_pairs``."""
+    vectors = _non_zero(vectors)
     left = vectors if users is None else materialize(only_users(vectors, users, "id"))
     grid = Grid.sparse(left, vectors, lists_all_pairs=True)
     return grid.run(partial(kernels.cosines, one_way=False, floor=0.0), PAIR_SCHEMA, **facing(grid, left, vectors))
@@ -94,6 +97,7 @@ def nearest(vectors: DataFrame, k: int, floor: float = 0.0, users: Users = None)
     """
     if k < 1 or floor < 0:
         raise ValueError(f"k must be at least 1 and floor at least 0, not {k} and {floor}")
+    vectors = _non_zero(vectors)
     left = only_users(vectors, users, "id")
     grid = Grid.sparse(left, vectors)
     found = grid.run(partial(kernels.nearest, k=k, floor=float(floor)), NEAREST_SCHEMA, **facing(grid, left, vectors))
@@ -139,3 +143,8 @@ def refreshed_pairs(stored_pairs: DataFrame, new_cells: DataFrame, changes: Data
         "old_similarity",
         "coalesce(n_common / sqrt(size * other_size), 0) AS similarity",
     )
+
+
+def _non_zero(vectors: DataFrame) -> DataFrame:
+    """Zero vectors are similar to nothing, so a crowd of them needn't be multiplied."""
+    return vectors.where("norm2 > 0")
