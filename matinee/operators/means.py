@@ -51,6 +51,16 @@ class MeanModel:
         """The model saved in a version."""
         return cls(version.read("cells"), version.read("users"), version.read("movies"))
 
+    def narrowed(self, pairs: DataFrame) -> "MeanModel":
+        """The part of the model that ``pairs`` need. For a few pairs, this scans it without a shuffle."""
+
+        def needed(table: DataFrame, *ids: str) -> DataFrame:
+            keys = [*self.by, *ids]
+            return table.join(pairs.select(keys).distinct(), keys, "left_semi")
+
+        tables = needed(self.cells, *PAIR), needed(self.users, "user_id"), needed(self.movies, "movie_id")
+        return MeanModel(*tables, self.by)
+
     def predict(self, pairs: DataFrame, own_rating: str | None = None) -> DataFrame:
         """Add three predictions, each null without cells, none of which sees the pair's ``own_rating``.
 

@@ -9,7 +9,7 @@ from matinee.operators.matrix import PAIR, valid_ratings
 from matinee.sources.lines import with_line_numbers
 from matinee.sources.scratch import materialize
 from matinee.sources.store import Version
-from matinee.streaming.sinks import into_store, landed
+from matinee.streaming.sinks import into_store
 
 
 def ingest_rating_files(lines: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -19,7 +19,7 @@ def ingest_rating_files(lines: DataFrame, output: str, *, every: str | None = No
     """
 
     def apply(batch: DataFrame, version: Version) -> None:
-        parsed = materialize(deliveries.parse_rating_lines(landed(with_line_numbers(batch), version)))
+        parsed = materialize(deliveries.parse_rating_lines(with_line_numbers(batch)))
         version.append("ratings", deliveries.accepted(parsed))
         version.append("rejected", deliveries.rejected(parsed))
         version.append("tally", deliveries.tally(parsed))

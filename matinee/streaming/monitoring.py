@@ -21,7 +21,8 @@ def monitor_errors(
         events = events.withWatermark("received_at", lateness)
 
     def apply(batch: DataFrame, version: Version) -> None:
-        scored = model.predict(landed(batch, version))
+        batch = landed(batch, version)
+        scored = model.narrowed(batch).predict(batch)
         terms = scored.withColumn("received_date", utc_date("unix_seconds(received_at)")).selectExpr(
             "received_date",
             "1L AS n_events",

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from matinee.functions.numeric import floor_div
 from matinee.operators.matrix import PAIR, valid_ratings
 from matinee.operators.means import MeanModel, predict_pooled
-from matinee.streaming.sinks import into_files
+from matinee.sources.store import Version
+from matinee.streaming.sinks import into_files, into_store, landed
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -15,9 +16,13 @@ _HOUR_MICROS = 3_600_000_000
 def answer_score_requests(
     requests: DataFrame, model: MeanModel, output: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append each request's pooled ``prediction`` and the requester's ``own_rating``, exactly once."""
-    answers = predict_pooled(requests.select("request_id", *PAIR), model).drop("n_raters", "n_pooled")
-    return into_files(answers, output, every)
+    """Append each request's pooled ``prediction`` and the requester's ``own_rating`` to ``answers``, once."""
+
+    def apply(batch: DataFrame, version: Version) -> None:
+        pairs = landed(batch, version)
+        version.append("answers", predict_pooled(pairs, model.narrowed(pairs)).drop("n_raters", "n_pooled"))
+
+    return into_store(requests.select("request_id", *PAIR), output, apply, every)
 
 
 def collect_feedback(
