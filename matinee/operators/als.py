@@ -40,18 +40,9 @@ class RatingBlocks:
         both_ways = pairs.selectExpr(
             "stack(2, true, user_id, movie_id, false, movie_id, user_id) AS (is_user, id, partner)", "n", "total"
         ).selectExpr("*", self._block("id"), f"{block_of('partner', self.n_blocks)} AS partner_block")
-
         self.hot = {"user": {}, "movie": {}}
         if n_pairs > PAIRS_PER_BLOCK // 2:
-            # Each side has at most two hot ids per block, which bounds this list.
-            sizes = both_ways.groupBy("is_user", "block", "id").count()
-            hot = sizes.where(f"count > {PAIRS_PER_BLOCK // 2}").collect()
-            for row in hot:
-                self.hot["user" if row.is_user else "movie"].setdefault(row.block, []).append(row.id)
-            users, movies = ([row.id for row in hot if row.is_user == side] for side in (True, False))
-            own, partner = F.col("id"), F.col("partner")
-            stays = F.when(F.col("is_user"), ~own.isin(users) | partner.isin(movies))
-            both_ways = both_ways.where(stays.otherwise(~own.isin(movies) | partner.isin(users)))
+            both_ways = self._set_hot_ids_aside(both_ways)
         self.parcels = materialize(map_blocks(both_ways, self.n_blocks, pack_ratings, PARCEL_SCHEMA))
 
     def alternate(
@@ -65,6 +56,7 @@ class RatingBlocks:
         solver = BlockSolver(models, grid[0].seed, self.n_blocks, self.hot)
         ratings = {kind: self.parcels.where(f"topic = '{kind}'") for kind in ("user", "movie")}
         kind = opposite(first)
+        # A block that holds only a hot id has no ratings of its own, but must still send that id's vector.
         every_block = self.parcels.sparkSession.range(0, self.n_blocks, 1, 1).selectExpr("int(id)", "''", "binary('')")
         parts = {"parcels": ratings[kind].union(every_block)}
         if start is not None:
@@ -80,6 +72,20 @@ class RatingBlocks:
         kernel = partial(solver.finish, kind=kind)
         return materialize(map_blocks(mail.union(ratings[kind]), self.n_blocks, kernel, FACTOR_SCHEMA))
 
+    def _set_hot_ids_aside(self, both_ways: DataFrame) -> DataFrame:
+        """Note the hot ids, of which each side has at most two per block, and drop their own copy of a pair.
+
+        A pair of two hot ids has no other block to live in, so it stays with both.
+        """
+        sizes = both_ways.groupBy("is_user", "block", "id").count()
+        hot = sizes.where(f"count > {PAIRS_PER_BLOCK // 2}").collect()
+        for row in hot:
+            self.hot["user" if row.is_user else "movie"].setdefault(row.block, []).append(row.id)
+        users, movies = ([row.id for row in hot if row.is_user == side] for side in (True, False))
+        own, partner = F.col("id"), F.col("partner")
+        stays = F.when(F.col("is_user"), ~own.isin(users) | partner.isin(movies))
+        return both_ways.where(stays.otherwise(~own.isin(movies) | partner.isin(users)))
+
     def _block(self, column: str) -> str:
         return f"{block_of(column, self.n_blocks)} AS block"
 

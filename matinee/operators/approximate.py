@@ -45,21 +45,14 @@ def similar_users(cells: DataFrame, threshold: float = 0.5) -> DataFrame:
     return grid.run(partial(kernels.similar_sets, threshold=threshold), PAIR_SCHEMA, **facing(grid, vectors, vectors))
 
 
-def likely_nearest(
-    vectors: DataFrame, k: int = 10, floor: float = 0.0, leaders_per_movie: int = 32, shortlist_factor: int = 4
-) -> DataFrame:
-    """Most of what ``similarity.nearest`` finds, at a fixed cost per cell however popular the movies are.
+def likely_nearest(vectors: DataFrame, k: int = 10, floor: float = 0.0, recall: float = 0.92) -> DataFrame:
+    """About ``recall`` of what ``similarity.nearest`` finds, or more, with exact similarities.
 
-    Only a movie's most pronounced fans and critics, ``leaders_per_movie`` of each, are compared with
-    its raters. The ``shortlist_factor * k`` best by that partial similarity get their exact one.
+    Only a movie's most pronounced fans and critics are compared with its raters, and the best by that
+    partial similarity are then checked in full. Each tile raises the number of both until it reaches
+    the recall on a panel of its users, for whom it also runs the exact search.
     """
     grid = Grid.sparse(vectors, vectors)
-    kernel = partial(
-        kernels.likely_nearest,
-        k=k,
-        leaders=math.ceil(leaders_per_movie / grid.n_columns),
-        shortlist=max(math.ceil(shortlist_factor * k / grid.n_columns), k),
-        floor=floor,
-    )
+    kernel = partial(kernels.likely_nearest, k=k, needed=math.ceil(k / grid.n_columns), recall=recall, floor=floor)
     found = grid.run(kernel, NEAREST_SCHEMA, **facing(grid, vectors, vectors))
     return merge_tile_lists(found, grid.n_columns, k).toDF(*NEAREST_COLUMNS)

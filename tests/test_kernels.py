@@ -93,8 +93,8 @@ def test_nearest(seed, n_hubs):
         for rank, other in ranked(cosine, cosine > FLOOR, k)
     ]
     assert_rows(actual, expected)
-    roomy = similarity.likely_nearest(data.entries, data.entries, k=k, leaders=99, shortlist=99, floor=FLOOR)
-    assert_rows(rows(roomy), expected)
+    thorough = similarity.likely_nearest(data.entries, data.entries, k=k, needed=k, recall=1.0, floor=FLOOR)
+    assert_rows(rows(thorough), expected)
 
 
 @random_cases
