@@ -110,14 +110,28 @@ def similar_movies(cells: DataFrame, k: int = 10) -> DataFrame:
     return closest.withColumnsRenamed({"user_id": "movie_id", "neighbor_id": "other_movie_id"})
 
 
-def refreshed_pairs(stored_pairs: DataFrame, new_cells: DataFrame, changes: DataFrame) -> DataFrame:
-    """Binary ``similar_pairs`` after the ``rating_changes`` that led to ``new_cells``, with ``old_similarity``.
+def cell_flips(changes: DataFrame) -> DataFrame:
+    """The ``rating_changes`` that matter to a binary similarity: cells added (``flip`` 1) or removed (-1)."""
+    flips = changes.where("(rating > 0) != (old_rating > 0)")
+    return flips.selectExpr("user_id", "movie_id", "if(rating > 0, 1D, -1D) AS flip")
+
+
+def split_pairs(pairs: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs that include one of the distinct ``users``, and the others."""
+    marked = pairs
+    for end in ("user_id", "neighbor_id"):
+        marked = lookup(marked, users.selectExpr(f"user_id AS {end}", f"true AS has_{end}"), end)
+    includes = F.expr("coalesce(has_user_id, has_neighbor_id, false)")
+    return marked.where(includes).select(pairs.columns), marked.where(~includes).select(pairs.columns)
+
+
+def refreshed_pairs(stale_pairs: DataFrame, new_cells: DataFrame, flips: DataFrame) -> DataFrame:
+    """The binary ``similar_pairs`` of the users with ``cell_flips``, with their ``old_similarity``.
 
     Pairs that no longer share a movie come with an ``n_common`` of 0. Only added and removed cells are
     multiplied: with ``D = new - old`` and ``S = new + old``, overlaps change by ``(D S' + S D') / 2``.
     """
-    flips = changes.where("(rating > 0) != (old_rating > 0)")
-    delta = flips.selectExpr("user_id AS id", "movie_id AS via", "if(rating > 0, 1D, -1D) AS weight")
+    delta = flips.toDF("id", "via", "weight")
     audience = new_cells.selectExpr("user_id AS id", "movie_id AS via", "2D AS weight")
     audience = lookup(audience, delta.select("via").distinct(), "via", "left_semi")
     both = materialize(audience.unionByName(delta.withColumn("weight", F.expr("-weight"))))
@@ -127,7 +141,7 @@ def refreshed_pairs(stored_pairs: DataFrame, new_cells: DataFrame, changes: Data
         "least(id, other_id)", "greatest(id, other_id)", "dot / 2", "0D"
     )
     overlaps = (
-        stored_pairs.selectExpr("user_id", "neighbor_id", "double(n_common) AS n_common", "similarity")
+        stale_pairs.selectExpr("user_id", "neighbor_id", "double(n_common) AS n_common", "similarity")
         .union(moves)
         .groupBy("user_id", "neighbor_id")
         .agg(F.expr("bigint(sum(n_common)) AS n_common"), F.expr("max(similarity) AS old_similarity"))

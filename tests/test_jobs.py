@@ -131,5 +131,6 @@ def test_a_similarity_store_is_loaded_refreshed_and_rebuilt(spark, data, tmp_pat
     rebuilt = similarity_store.load_or_build(everything, tmp_path / "rebuilt")
     for _ in range(2):
         refreshed = similarity_store.refresh_similarities(spark, data.path("rating_feed"), first.root)
-        assert rows_of(refreshed.read("pairs")) == rows_of(rebuilt.read("pairs"))
+        assert rows_of(similarity_store.stored_pairs(refreshed)) == rows_of(rebuilt.read("pairs"))
+    assert refreshed.read("comparison").count() == 0
     assert rows_of(build(rebuild=True).read("pairs")) == rows_of(first.read("pairs"))
