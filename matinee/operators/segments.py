@@ -72,11 +72,13 @@ def taste_clusters(profiles: DataFrame, width: int, n_segments: int = 8, seed: i
     scaled = profiles.withColumn("length", F.sqrt(dot("vector", "vector")))
     unit = ", ".join(f"vector[{axis}] / length" for axis in range(width))
     tastes = materialize(scaled.selectExpr("user_id", f"array({unit}) AS taste"))
-    if tastes.isEmpty():
-        return tastes.selectExpr("user_id", "0 AS segment", "0D AS sq_distance", "0D AS sq_distance_all")
-    points = tastes.withColumn("features", array_to_vector("taste"))
-    model = KMeans(k=n_segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points)
-    assigned = model.transform(points)
+    if tastes.selectExpr("min(xxhash64(taste)) <=> max(xxhash64(taste))").first()[0]:
+        # Spark ML's k-means fails unless there are two different points.
+        assigned = tastes.withColumn("segment", F.lit(0))
+    else:
+        points = tastes.withColumn("features", array_to_vector("taste"))
+        model = KMeans(k=n_segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points)
+        assigned = model.transform(points)
     mean = F.expr(f"array({', '.join(f'avg(taste[{axis}])' for axis in range(width))})")
     placed = lookup(assigned, assigned.groupBy("segment").agg(mean.alias("center")), "segment")
     return placed.withColumn("overall", tastes.agg(mean).scalar()).select(

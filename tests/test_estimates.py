@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from matinee.operators.baselines import BLEND_FEATURES, Blend
+from matinee.operators.segments import taste_clusters
 from matinee.plans import sql
 from matinee.plans.index import QUERIES
 from tests.support import rows_of, sql_result, statement_of
@@ -74,6 +75,13 @@ def test_segments(spark, folder):
     assert found.sq_distance.sum() < 0.85 * found.sq_distance_all.sum()
 
 
+@pytest.mark.parametrize("n_tastes", [1, 2])
+def test_fewer_tastes_than_segments(spark, n_tastes):
+    profiles = spark.range(6).selectExpr("id AS user_id", f"array(1D, double(id % {n_tastes})) AS vector")
+    found = taste_clusters(profiles, width=2).toPandas()
+    assert len(found) == 6 and found.segment.nunique() == n_tastes and found.sq_distance.max() < 1e-20
+
+
 def test_blend(spark, folder):
     features = frame(
         f"""WITH {sql.TRAIN_CELLS}, overall AS (SELECT avg(rating) AS mu FROM train)
