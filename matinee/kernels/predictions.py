@@ -60,6 +60,7 @@ class _RequestTile(CosineProduct):
     """A tile of the similarity matrix, asked only about the raters of each requested movie."""
 
     def __init__(self, left: Columns, right: Columns, requests: Columns):
+        self.requested_movies = requests.via
         super().__init__(left[arrays.positions(np.unique(requests.id), left.id) >= 0], right)
         self.requests = self.indexed(requests, self.row_ids, order_by="id")
         self.hub = arrays.positions(self.hubs, self.requests.via)
@@ -69,6 +70,7 @@ class _RequestTile(CosineProduct):
         self.hub_ratings[hub[hub >= 0], self.right.id[hub >= 0]] = self.right.rating[hub >= 0]
 
     def request_ids(self, which) -> tuple[np.ndarray, np.ndarray]:
+        """The user and movie ids of the chosen requests."""
         return self.row_ids[self.requests.id[which]], self.via_ids[self.requests.via[which]]
 
     def listed_raters(self) -> Iterator[Columns]:
@@ -97,7 +99,12 @@ class _RequestTile(CosineProduct):
             hubs.take_back(raters[np.flatnonzero(self.hub[raters.request] >= 0)])
         return sums + hubs.sums * (hubs.sums[:, :1] > 0)
 
+    def _visited_vias(self) -> np.ndarray:
+        requested = arrays.positions(self.via_ids, self.requested_movies)
+        return np.append(self.left.via, requested[requested >= 0])
+
     def _rate(self, pairs: Columns, request, cols, ratings) -> Columns:
+        """The given raters with their similarity to the requester, who is left out."""
         sums = self.hub_sums(self.requests.id[request], cols)
         found, at = arrays.find(self.keys(pairs), self.keys(sums))
         sums.dot[found] = pairs.dot[at]
@@ -108,8 +115,8 @@ class _RequestTile(CosineProduct):
 class _HubSums:
     """Band sums over all raters of a hub movie, as if users shared nothing but hubs, without pairing them.
 
-    Requesters whose hub vectors point the same way see the raters in the same order. One sort and one
-    running sum then answer all of them, each by a binary search.
+    A requester's hub vector is a ``direction`` times a ``scale``. Requesters with the same direction see
+    the raters in the same order, so one sort and one running sum answer them all, each by a binary search.
     """
 
     def __init__(self, tile: _RequestTile, bands: Sequence[Band]):
@@ -139,6 +146,7 @@ class _HubSums:
             _add(band, raters[np.flatnonzero(sign * along > floor / self.scale[rows])], -1.0)
 
     def _answer(self, asking: np.ndarray) -> None:
+        """Fill in the sums of requests that share their movie and their direction."""
         rows, hub = self.tile.requests.id[asking], self.tile.hub[asking[0]]
         cols = np.flatnonzero(self.tile.right_hubs.present[hub])
         along = self._project(rows[0], cols)

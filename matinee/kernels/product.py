@@ -136,10 +136,14 @@ class SparseProduct:
                 best = ranked(merged[arrays.stable_order(merged.row)])
             yield best
 
+    def _visited_vias(self) -> np.ndarray:
+        """A via for each time that its right entries would be gone through."""
+        return self.left.via
+
     def _choose_hubs(self) -> np.ndarray:
         """The busiest vias, as many as make the estimated cost of the tile least."""
         n_ids = self.n_rows + self.n_cols
-        work = np.bincount(self.left.via, minlength=len(self.via_ids)) * self.via_sizes
+        work = np.bincount(self._visited_vias(), minlength=len(self.via_ids)) * self.via_sizes
         busiest = np.argsort(-work)[: MAX_HUB_CELLS // max(n_ids, 1)]
         n_hubs = np.arange(len(busiest) + 1)
         listed = work.sum() - np.append(0, np.cumsum(work[busiest]))

@@ -250,6 +250,14 @@ def test_a_movie_that_everybody_rated_is_never_paired_up():
     assert len(rows(similarity.nearest(entries, entries, k=2, floor=0.0))) == 2 * len(users)
 
 
+def test_a_movie_is_a_hub_if_it_is_much_requested_even_by_users_outside_its_audience():
+    ids, ones = np.arange(2_000), np.ones(2_000)
+    entries = Columns(id=ids, via=np.where(ids < 1_000, ids // 2, -1), weight=ones, norm2=ones, rating=ones)
+    tile = predictions._RequestTile(entries, entries, Columns(id=ids[:1_000], via=np.full(1_000, -1)))
+    assert tile.via_ids[tile.hubs].tolist() == [-1]
+    assert sum(len(raters.col) for raters in tile.listed_raters()) == 0
+
+
 @pytest.mark.parametrize("kind", ["differs", "above", "all"])
 @pytest.mark.parametrize("threshold", [-0.5, -0.00005, 0.0, 0.00005, 0.5])
 def test_a_rule_and_its_bands_admit_the_same_similarities(kind, threshold):
