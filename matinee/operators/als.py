@@ -21,6 +21,7 @@ from matinee.operators.skew import lookup
 from matinee.sources.scratch import materialize
 
 PAIRS_PER_BLOCK = 600_000
+MIN_PAIRS_PER_BLOCK = 8_000
 STEPS_PER_CHECKPOINT = 10
 
 
@@ -157,4 +158,5 @@ def fit_with_mllib(interactions: DataFrame, settings: AlsSettings = AlsSettings(
 
 
 def _block_count(ratings: DataFrame, size: int) -> int:
-    return max(parallelism(ratings.sparkSession), math.ceil(size / PAIRS_PER_BLOCK))
+    worth_a_task = min(parallelism(ratings.sparkSession), size // MIN_PAIRS_PER_BLOCK + 1)
+    return max(worth_a_task, math.ceil(size / PAIRS_PER_BLOCK))

@@ -20,12 +20,14 @@ from pyspark.sql.types import StructType
 
 from matinee.kernels.arrays import from_arrow, to_arrow
 from matinee.operators.skew import lookup
+from matinee.sources.scratch import materialize
 
 ENTRIES_PER_TILE = 4_000_000
 PRODUCTS_PER_TILE = 400_000_000
 PAIRS_PER_TILE = 40_000_000
 PRODUCTS_PER_HUB_ENTRY = 1_000
 MAX_UNFILTERED_COPIES = 8
+MAX_IDS_PER_ANCHOR = 2_000
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -34,9 +36,9 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def block_of(column: str, n_blocks: int) -> str:
-    """SQL for the block that an id belongs to."""
-    return f"int(pmod(xxhash64({column}), {n_blocks:d}))"
+def block_of(column: str, n_blocks: int, salt: str = "") -> str:
+    """SQL for the block that an id belongs to, whatever its integer type."""
+    return f"int(pmod(xxhash64(bigint({column}), '{salt}'), {n_blocks:d}))"
 
 
 def count_rows(*tables: DataFrame) -> list[int]:
@@ -96,11 +98,15 @@ class Grid:
     """``n_rows`` blocks of left ids by ``n_columns`` blocks of right ids.
 
     In a ``small`` grid, copying whole blocks to their few tiles is cheaper than working out who meets whom.
+    In any other, an entry goes only where it meets a partner, and ids are hashed by their *anchor*, the
+    most common of their vias. Ids that have much in common then share blocks, and meet in few tiles.
     """
 
     n_rows: int
     n_columns: int
     small: bool = False
+    row_anchors: DataFrame | None = None
+    column_anchors: DataFrame | None = None
 
     @classmethod
     def dense(cls, spark: SparkSession, left_size: int, right_size: int, n_cells: int = 0) -> "Grid":
@@ -111,7 +117,7 @@ class Grid:
 
     @classmethod
     def sparse(cls, left: DataFrame, right: DataFrame, *, lists_all_pairs: bool = False) -> "Grid":
-        """A grid sized from how often each ``via`` occurs on the two sides."""
+        """A grid for two tables of entries ``(id, via)``, sized from how often each via occurs in them."""
         if left is right:
             vias = left.groupBy("via").agg(F.expr("double(count(*)) AS l")).selectExpr("l", "l AS r")
         else:
@@ -129,7 +135,10 @@ class Grid:
         n_rows = n_tiles // min(max(int(math.sqrt(n_tiles * n_right / n_left)), 1), n_tiles)
         n_columns = n_tiles // n_rows
         blocks_fit = max(n_left / n_rows, n_right / n_columns) <= 2 * ENTRIES_PER_TILE
-        return cls(n_rows, n_columns, small=blocks_fit and max(n_rows, n_columns) <= MAX_UNFILTERED_COPIES)
+        if blocks_fit and max(n_rows, n_columns) <= MAX_UNFILTERED_COPIES:
+            return cls(n_rows, n_columns, small=True)
+        anchors = _anchors(left)
+        return cls(n_rows, n_columns, row_anchors=anchors, column_anchors=anchors if left is right else _anchors(right))
 
     def widened(self, n_entries: int) -> "Grid":
         """This grid with enough columns for tiles to hold their whole block of ``n_entries`` right entries."""
@@ -142,32 +151,49 @@ class Grid:
         sides have the ``same_ids``, meeting only itself doesn't count, so that the longest history
         doesn't gather on the diagonal.
         """
-        block = f"{block_of('id', self.n_rows)} * {self.n_columns} + _across AS block"
-        return self._copies(rows, self.n_columns, meeting, same_ids).selectExpr(*rows.columns, block)
+        return self._tiled(self._copies(self._placed(rows, "_row"), "_column", meeting, same_ids), rows.columns)
 
     def to_columns(self, rows: DataFrame, meeting: DataFrame | None = None, same_ids: bool = False) -> DataFrame:
         """Copy right rows along the grid column of their ``id``; see ``to_rows``."""
-        block = f"_across * {self.n_columns} + {block_of('id', self.n_columns)} AS block"
-        return self._copies(rows, self.n_rows, meeting, same_ids).selectExpr(*rows.columns, block)
+        return self._tiled(self._copies(self._placed(rows, "_column"), "_row", meeting, same_ids), rows.columns)
 
     def to_tiles(self, pairs: DataFrame) -> DataFrame:
         """Send each pair ``(id, other_id)`` to the one tile that covers it."""
-        row, column = block_of("id", self.n_rows), block_of("other_id", self.n_columns)
-        return pairs.selectExpr("id", "other_id", f"{row} * {self.n_columns} + {column} AS block")
+        return self._tiled(self._placed(self._placed(pairs, "_row"), "_column", "other_id"), ["id", "other_id"])
 
     def run(self, kernel: Callable, schema: str, **parts: DataFrame) -> DataFrame:
         """Run ``kernel`` on every tile of the routed ``parts``."""
         return cogroup_blocks(parts, self.n_rows * self.n_columns, kernel, schema)
 
-    def _copies(self, rows: DataFrame, n_blocks: int, meeting: DataFrame | None, same_ids: bool) -> DataFrame:
+    def _axis(self, axis: str) -> tuple[int, DataFrame | None]:
+        return (self.n_rows, self.row_anchors) if axis == "_row" else (self.n_columns, self.column_anchors)
+
+    def _placed(self, rows: DataFrame, axis: str, key: str = "id") -> DataFrame:
+        """Add the block of ``key`` along an axis. The axes hash differently, or the diagonal would fill up."""
+        n_blocks, anchors = self._axis(axis)
+        columns = rows.columns
+        if anchors is not None:
+            rows, key = lookup(rows, anchors.toDF(key, "_anchor"), key), f"coalesce(_anchor, {key})"
+        return rows.selectExpr(*columns, f"{block_of(key, n_blocks, salt=axis)} AS {axis}")
+
+    def _copies(self, rows: DataFrame, axis: str, meeting: DataFrame | None, same_ids: bool) -> DataFrame:
+        """Each row once for every block along an axis that it has to visit."""
         if meeting is None or self.small:
-            return rows.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS _across")
-        present = meeting.groupBy("via", F.expr(f"{block_of('id', n_blocks)} AS _across")).agg(
-            F.expr("if(min(id) = max(id), min(id), NULL) AS _only_id")
-        )
-        copies = lookup(rows, present, "via", "inner")
+            return rows.selectExpr("*", f"explode(sequence(0, {self._axis(axis)[0] - 1})) AS {axis}")
+        present = self._placed(meeting, axis).groupBy("via", axis)
+        copies = lookup(rows, present.agg(F.expr("if(min(id) = max(id), min(id), NULL) AS _only_id")), "via", "inner")
         return copies.where("_only_id IS DISTINCT FROM id") if same_ids else copies
 
+    def _tiled(self, rows: DataFrame, columns: list[str]) -> DataFrame:
+        return rows.selectExpr(*columns, f"_row * {self.n_columns} + _column AS block")
+
+
+def _anchors(entries: DataFrame) -> DataFrame:
+    """Each id's most common via, among those rare enough that their ids can't overfill a block."""
+    sizes = entries.groupBy("via").count().where(f"count <= {MAX_IDS_PER_ANCHOR}")
+    candidates = lookup(entries.select("id", "via"), sizes, "via", "inner")
+    return materialize(candidates.groupBy("id").agg(F.expr("max(struct(count, via)).via AS anchor")))
+
 
 def _blocks(n_entries: float) -> int:
     return max(math.ceil(n_entries / ENTRIES_PER_TILE), 1)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 MAX_BROADCAST_ROWS = 500_000
 RANK_SALTS = 256
@@ -25,9 +26,13 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, how)
-    route = F.expr(f"hash({', '.join(keys)})")
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    return _routed(rows, keys).join(_routed(table, keys), [*keys, "_route"], how).drop("_route")
+
+
+def _routed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the hash of the keys. Integers are widened first, since equal ones of other widths hash apart."""
+    values = (f"bigint({key})" if isinstance(rows.schema[key].dataType, IntegralType) else key for key in keys)
+    return rows.selectExpr("*", f"hash({', '.join(values)}) AS _route")
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

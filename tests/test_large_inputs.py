@@ -84,6 +84,15 @@ def test_no_tile_gathers_a_hot_user_or_a_hot_movie(spark):
         assert routed.groupBy("block").count().agg(F.max("count")).first()[0] < n / 4
 
 
+def test_communities_meet_in_few_tiles_of_a_large_grid(spark, monkeypatch):
+    monkeypatch.setattr(grid, "ENTRIES_PER_TILE", 1_000)
+    cells = spark.range(20_000).selectExpr("id div 10 AS user_id", "id div 200 * 10 + id % 10 AS movie_id", "3D rating")
+    vectors = similarity.binary_vectors(cells)
+    tiles = grid.Grid.sparse(vectors, vectors)
+    assert min(tiles.n_rows, tiles.n_columns) >= 16
+    assert [routed.count() for routed in similarity.facing(tiles, vectors, vectors).values()] == [20_000, 20_000]
+
+
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark):
     rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 4 > 0, 0, id) AS key", "xxhash64(id) % 1000000 AS value")
     joined = skew.lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.expr("sum(value * count) AS s"))
