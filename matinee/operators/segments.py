@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.numeric import dot, squared_distance
-from matinee.kernels import graph
 from matinee.kernels import similarity as kernels
-from matinee.operators.grid import Grid, map_blocks
+from matinee.operators.components import connected_components
+from matinee.operators.grid import Grid
 from matinee.operators.similarity import binary_vectors, facing
 from matinee.operators.skew import lookup
 from matinee.sources.scratch import materialize
 
-EDGES_PER_TASK = 1_000_000
-
 
 def taste_communities(cells: DataFrame, threshold: Fraction = Fraction(1, 3)) -> DataFrame:
     """``(user_id, community_id, community_size)`` for users chained by binary cosines of ``threshold`` or more.
@@ -36,33 +34,6 @@ def taste_communities(cells: DataFrame, threshold: Fraction = Fraction(1, 3)) ->
     return lookup(users, communities, "component").drop("component")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for the ends of ``(source, target)`` edges; a component is one of its nodes.
-
-    Each step merges every node into whichever of itself and its neighbours has the lowest hash. That
-    shrinks the graph by a constant factor whatever its shape (Boegeholz, Brand and Todor, 2020), so
-    even the longest chain takes logarithmically many steps. A remainder of at most ``EDGES_PER_TASK``
-    edges is finished in one.
-    """
-    edges, merges = materialize(edges.where("source != target")), []
-    while edges.count() > EDGES_PER_TASK:
-        ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-        luck = f"xxhash64({len(merges)}, {{}})".format
-        choice = f"if({luck('node')} < min({luck('other')}), node, min_by(other, {luck('other')})) AS component"
-        merges.append(materialize(ends.groupBy("node").agg(F.expr(choice))))
-        for end in ("source", "target"):
-            edges = lookup(edges, merges[-1].toDF(end, f"new_{end}"), end)
-        edges = edges.where("new_source != new_target").selectExpr(
-            "least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target"
-        )
-        edges = materialize(edges.distinct())
-    labels = map_blocks(edges.selectExpr("*", "0 AS block"), 1, graph.components, "node bigint, component bigint")
-    for merge in reversed(merges):
-        relabelled = lookup(merge, labels.toDF("component", "final"), "component")
-        labels = materialize(relabelled.selectExpr("node", "coalesce(final, component) AS component"))
-    return labels
-
-
 def taste_clusters(profiles: DataFrame, width: int, n_segments: int = 8, seed: int = 0) -> DataFrame:
     """Each user's k-means ``segment`` among profiles scaled to length 1.
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from matinee.functions.names import spare_name
+
 MAX_BROADCAST_ROWS = 500_000
 RANK_SALTS = 256
 
@@ -26,13 +28,14 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if table_rows is not None and table_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), keys, how)
-    return _routed(rows, keys).join(_routed(table, keys), [*keys, "_route"], how).drop("_route")
+    route = spare_name("route", rows, table)
+    return _routed(rows, keys, route).join(_routed(table, keys, route), [*keys, route], how).drop(route)
 
 
-def _routed(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _routed(rows: DataFrame, keys: list[str], route: str) -> DataFrame:
     """Add the hash of the keys. Integers are widened first, since equal ones of other widths hash apart."""
     values = (f"bigint({key})" if isinstance(rows.schema[key].dataType, IntegralType) else key for key in keys)
-    return rows.selectExpr("*", f"hash({', '.join(values)}) AS _route")
+    return rows.selectExpr("*", f"hash({', '.join(values)}) AS {route}")
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

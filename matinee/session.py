@@ -1,5 +1,8 @@
 """Session builders. Every operator also works with a session that the caller built."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -25,3 +28,16 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("matinee")
     return builder.config(map=SETTINGS | local).getOrCreate()
+
+
+@contextmanager
+def scoped_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those of the SQL ``settings`` that the session leaves unset, and unset them again afterwards."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

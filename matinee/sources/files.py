@@ -39,3 +39,12 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files of a folder that end in ``old`` so that they end in ``new``."""
+    file_system, pattern = _resolve(spark, f"{folder}/*{old}")
+    for status in file_system.globStatus(pattern):
+        path = status.getPath()
+        if not file_system.rename(path, _resolve(spark, path.toString().removesuffix(old) + new)[1]):
+            raise OSError(f"Could not rename {path.toString()}")

@@ -6,6 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.session import scoped_settings
+
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -29,3 +33,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """As ``materialize``, into a Parquet table: for large results, or ones that are read only in part.
+
+    The shuffle files behind the table are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path = new_workspace(spark, name)
+    with scoped_settings(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import grid, matrix, neighbor_lists, ordering, search, segments, similarity, skew, split
+from matinee.operators import components, grid, matrix, neighbor_lists, ordering, search, similarity, skew, split
 from matinee.plans.folder import DataFolder
 from matinee.plans.index import QUERIES
 from tests.support import assert_same_rows, rows_of, sql_result, statement_of
@@ -143,7 +143,7 @@ def test_an_exact_split_cuts_through_identical_rows(spark):
 
 
 def test_long_chains_and_stars_are_connected_by_contraction(spark, monkeypatch):
-    monkeypatch.setattr(segments, "EDGES_PER_TASK", 10)
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 10)
     edges = spark.range(400).selectExpr("id AS source", "if(id < 299, id + 1, 1000) AS target").where("source != 299")
-    components = segments.connected_components(edges).groupBy("component").agg(F.min("node"), F.count("*"))
-    assert rows_of(components.drop("component")) == [(0, 300), (300, 101)]
+    found = components.connected_components(edges).groupBy("component").agg(F.min("node"), F.count("*"))
+    assert rows_of(found.drop("component")) == [(0, 300), (300, 101)]
