@@ -96,6 +96,14 @@ def bytes_of(strings: pa.Array, separator: str = "") -> bytes:
     return pc.binary_join(whole, pa.scalar(separator, strings.type))[0].as_buffer().to_pybytes()
 
 
+def find_strings(distinct: pa.Array, table: pa.Array) -> np.ndarray:
+    """Where each of a few distinct strings stands in a long table; -1 if it is absent."""
+    wanted = pc.index_in(table, value_set=distinct).fill_null(len(distinct)).to_numpy()
+    places = np.full(len(distinct) + 1, -1)
+    places[wanted] = np.arange(len(table))
+    return places[:-1]
+
+
 def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each consecutive run of integers. Runs may be empty."""
     return np.diff(np.append(0, np.cumsum(values))[np.cumsum(lengths)], prepend=0)

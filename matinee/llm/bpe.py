@@ -5,7 +5,6 @@ trees of ``merge_trees``, and remembers a bounded number of results.
 """
 
 import json
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from matinee.kernels import arrays
-from matinee.llm.batches import as_lists, lengths_of, per_row, run_sums, with_fields
+from matinee.llm.batches import as_lists, bytes_of, find_strings, lengths_of, per_row, run_sums, with_fields
 from matinee.llm.merge_trees import GONE, MergeTable
 from matinee.llm.pre_tokens import PreTokenizer, byte_alphabet
 
@@ -68,7 +67,7 @@ class BytePairTokenizer:
         """The ids of each text."""
         chunks, n_chunks = self.pre_tokenizer.chunks(texts)
         chunks = chunks.dictionary_encode()
-        entry = self._remember(chunks.dictionary.to_numpy(zero_copy_only=False))[chunks.indices.to_numpy()]
+        entry = self._remember(chunks.dictionary)[chunks.indices.to_numpy()]
         starts = self._edges[entry]
         lengths = self._edges[entry + 1] - starts
         return as_lists(self._ids[arrays.spans(starts, lengths)], run_sums(lengths, n_chunks))
@@ -81,39 +80,41 @@ class BytePairTokenizer:
         joined = pc.binary_join(as_lists(tokens.drop_null(), n_known), b"" if self._decoder else b" ")
         return [data.decode(errors="replace") for data in joined.to_pylist()]
 
-    def merge(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all chunks end to end, and how many each has."""
-        pre_tokens, ends = [], []
-        for found in map(self.pre_tokenizer.split, chunks):
-            pre_tokens += found
-            ends.append(len(pre_tokens))
-        added = {at: token for at, token in enumerate(pre_tokens) if isinstance(token, int)}
-        for at in added:
-            pre_tokens[at] = b"?"
-        data = np.frombuffer(b"".join(pre_tokens), np.uint8)
-        lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
+    def merge(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of each chunk."""
+        plain = self.pre_tokenizer.is_plain(chunks)
+        pre_tokens, counts = self.pre_tokenizer.split_plain(chunks.filter(plain))
+        others = [self.pre_tokenizer.split(chunk) for chunk in chunks.filter(~plain).to_pylist()]
+        flat = [token for found in others for token in found]
+        added = {at: token for at, token in enumerate(flat, len(pre_tokens)) if isinstance(token, int)}
+        flat = pa.array([b"?" if isinstance(token, int) else token for token in flat], pa.string())
+        pre_tokens = pa.concat_arrays([pre_tokens, flat])
+        counts = np.append(counts, np.fromiter(map(len, others), np.int64))
+
+        data, lengths = np.frombuffer(bytes_of(pre_tokens), np.uint8), lengths_of(pre_tokens)
         symbols, last = self._inner_ids[data], np.cumsum(lengths) - 1
         symbols[last] = self._final_ids[data[last]]
         symbols[last[list(added)]] = list(added.values())
         symbols = self._merges.apply(symbols, lengths)
-        kept, n_pre_tokens = symbols != GONE, np.diff(np.array(ends, np.int64), prepend=0)
-        return symbols[kept].astype(np.int32), run_sums(run_sums(kept, lengths), n_pre_tokens)
+        kept = symbols != GONE
+        merged = as_lists(symbols[kept].astype(np.int32), run_sums(kept, run_sums(lengths, counts)))
+        return merged.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
 
-    def _remember(self, chunks: np.ndarray) -> np.ndarray:
+    def _remember(self, chunks: pa.Array) -> np.ndarray:
         """The entry under which each distinct chunk's ids are remembered, merging those that are new."""
         if len(self._ids) > MAX_REMEMBERED_IDS:
             self._forget()
-        entries = np.fromiter(map(self._entries.get, chunks, repeat(-1)), np.int64, len(chunks))
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._entries) + np.arange(len(new))
-        self._entries.update(zip(chunks[new], entries[new].tolist()))
-        ids, lengths = self.merge(chunks[new])
-        self._edges = np.append(self._edges, len(self._ids) + np.cumsum(lengths))
-        self._ids = np.append(self._ids, ids)
+        entries = find_strings(chunks, self._known)
+        new = chunks.filter(entries < 0).cast(pa.string())
+        entries[entries < 0] = len(self._known) + np.arange(len(new))
+        merged = self.merge(new)
+        self._known = pa.concat_arrays([self._known, new])
+        self._edges = np.append(self._edges, len(self._ids) + np.cumsum(lengths_of(merged)))
+        self._ids = np.append(self._ids, merged.flatten().to_numpy())
         return entries
 
     def _forget(self) -> None:
-        self._entries, self._edges, self._ids = {}, np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self._known, self._edges, self._ids = pa.array([], pa.string()), np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def _spell(self, vocabulary: dict[str, int]) -> pa.Array:
         """The bytes that each id decodes to; null for an unused one."""

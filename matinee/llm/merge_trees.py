@@ -11,7 +11,7 @@ import pandas as pd
 
 from matinee.kernels import arrays
 
-LEAVES_PER_FOREST = 1 << 17
+LEAVES_PER_FOREST = 1 << 16
 GONE = -1
 
 

@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 
 from matinee.kernels import arrays
 from matinee.llm.batches import bytes_of, lengths_of
-from matinee.llm.words import hash_shingles, split_words
+from matinee.llm.rolling import RollingHash
+from matinee.llm.words import hash_words, split_words
 
 PASSAGE_WORDS = 64
 WORD_LENGTHS = 16
@@ -16,9 +17,10 @@ WORD_BUCKETS = 64
 
 # The kinds of bytes that are counted apart; all other bytes make one more kind.
 BYTE_KINDS = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation]
-KIND_OF_BYTE = np.array(
-    [next((kind for kind, chars in enumerate(BYTE_KINDS, 1) if chr(byte) in chars), 0) for byte in range(256)]
+KIND_OF_BYTE = bytes(
+    next((kind for kind, chars in enumerate(BYTE_KINDS, 1) if chr(byte) in chars), 0) for byte in range(256)
 )
+_ROLLING = RollingHash()
 
 
 def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,20 +37,20 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     total = int(n_passages.sum())
     size = np.bincount(passage, minlength=total)
 
-    def shares(owner, kind, n_kinds):
-        counts = np.bincount(owner * n_kinds + kind, minlength=total * n_kinds).reshape(total, n_kinds)
+    def shares(kind, n_kinds, per_word=1):
+        cells = (passage * n_kinds).repeat(per_word)
+        counts = np.bincount(np.add(cells, kind, out=cells), minlength=total * n_kinds).reshape(total, n_kinds)
         return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
-    coded, lengths = words.dictionary_encode(), lengths_of(words)
-    hashes = hash_shingles(coded.dictionary, np.arange(len(coded.dictionary)), 1)[coded.indices.to_numpy()]
+    hashes, lengths = hash_words(words, _ROLLING), lengths_of(words)
     previous, earlier = (np.where(position >= back, np.roll(hashes, back), 0) for back in (1, 2))
     trigrams = hashes + 3 * previous + 5 * earlier
     repeats = passage[hashes == previous], _repeated(passage, passage, hashes), _repeated(passage, text, trigrams)
     n_lines = pc.count_substring(texts, "\n").fill_null(0).to_numpy() + 1
     features = [
-        shares(passage.repeat(lengths), KIND_OF_BYTE[np.frombuffer(bytes_of(words), np.uint8)], len(BYTE_KINDS) + 1),
-        shares(passage, np.minimum(lengths, WORD_LENGTHS) - 1, WORD_LENGTHS),
-        shares(passage, (hashes % WORD_BUCKETS).astype(np.int64), WORD_BUCKETS),
+        shares(np.frombuffer(bytes_of(words).translate(KIND_OF_BYTE), np.uint8), len(BYTE_KINDS) + 1, lengths),
+        shares(np.minimum(lengths, WORD_LENGTHS) - 1, WORD_LENGTHS),
+        shares((hashes >> 32).astype(np.int64) * WORD_BUCKETS >> 32, WORD_BUCKETS),
         *(np.bincount(found, minlength=total) / np.maximum(size, 1) for found in repeats),
         *(np.log1p(count) / 8 for count in (size, n_words.repeat(n_passages), (n_words / n_lines).repeat(n_passages))),
     ]

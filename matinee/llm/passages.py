@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from matinee.kernels import arrays
 from matinee.llm.batches import map_slices, map_stream
-from matinee.llm.words import hash_shingles, sliding_minimum, split_words
+from matinee.llm.rolling import sliding_minimum
+from matinee.llm.words import hash_shingles, split_words
 from matinee.operators.skew import lookup
 from matinee.sources.scratch import stage
 

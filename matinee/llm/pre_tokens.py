@@ -2,22 +2,28 @@
 
 import json
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from matinee.kernels import arrays
 from matinee.llm.batches import bytes_of, lengths_of
 from matinee.llm.words import split_words
 
-# The split that a ByteLevel pre-tokenizer makes when its use_regex is set.
-BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The normalizer step that turns each run of white space into one space.
-COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}
-# The Latin blocks and plain white space: NFC leaves them alone, and all Unicode versions class them alike.
-LATIN = "\t\n\r\x20-\x7e\xa1-ɏ"
+# The split of word-level tokenizers, and their normalizer step that makes one space of any white space.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# Visible ASCII but the apostrophe, and the Latin letters that NFC keeps and that lower-case one to one.
+PLAIN_CHUNK = "^ ?[!-&(-~À-ÖØ-öø-įı-ɏ]+$"
+
+LETTER, DIGIT, SIGN, SPACE = range(4)
+KIND_OF_BYTE = np.full(256, LETTER, np.uint8)
+KIND_OF_BYTE[list(string.digits.encode())] = DIGIT
+KIND_OF_BYTE[list(string.punctuation.encode())] = SIGN
+KIND_OF_BYTE[ord(" ")] = SPACE
 
 
 def byte_alphabet() -> list[str]:
@@ -41,15 +47,14 @@ class PreTokenizer:
     """The normalizer, pre-tokenizer and added tokens that a tokenizer file declares.
 
     Texts are first cut into *chunks*, at white space that no pre-token can cross, so that each distinct
-    chunk needs splitting only once. Latin chunks are split here. Others go to the ``tokenizers``
-    library's own steps, whose Unicode tables differ in age from Python's.
+    chunk needs splitting only once. Plain chunks are split by array operations. Others go to the
+    ``tokenizers`` library's own steps, whose Unicode tables differ in age from Python's.
     """
 
     def __init__(self, spec: dict):
         normalizers = _steps(spec["normalizer"], "normalizers")
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self._pattern = regex.compile(_split_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")))
-        self._keeps_space = bool(self._pattern.search(" "))
+        self._keeps_space = _keeps_space(_steps(spec["pre_tokenizer"], "pretokenizers"))
         self._lowercase = {"type": "Lowercase"} in normalizers
         known = [{"type": "NFC"}, {"type": "Lowercase"}] + [COLLAPSE_SPACE] * (not self._keeps_space)
         flags = ["single_word", "lstrip", "rstrip"] + ["normalized"] * bool(normalizers)
@@ -57,8 +62,8 @@ class PreTokenizer:
             raise ValueError("Only NFC, lower-casing and the collapsing of dropped white space are supported")
         if any(token[flag] or re.search(r"\s", token["content"]) for token in spec["added_tokens"] for flag in flags):
             raise ValueError("Added tokens must be matched literally, and hold no white space")
-        added = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)"
-        self._added_pattern, self._unusual = re.compile(f"({added})"), re.compile(f"[^{LATIN}]|{added}")
+        added = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
+        self._added_pattern = re.compile(f"({added})" if added else r"[^\s\S]")
         steps_only = spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._library = Tokenizer.from_str(json.dumps(steps_only))
         self._byte_of = {char: byte for byte, char in enumerate(byte_alphabet())}
@@ -67,10 +72,23 @@ class PreTokenizer:
         """All chunks of the texts in order, and how many each text has. A null text has none."""
         return cut_texts(texts, _spaces_after_ink) if self._keeps_space else split_words(texts)
 
+    def is_plain(self, chunks: pa.Array) -> np.ndarray:
+        """Which chunks ``split_plain`` can take."""
+        plain, added = (pc.match_substring_regex(chunks, test) for test in (PLAIN_CHUNK, self._added_pattern.pattern))
+        return pc.and_not(plain, added).to_numpy(zero_copy_only=False)
+
+    def split_plain(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All pre-tokens of plain chunks, and how many each has: its runs of letters, of digits and of signs."""
+
+        def find_cuts(data):
+            kind = KIND_OF_BYTE[data]
+            before = np.roll(kind, 1)
+            return (kind != before) & (before != SPACE) if self._keeps_space else (kind != before) | (kind == DIGIT)
+
+        return cut_texts(pc.utf8_lower(chunks) if self._lowercase else chunks, find_cuts)
+
     def split(self, chunk: str) -> list[bytes | int]:
-        """The pre-tokens of a chunk in UTF-8. An added token is given as its id."""
-        if not self._unusual.search(chunk):
-            return list(map(str.encode, self._pattern.findall(chunk.lower() if self._lowercase else chunk)))
+        """The pre-tokens of any chunk in UTF-8. An added token is given as its id."""
         found, normalizer, splitter = [], self._library.normalizer, self._library.pre_tokenizer
         for part in self._added_pattern.split(chunk):
             if part in self.added:
@@ -90,13 +108,14 @@ def _steps(declared: dict | None, members: str) -> list[dict]:
     return [] if declared is None else declared.get(members, [declared])
 
 
-def _split_pattern(steps: list[dict]) -> str:
+def _keeps_space(steps: list[dict]) -> bool:
+    """Whether pre-tokens carry their leading space, or are bare words and single digits."""
     match steps:
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return BYTE_LEVEL_PATTERN
+            return True
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ]:
-            return pattern
-    raise ValueError("The pre-tokenizer must be ByteLevel, alone or after a Split that keeps a pattern's matches")
+        ] if pattern == WORD_PATTERN:
+            return False
+    raise ValueError("The pre-tokenizer must be ByteLevel, alone or after a Split that keeps WORD_PATTERN's matches")

@@ -39,7 +39,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 4096) -> Dat
     """
     counter = PieceCounter(tokenizer_file) if tokenizer_file.endswith(".model") else BytePairCounter(tokenizer_file)
     vocabulary = stage(pre_token_vocabulary(docs, counter), "pre-tokens")
-    count = partial(_frequencies, counter=counter, common=_CommonPieces(_most_common(vocabulary)))
+    count = partial(_frequencies, counter=counter, common=_most_common(vocabulary))
     columns = "doc_id bigint, pre_token string, frequency int, n_bytes int"
     frequencies = map_slices(docs.select("doc_id", "text"), count, columns)
     priced = lookup(frequencies, vocabulary.select("pre_token", "n_pieces"), "pre_token")
@@ -101,21 +101,7 @@ class BytePairCounter:
 
     def n_pieces(self, pre_tokens: pa.Array) -> np.ndarray:
         """The pieces of each."""
-        return self._tokenizer.merge(pre_tokens.to_numpy(zero_copy_only=False))[1]
-
-
-class _CommonPieces:
-    """The broadcast side of the join. Each task builds its hash table on first use."""
-
-    def __init__(self, table: pa.Table):
-        self._table, self._pieces = table, None
-
-    def of(self, pre_tokens: pa.Array) -> np.ndarray:
-        """The pieces of each pre-token; -1 for a rare one."""
-        if self._pieces is None:
-            self._pieces = dict(zip(*(column.to_numpy().tolist() for column in self._table.columns)))
-        found = pre_tokens.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(self._pieces.get, found, [-1] * len(found)), np.int64, len(found))
+        return lengths_of(self._tokenizer.merge(pre_tokens))
 
 
 def _word_and_line_starts(data: np.ndarray) -> np.ndarray:
@@ -130,10 +116,10 @@ def _most_common(vocabulary: DataFrame) -> pa.Table:
     levels = sorted(short.groupBy("level").count().collect(), reverse=True)
     totals = accumulate(size for _, size in levels)
     too_low = max((level for (level, _), total in zip(levels, totals) if total > MAX_COMMON_PRE_TOKENS), default=0)
-    return short.where(f"level > {too_low}").select("pre_token", "n_pieces").toArrow()
+    return short.where(f"level > {too_low}").select("pre_token", "n_pieces").toArrow().combine_chunks()
 
 
-def _frequencies(doc_ids: pa.Array, texts: pa.Array, *, counter, common: _CommonPieces) -> tuple:
+def _frequencies(doc_ids: pa.Array, texts: pa.Array, *, counter, common: pa.Table) -> tuple:
     """A row per document and rare pre-token, and one per document with its bytes and all its other tokens.
 
     The latter takes nothing from the join. Its key is the document's id, merely to spread such rows evenly.
@@ -141,7 +127,7 @@ def _frequencies(doc_ids: pa.Array, texts: pa.Array, *, counter, common: _Common
     pre_tokens, n_pre_tokens = counter.pre_tokens(texts)
     pre_tokens = pre_tokens.dictionary_encode()
     row, code = np.arange(len(texts)).repeat(n_pre_tokens), pre_tokens.indices.to_numpy()
-    pieces = common.of(pre_tokens.dictionary)[code]
+    pieces = np.append(common["n_pieces"], -1)[find_strings(pre_tokens.dictionary, common["pre_token"])][code]
     rare = pieces < 0
     pairs, frequency = np.unique(row[rare] << 32 | code[rare], return_counts=True)
     subtotal = np.bincount(row, pieces.clip(0), len(texts)).astype(np.int64)

@@ -12,12 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matinee.llm.batches import per_row, with_fields
-from matinee.llm.words import sliding_minimum
+from matinee.llm.rolling import RollingHash, sliding_minimum
 
-# The odd base of the rolling hash, its inverse modulo 2^64, and the multiplier that stirs a finished hash.
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 2**64)
-STIR = np.uint64(0xBF58476D1CE4E5B9)
 LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -47,18 +43,11 @@ class Winnower:
     def __post_init__(self):
         if min(self.k, self.window) < 1:
             raise ValueError("k and window must be positive")
-        self._powers = np.ones((2, 0), np.uint64)
+        self._rolling = RollingHash()
 
     def gram_hashes(self, text: str) -> np.ndarray:
-        """The polynomial hash of every k-gram, rolled along the text as a difference of prefix sums."""
-        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        n, k = len(points), min(self.k, len(points))
-        if n > self._powers.shape[1]:
-            self._powers = np.array([[BASE], [INVERSE]], np.uint64).repeat(n, axis=1).cumprod(axis=1)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((points + 1) * self._powers[0, :n], out=sums[1:])
-        hashes = (sums[k:] - sums[:-k]) * self._powers[1, : n - k + 1]
-        return (hashes ^ hashes >> 32) * STIR
+        """The rolling hash of every k-gram."""
+        return self._rolling.of_grams(np.frombuffer(text.encode("utf-32-le"), "<u4") + 1, min(self.k, len(text)))
 
     def fingerprint(self, text: str | None) -> Fingerprint:
         """Hashes are ordered by their upper half. Of equals, the rightmost wins."""

@@ -9,6 +9,7 @@ import xxhash
 
 from matinee.kernels import arrays
 from matinee.llm.batches import bytes_of, lengths_of
+from matinee.llm.rolling import RollingHash
 
 HASH_SEED = 42
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -35,11 +36,7 @@ def hash_shingles(words: pa.Array, firsts: np.ndarray, size: np.ndarray | int) -
     return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(firsts))
 
 
-def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every ``width`` consecutive values, found by doubling the width covered."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
+def hash_words(words: pa.Array, rolling: RollingHash) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    data = np.frombuffer(bytes_of(words), np.uint8)
+    return rolling.of_runs(data + np.uint16(1), arrays.offsets(lengths_of(words)))

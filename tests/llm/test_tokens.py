@@ -64,7 +64,7 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(name, texts):
 
 @pytest.mark.parametrize("name", JSON_FILES)
 def test_every_latin_character_is_classed_as_by_the_library(name):
-    texts = [f"a{char}{char}1{char}. {char} {char}" for char in map(chr, range(0x300))]
+    texts = [f"a{char}{char}12{char}.. {char} {char}" for char in map(chr, range(0x300))]
     assert load(name)[0].encode(pa.array(texts)).to_pylist() == [library_ids(name, text) for text in texts]
 
 
