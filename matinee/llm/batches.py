@@ -17,7 +17,7 @@ SLICE_BYTES = 2 << 20
 ROWS_PER_BATCH = 500
 
 
-def per_row(function: Callable[..., tuple], fields: str, *columns: Column | str, once: bool = False) -> Column:
+def per_row(function: Callable[..., tuple], fields: str, *columns: str, once: bool = False) -> Column:
     """A struct of ``fields``. ``function`` maps a slice of each column to an equally long sequence per field.
 
     Spark computes the struct a second time for a later filter on it. ``once`` prevents that, at the
@@ -31,8 +31,8 @@ def per_row(function: Callable[..., tuple], fields: str, *columns: Column | str,
             for values in _slices(batch.flatten()):
                 yield _batch(function(*values), schema).to_struct_array()
 
-    udf = F.arrow_udf(run, result)
-    return (udf.asNondeterministic() if once else udf)(F.struct(*columns))
+    udf, arguments = F.arrow_udf(run, result), (F.col(name).alias(f"_{at}") for at, name in enumerate(columns))
+    return (udf.asNondeterministic() if once else udf)(F.struct(*arguments))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

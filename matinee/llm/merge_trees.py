@@ -3,15 +3,19 @@
 Leaf ``i`` holds the rank of merging symbol ``i`` with its right neighbour, packed with ``i`` itself,
 and an inner node holds the least of its children. The root is therefore the leftmost merge of the
 lowest rank. A merge changes three leaves, each at the cost of one path to the root. Trees of the same
-size advance together, one merge each per step, so that the work is done by array operations.
+size advance together, one merge each per step, so that the work is done by array operations. Where
+there are too few for that to pay, as with one enormous word, each tree is worked by itself.
 """
 
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
 
 from matinee.kernels import arrays
 
 LEAVES_PER_FOREST = 1 << 16
+MIN_TREES_PER_FOREST = 16
 GONE = -1
 
 
@@ -34,16 +38,47 @@ class MergeTable:
                 slots = arrays.spans(np.arange(len(runs)) << height, lengths[runs])
                 leaves = np.full(len(runs) << height, GONE)
                 leaves[slots] = symbols[source]
-                self._merge_forest(leaves, height)
+                if len(runs) >= MIN_TREES_PER_FOREST:
+                    self._merge_forest(leaves, height)
+                else:
+                    leaves = np.concatenate([self._merge_tree(one.tolist()) for one in np.split(leaves, len(runs))])
                 symbols[source] = leaves[slots]
         return symbols
 
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
+    def _merge_tree(self, symbols: list[int]) -> list[int]:
+        """Merge a power of two of slots, the last being ``GONE``. Node ``n`` has children ``2n`` and ``2n + 1``."""
+        size, rank_of, never = len(symbols), self._rank_of.get, self.no_merge
+        before, after = ([(slot + step) % size for slot in range(size)] for step in (-1, 1))
+        tree = [never << 32] * (2 * size)
+
+        def update(slot):
+            node, least = size + slot, rank_of(symbols[slot] << 32 | symbols[after[slot]], never) << 32 | slot
+            while node and tree[node] != least:
+                tree[node] = least
+                node, least = node >> 1, min(least, tree[node ^ 1])
+
+        for slot in range(size):
+            update(slot)
+        while tree[1] < never << 32:
+            rank, slot = divmod(tree[1], 2**32)
+            absorbed = after[slot]
+            symbols[slot], symbols[absorbed] = int(self._products[rank]), GONE
+            after[slot] = after[absorbed]
+            before[after[slot]] = slot
+            for changed in (absorbed, before[slot], slot):
+                update(changed)
+        return symbols
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(left << 32 | right)
         return np.where(ranks < 0, self.no_merge, ranks)
 
     def _merge_forest(self, symbols: np.ndarray, height: int) -> None:
-        """Merge in place. Each tree has ``2 ** height`` slots, and its last is ``GONE``, which keeps trees apart."""
+        """As ``_merge_tree``, in place and for many trees of ``2 ** height`` slots, stored level by level."""
         slots = np.arange(len(symbols))
         before, after = np.roll(slots, 1), np.roll(slots, -1)
         levels = [self._ranks(symbols, symbols[after]) << 32 | slots]

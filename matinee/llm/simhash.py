@@ -27,8 +27,8 @@ SEGMENT_SIZE = 8_192
 MAX_KEY_PARTS = 3
 
 
-def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
-    """The 64-bit SimHash of a text, as a signed integer.
+def fingerprint(text: str, shingle_words: int = 4) -> Column:
+    """The 64-bit SimHash of the column ``text``, as a signed integer.
 
     A bit is set if it is set in the XXH64 of over half of the text's word shingles, repeats included
     and A-Z lower-cased. A shorter text is its only shingle; a null or blank one has fingerprint 0.

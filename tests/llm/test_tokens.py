@@ -45,11 +45,19 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
+@pytest.mark.parametrize("copies", [1, 50])
+def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals(copies):
     a, b, aa, ab, aaab = range(5)
     table = MergeTable(np.array([(a, b, ab), (a, a, aa), (aa, ab, aaab)]))
-    merged = table.apply(np.array([a, a, a] + [a, a, b] + [a] + [b] + [a, a, a, b]), np.array([3, 3, 1, 1, 4]))
-    assert merged[merged != GONE].tolist() == [aa, a] + [a, ab] + [a] + [b] + [aaab]
+    words = [[a, a, a], [a, a, b], [a], [b], [a, a, a, b]] * copies
+    merged = table.apply(np.concatenate(words), np.array(list(map(len, words))))
+    assert merged[merged != GONE].tolist() == ([aa, a] + [a, ab] + [a] + [b] + [aaab]) * copies
+
+
+@pytest.mark.parametrize("name", JSON_FILES)
+def test_one_enormous_word(name):
+    word = "".join(np.random.default_rng(0).choice(list("etaoinsh"), 200_000))
+    assert load(name)[0].encode(pa.array([word])).to_pylist() == [library_ids(name, word)]
 
 
 @pytest.mark.parametrize("name", JSON_FILES)
