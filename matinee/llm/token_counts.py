@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from matinee.llm.batches import lengths_of, map_slices, per_row, with_fields
+from matinee.llm.batches import find_strings, lengths_of, map_slices, per_row, with_fields
 from matinee.llm.bpe import BytePairTokenizer
 from matinee.llm.pre_tokens import cut_texts
 from matinee.operators.skew import lookup
