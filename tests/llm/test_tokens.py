@@ -110,7 +110,8 @@ def test_counts_of_odd_rows(spark, monkeypatch, name):
     monkeypatch.setattr(token_counts, "MAX_COMMON_PRE_TOKENS", 500)
     rows, expected = [*odd_documents(), (77, "77 77 3"), (77, "77 77 3"), (None, "no id"), (None, None)], {}
     for doc_id, text in rows:
-        expected[doc_id] = expected.get(doc_id, 0) + np.array([len((text or "").encode()), len(library_ids(name, text))])
+        sizes = np.array([len((text or "").encode()), len(library_ids(name, text))])
+        expected[doc_id] = expected.get(doc_id, 0) + sizes
     found = token_counts.count_tokens(with_clashing_columns(documents(spark, rows)), tokenizer_path(name), limit=300)
     assert sorted(map(tuple, found.collect()), key=str) == sorted(
         ((doc_id, *sums.tolist(), bool(sums[1] > 300)) for doc_id, sums in expected.items()), key=str

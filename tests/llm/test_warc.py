@@ -96,7 +96,8 @@ def test_damage_is_skipped_or_flagged(spark, tmp_path):
 def test_sample_pages(spark, sample):
     pages = pq.read_table(f"{sample}/pages.parquet").sort_by("page_id").to_pylist()
     last = {page["html"]: page["page_id"] for page in pages}
-    assert rows_of(queries.warc_captures(spark, sample)) == [
-        (page_id, len(html.encode()), digest(html), *(("revisit", last[html]), ("response", None))[last[html] == page_id])
-        for page_id, _, html in map(dict.values, pages)
-    ]
+    expected = []
+    for page_id, _, html in map(dict.values, pages):
+        kind = ("response", None) if last[html] == page_id else ("revisit", last[html])
+        expected.append((page_id, len(html.encode()), digest(html), *kind))
+    assert rows_of(queries.warc_captures(spark, sample)) == expected
