@@ -4,16 +4,12 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
-import pandas as pd
 
 from matinee.kernels import arrays
 from matinee.kernels.arrays import Columns
 from matinee.kernels.product import PRODUCTS_PER_BATCH, CosineProduct, PairLookup, SparseProduct
 from matinee.kernels.shelf import Shelf, pair_keys
 
-PANEL_SIZE = 100
-FIRST_EFFORT = 3
-
 
 def cosines(left: Columns, right: Columns, *, one_way: bool, floor: float) -> Iterator:
     """Yield ``(id, other id, shared vias, cosine)`` of different ids, for absolute cosines above ``floor``."""
@@ -103,45 +99,15 @@ def similar_sets(left: Columns, right: Columns, *, threshold: float) -> Iterator
         yield whole.row_ids[pairs.row], whole.col_ids[pairs.col], pairs.count, whole.cosine(pairs)
 
 
-def likely_nearest(left: Columns, right: Columns, *, k: int, needed: int, recall: float, floor: float) -> Iterator:
-    """As ``nearest``, with just enough effort to find ``recall`` of a panel's ``needed`` nearest others."""
-    ids = np.sort(pd.unique(left.id))
-    panel = left[np.isin(left.id, ids[:: max(len(ids) // PANEL_SIZE, 1)])]
-    reached = right[arrays.positions(pd.unique(panel.via), right.via) >= 0]
-    wanted, effort = _id_pairs(nearest(panel, reached, k=needed, floor=floor)), FIRST_EFFORT * needed
-    while effort < len(reached.id):
-        if len(wanted & _id_pairs(_probe(panel, reached, k, effort, floor))) >= recall * len(wanted):
-            break
-        effort *= 2
-    return _probe(left, right, k, effort, floor)
-
-
-def _probe(left: Columns, right: Columns, k: int, effort: int, floor: float) -> Iterator:
-    """Score others on each via's ``effort`` strongest entries, and the best ``k + effort`` of them exactly."""
+def likely_nearest(left: Columns, right: Columns, *, n_candidates: int) -> Iterator:
+    """As ``nearest`` on just the ``strong`` entries of the others, followed by each pair's whole cosine."""
     whole = CosineProduct(left, right, hubs=False)
-    exact, limits = PairLookup(whole), np.full(whole.n_rows, k)
-    rough = CosineProduct(left, _strongest(right, effort), whole.row_ids, whole.col_ids, hubs=False)
-    for candidates in rough.best(rough.cosine, limits + effort, _diagonal(whole), 0.0, shelf=None):
-        pairs = exact.sums(candidates.row, candidates.col)
-        pairs = pairs[whole.cosine(pairs) > floor]
-        top, ranks = arrays.best_per_row(pairs.row, pairs.col, whole.cosine(pairs), limits)
-        best = pairs[top]
-        yield whole.row_ids[best.row], ranks, whole.col_ids[best.col], best.count, whole.cosine(best)
-
-
-def _id_pairs(found: Iterator) -> set[tuple[int, int]]:
-    return {pair for ids, _, others, *_ in found for pair in zip(ids.tolist(), others.tolist())}
+    exact, limits = PairLookup(whole), np.full(whole.n_rows, n_candidates)
+    rough = CosineProduct(left, right[right.strong], whole.row_ids, whole.col_ids, hubs=False)
+    for best in rough.best(rough.cosine, limits, _diagonal(whole), 0.0, shelf=None):
+        pairs = exact.sums(best.row, best.col)
+        yield whole.row_ids[best.row], best.rank, whole.col_ids[best.col], pairs.count, best.score, whole.cosine(pairs)
 
 
 def _diagonal(product: SparseProduct) -> np.ndarray:
     return pair_keys(Columns(id=product.row_ids, other_id=product.row_ids), product.row_ids, product.col_ids)
-
-
-def _strongest(entries: Columns, n: int) -> Columns:
-    """For each via, the ``n`` entries of either sign that make up most of their vector."""
-    entries = entries[np.flatnonzero(entries.weight * entries.norm2)]
-    camp = 2 * pd.factorize(entries.via)[0] + (entries.weight > 0)
-    order = arrays.stable_order(camp)
-    share = (entries.weight**2 / entries.norm2)[order]
-    top, _ = arrays.best_per_row(camp[order], entries.id[order], share, np.full(2 * len(camp), n))
-    return entries[order[top]]

@@ -1,19 +1,29 @@
 """Cheaper similarity searches, for catalogues where many movies each have a very large audience."""
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.numeric import best_first
 from matinee.functions.ratings import pair_digest
 from matinee.kernels import similarity as kernels
 from matinee.operators.grid import Grid
-from matinee.operators.ranking import merge_tile_lists
-from matinee.operators.similarity import NEAREST_COLUMNS, NEAREST_SCHEMA, PAIR_SCHEMA, facing
+from matinee.operators.ranking import merge_tile_lists, only_users
+from matinee.operators.similarity import (
+    NEAREST_COLUMNS,
+    NEAREST_SCHEMA,
+    PAIR_SCHEMA,
+    cells_of,
+    facing,
+    nearest,
+    non_zero,
+)
 from matinee.operators.skew import lookup, top_k
 from matinee.sources.scratch import materialize
 
+FIRST_EFFORT = 3
+
 
 def sample_raters(cells: DataFrame, per_movie: int = 100, seed: int = 0) -> DataFrame:
     """A repeatable sample of at most ``per_movie`` cells of each movie."""
@@ -45,14 +55,38 @@ def similar_users(cells: DataFrame, threshold: float = 0.5) -> DataFrame:
     return grid.run(partial(kernels.similar_sets, threshold=threshold), PAIR_SCHEMA, **facing(grid, vectors, vectors))
 
 
-def likely_nearest(vectors: DataFrame, k: int = 10, floor: float = 0.0, recall: float = 0.92) -> DataFrame:
+def likely_nearest(
+    vectors: DataFrame, k: int = 10, floor: float = 0.0, recall: float = 0.92, panel_size: int = 200
+) -> DataFrame:
     """About ``recall`` of what ``similarity.nearest`` finds, or more, with exact similarities.
 
     Only a movie's most pronounced fans and critics are compared with its raters, and the best by that
-    partial similarity are then checked in full. Each tile raises the number of both until it reaches
-    the recall on a panel of its users, for whom it also runs the exact search.
+    partial similarity are then checked in full. The number of both is doubled until it reaches the
+    recall on a panel of users, for whom the exact search is run too. It then holds for everybody, so
+    the result doesn't depend on how the work is divided.
     """
-    grid = Grid.sparse(vectors, vectors)
-    kernel = partial(kernels.likely_nearest, k=k, needed=math.ceil(k / grid.n_columns), recall=recall, floor=floor)
-    found = grid.run(kernel, NEAREST_SCHEMA, **facing(grid, vectors, vectors))
-    return merge_tile_lists(found, grid.n_columns, k).toDF(*NEAREST_COLUMNS)
+    vectors = non_zero(vectors)
+    panel = vectors.selectExpr("id AS user_id").distinct().orderBy(F.xxhash64("user_id")).limit(panel_size)
+    panel = materialize(only_users(vectors, panel, "id"))
+    reached = materialize(lookup(vectors, panel.select("via").distinct(), "via", "left_semi").select(vectors.columns))
+    wanted, effort = _pairs(nearest(reached, k, floor, cells_of(panel))), FIRST_EFFORT * k
+    while len(wanted & _pairs(_probe(panel, reached, k, floor, effort))) < min(recall, 1) * len(wanted):
+        effort *= 2
+    return _probe(vectors, vectors, k, floor, effort)
+
+
+def _probe(left: DataFrame, right: DataFrame, k: int, floor: float, effort: int) -> DataFrame:
+    """Score others on each movie's ``effort`` strongest entries of either sign, and the best of them exactly."""
+    right = right.selectExpr("*", "weight > 0 AS likes", "struct(-weight * weight / norm2, id) AS standing")
+    bars = top_k(right, ["via", "likes"], ["standing"], effort).where(f"rank = {effort:d}")
+    right = lookup(right, bars.selectExpr("via", "likes", "standing AS bar"), ["via", "likes"])
+    right = materialize(right.selectExpr("id", "via", "weight", "norm2", "nvl(standing <= bar, true) AS strong"))
+    grid = Grid.sparse(left, right)
+    kernel = partial(kernels.likely_nearest, n_candidates=k + effort)
+    found = grid.run(kernel, f"{NEAREST_SCHEMA}, exact double", **facing(grid, left, right))
+    candidates = merge_tile_lists(found, grid.n_columns, k + effort).where(F.col("exact") > floor).drop("score")
+    return top_k(candidates, ["id"], best_first("exact", "other_id"), k).toDF(*NEAREST_COLUMNS)
+
+
+def _pairs(neighbors: DataFrame) -> set:
+    return set(neighbors.select("user_id", "neighbor_id").collect())

@@ -8,6 +8,7 @@ over all tiles, and a user who rated everything over a whole row and column of t
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matinee.kernels.arrays import from_arrow, to_arrow
+from matinee.kernels.arrays import Columns, from_arrow, to_arrow
 from matinee.operators.skew import lookup
 from matinee.sources.scratch import materialize
 
@@ -28,7 +29,8 @@ PAIRS_PER_TILE = 40_000_000
 PRODUCTS_PER_HUB_ENTRY = 1_000
 MAX_UNFILTERED_COPIES = 8
 MAX_IDS_PER_ANCHOR = 2_000
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+ANCHORS_PER_FULL_TILE = 4
+MIN_PRODUCTS_TO_SPREAD = 10_000
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -77,10 +79,30 @@ def cogroup_blocks(parts: dict[str, DataFrame], n_blocks: int, kernel: Callable,
     return _run(together, n_blocks, split_and_run, schema)
 
 
+@contextmanager
+def resident_blocks(rows: DataFrame, n_blocks: int) -> Iterator[DataFrame]:
+    """Keep rows on the executors, block by block, for any number of ``visit_blocks``."""
+    resident = rows.repartitionById(n_blocks, "block").persist()
+    try:
+        yield resident
+    finally:
+        resident.unpersist()
+
+
+def visit_blocks(rows: DataFrame, resident: DataFrame, n_blocks: int, kernel: Callable, schema: str) -> DataFrame:
+    """As ``map_blocks`` on the union of both tables, shuffling only ``rows``."""
+    result = StructType.fromDDL(schema)
+    arrow_result = to_arrow_schema(result)
+
+    def run_block(arriving, present):
+        found = kernel(Columns.concat([from_arrow(arriving), from_arrow(present)]))
+        return pa.Table.from_batches([to_arrow(part, arrow_result) for part in found if len(part[0])], arrow_result)
+
+    blocks = rows.repartitionById(n_blocks, "block").groupBy("block")
+    return blocks.cogroup(resident.groupBy("block")).applyInArrow(run_block, result)
+
+
 def _run(rows: DataFrame, n_blocks: int, kernel: Callable, schema: str) -> DataFrame:
-    if rows.sparkSession.conf.get(ARROW_BATCH_BYTES, None) is None:
-        # Under any lower limit Spark measures the batch after every row, which doubles the transfer time.
-        rows.sparkSession.conf.set(ARROW_BATCH_BYTES, 2**31 - 1)
     result = StructType.fromDDL(schema)
     arrow_result = to_arrow_schema(result)
 
@@ -100,6 +122,7 @@ class Grid:
     In a ``small`` grid, copying whole blocks to their few tiles is cheaper than working out who meets whom.
     In any other, an entry goes only where it meets a partner, and ids are hashed by their *anchor*, the
     most common of their vias. Ids that have much in common then share blocks, and meet in few tiles.
+    An anchor whose ids would overload those tiles is spread over as many blocks as its weight calls for.
     """
 
     n_rows: int
@@ -118,27 +141,42 @@ class Grid:
     @classmethod
     def sparse(cls, left: DataFrame, right: DataFrame, *, lists_all_pairs: bool = False) -> "Grid":
         """A grid for two tables of entries ``(id, via)``, sized from how often each via occurs in them."""
-        if left is right:
-            vias = left.groupBy("via").agg(F.expr("double(count(*)) AS l")).selectExpr("l", "l AS r")
-        else:
-            both = left.selectExpr("via", "1D AS l", "0D AS r").union(right.selectExpr("via", "0D", "1D"))
-            vias = both.groupBy("via").agg(F.expr("sum(l) AS l"), F.expr("sum(r) AS r"))
-        sums = vias.selectExpr(
-            "sum(l)", "sum(r)", "sum(l * r)", f"sum(least(l * r, (l + r) * {PRODUCTS_PER_HUB_ENTRY}))"
-        )
+        vias = _via_sizes(left, right)
+        grid = cls._sized(vias, lists_all_pairs)
+        if grid.small:
+            return grid
+        rows = grid._anchors(left, vias, "l", lists_all_pairs)
+        columns = rows if left is right else grid._anchors(right, vias, "r", lists_all_pairs)
+        return replace(grid, row_anchors=rows, column_anchors=columns)
+
+    @classmethod
+    def two_hops(cls, first: DataFrame, middle: DataFrame, right: DataFrame) -> "Grid":
+        """As ``sparse`` where the left entries pair each id of ``first`` with the ids of ``middle`` that it meets.
+
+        Those pairs needn't exist yet: the grid is sized from an upper bound on their number.
+        """
+        shared = _via_sizes(first, middle)
+        meetings = lookup(middle, shared, "via").selectExpr("id AS via", "l", "0D AS r")
+        vias = _summed(meetings.union(right.selectExpr("via", "0D", "1D")))
+        grid = cls._sized(vias)
+        if grid.small:
+            return grid
+        rows, columns = grid._anchors(first, shared, "l"), grid._anchors(right, vias, "r")
+        return replace(grid, row_anchors=rows, column_anchors=columns)
+
+    @classmethod
+    def _sized(cls, vias: DataFrame, lists_all_pairs: bool = False) -> "Grid":
+        sums = vias.selectExpr("sum(l)", "sum(r)", "sum(l * r)", f"sum({_products(lists_all_pairs=False)})")
         n_left, n_right, products, pruned_products = (value or 1 for value in sums.first())
         for_time = products / PAIRS_PER_TILE if lists_all_pairs else pruned_products / PRODUCTS_PER_TILE
         # An entry only goes to tiles where it meets a partner, so the products bound the entries too.
         for_memory = min(_blocks(n_left) * _blocks(n_right), _blocks(products + n_left + n_right))
-        cores = parallelism(left.sparkSession)
+        cores = parallelism(vias.sparkSession)
         n_tiles = cores * math.ceil(max(for_time, for_memory) / cores)
         n_rows = n_tiles // min(max(int(math.sqrt(n_tiles * n_right / n_left)), 1), n_tiles)
         n_columns = n_tiles // n_rows
         blocks_fit = max(n_left / n_rows, n_right / n_columns) <= 2 * ENTRIES_PER_TILE
-        if blocks_fit and max(n_rows, n_columns) <= MAX_UNFILTERED_COPIES:
-            return cls(n_rows, n_columns, small=True)
-        anchors = _anchors(left)
-        return cls(n_rows, n_columns, row_anchors=anchors, column_anchors=anchors if left is right else _anchors(right))
+        return cls(n_rows, n_columns, small=blocks_fit and max(n_rows, n_columns) <= MAX_UNFILTERED_COPIES)
 
     def widened(self, n_entries: int) -> "Grid":
         """This grid with enough columns for tiles to hold their whole block of ``n_entries`` right entries."""
@@ -157,9 +195,14 @@ class Grid:
         """Copy right rows along the grid column of their ``id``; see ``to_rows``."""
         return self._tiled(self._copies(self._placed(rows, "_column"), "_row", meeting, same_ids), rows.columns)
 
+    def reach(self, first: DataFrame, middle: DataFrame) -> DataFrame:
+        """A stand-in, as ``meeting``, for the left entries of ``two_hops``: one id speaks for its whole block."""
+        speakers = self._placed(first, "_row").groupBy("via", "_row").agg(F.expr("min(id) AS speaker"))
+        return lookup(middle, speakers, "via", "inner").selectExpr("speaker AS id", "id AS via").distinct()
+
     def to_tiles(self, pairs: DataFrame) -> DataFrame:
         """Send each pair ``(id, other_id)`` to the one tile that covers it."""
-        return self._tiled(self._placed(self._placed(pairs, "_row"), "_column", "other_id"), ["id", "other_id"])
+        return self._tiled(self._placed(self._placed(pairs, "_row"), "_column", "other_id"), pairs.columns)
 
     def run(self, kernel: Callable, schema: str, **parts: DataFrame) -> DataFrame:
         """Run ``kernel`` on every tile of the routed ``parts``."""
@@ -171,10 +214,35 @@ class Grid:
     def _placed(self, rows: DataFrame, axis: str, key: str = "id") -> DataFrame:
         """Add the block of ``key`` along an axis. The axes hash differently, or the diagonal would fill up."""
         n_blocks, anchors = self._axis(axis)
-        columns = rows.columns
-        if anchors is not None:
-            rows, key = lookup(rows, anchors.toDF(key, "_anchor"), key), f"coalesce(_anchor, {key})"
-        return rows.selectExpr(*columns, f"{block_of(key, n_blocks, salt=axis)} AS {axis}")
+        if anchors is None:
+            return rows.selectExpr("*", f"{block_of(key, n_blocks, salt=axis)} AS {axis}")
+        first = block_of(f"coalesce(_anchor, {key})", n_blocks, salt=axis)
+        piece = f"pmod(xxhash64(bigint({key})), least(nvl(_pieces, 1), {n_blocks}))"
+        anchored = lookup(rows, anchors.toDF(key, "_anchor", "_pieces"), key)
+        return anchored.selectExpr(*rows.columns, f"int(({first} + {piece}) % {n_blocks}) AS {axis}")
+
+    def _anchors(self, entries: DataFrame, vias: DataFrame, side: str, lists_all_pairs: bool = False) -> DataFrame:
+        """``(id, anchor, pieces)``. An anchor's ids are hashed into its pieces, which go to consecutive blocks.
+
+        At worst an anchor's ids meet only each other, so ``p`` pieces share ``p * p`` tiles. It gets enough
+        pieces for each to fill only a part of a tile's memory, and for each of those tiles to have
+        under four times the average work.
+        """
+        cost = _products(lists_all_pairs)
+        ids = lookup(entries.select("id", "via"), vias, "via").groupBy("id")
+        ids = ids.agg(
+            F.expr(f"max(if({side} <= {MAX_IDS_PER_ANCHOR}, struct({side}, via), NULL)).via AS anchor"),
+            F.expr("count(*) AS entries"),
+            F.expr(f"sum({cost} / {side}) AS products"),
+        )
+        ids = materialize(ids)
+        weights = ids.groupBy("anchor").agg(F.expr("sum(entries) AS entries"), F.expr("sum(products) AS products"))
+        average = f"greatest(sum(products) / {max(self.n_rows, self.n_columns) ** 2}, {MIN_PRODUCTS_TO_SPREAD})"
+        weights = weights.withColumn("average", ids.selectExpr(average).scalar())
+        for_time = "floor(sqrt(products / average) + 1e-6)"
+        for_memory = f"ceil(entries * {ANCHORS_PER_FULL_TILE} / {ENTRIES_PER_TILE})"
+        spread = lookup(ids, weights.selectExpr("anchor", f"greatest({for_time}, {for_memory}) AS pieces"), "anchor")
+        return materialize(spread.where("anchor IS NOT NULL").select("id", "anchor", "pieces"))
 
     def _copies(self, rows: DataFrame, axis: str, meeting: DataFrame | None, same_ids: bool) -> DataFrame:
         """Each row once for every block along an axis that it has to visit."""
@@ -188,11 +256,25 @@ class Grid:
         return rows.selectExpr(*columns, f"_row * {self.n_columns} + _column AS block")
 
 
-def _anchors(entries: DataFrame) -> DataFrame:
-    """Each id's most common via, among those rare enough that their ids can't overfill a block."""
-    sizes = entries.groupBy("via").count().where(f"count <= {MAX_IDS_PER_ANCHOR}")
-    candidates = lookup(entries.select("id", "via"), sizes, "via", "inner")
-    return materialize(candidates.groupBy("id").agg(F.expr("max(struct(count, via)).via AS anchor")))
+def beside(rows: DataFrame, routed: DataFrame, key: str = "id") -> DataFrame:
+    """Send rows to just the tiles where a ``routed`` row has their key."""
+    return lookup(rows, routed.select(key, "block").distinct(), key, "inner").select(*rows.columns, "block")
+
+
+def _via_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(via, l, r)``: how often each via occurs on either side."""
+    if left is right:
+        return left.groupBy("via").agg(F.expr("double(count(*)) AS l")).selectExpr("*", "l AS r")
+    return _summed(left.selectExpr("via", "1D AS l", "0D AS r").union(right.selectExpr("via", "0D", "1D")))
+
+
+def _summed(vias: DataFrame) -> DataFrame:
+    return vias.groupBy("via").agg(F.expr("sum(l) AS l"), F.expr("sum(r) AS r"))
+
+
+def _products(lists_all_pairs: bool) -> str:
+    """SQL for the work that a via causes. Unless all pairs are wanted, tiles don't pair up a hub's ids."""
+    return "l * r" if lists_all_pairs else f"least(l * r, (l + r) * {PRODUCTS_PER_HUB_ENTRY})"
 
 
 def _blocks(n_entries: float) -> int:

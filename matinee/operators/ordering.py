@@ -4,9 +4,11 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from matinee.operators.skew import lookup
 from matinee.sources.scratch import materialize
 
 ROWS_TO_INSPECT = 10_000
@@ -14,7 +16,7 @@ NARROWING_SLICES = 256
 
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Rows that are distinct in ``order``, with their ``position`` from 0, and how many there are.
+    """The rows with their ``position`` in ``order``, from 0, and how many there are. Ties fall in any order.
 
     Each range of the order is numbered by its own task; only one count per range is collected.
     """
@@ -23,11 +25,11 @@ def numbered(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
         ranges.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
     )
     extents = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
-    shifts, total = [0] * (extents[-1][0] + 1 if extents else 1), 0
-    for number, first_serial, size in extents:
-        shifts[number], total = total - first_serial, total + size
-    position = F.expr(f"_serial + array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
-    return ranges.withColumn("position", position).drop("_range", "_serial"), total
+    *starts, total = 0, *accumulate(size for *_, size in extents)
+    shifts = [{"_range": number, "_shift": start - serial} for (number, serial, _), start in zip(extents, starts)]
+    shifts = pa.Table.from_pylist(shifts, pa.schema({"_range": pa.int32(), "_shift": pa.int64()}))
+    placed = lookup(ranges, rows.sparkSession.createDataFrame(shifts), "_range", table_rows=len(extents))
+    return placed.withColumn("position", F.expr("_serial + _shift")).drop("_range", "_serial", "_shift"), total
 
 
 def row_at(rows: DataFrame, order: Sequence[str], weight: str, position: int) -> tuple[Row, int]:

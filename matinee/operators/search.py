@@ -18,7 +18,8 @@ from matinee.sources.scratch import materialize
 
 MATCH_SCHEMA = "id bigint, rank int, other_id bigint, score double"
 NUMBERS_PER_ENTRY = 4
-DEPTH_STEP = 30
+DEPTH_STEP = 50
+MAX_DEPTH = 2**31 - 1
 
 
 def best_matches(
@@ -51,30 +52,35 @@ def best_matches(
     exclusions = [] if excluded is None else [excluded]
     kernel = partial(shelf.best_matches, cosine=cosine, floor=float(floor), rounded=rounded)
 
-    def plan(queries, items):
-        n_queries, n_items, *n_excluded = count_rows(queries, items, *exclusions)
-        size = math.ceil(width / NUMBERS_PER_ENTRY)
-        return Grid.dense(queries.sparkSession, n_queries * size, n_items * size, sum(n_excluded))
-
-    def search(queries, items, grid):
+    def search(queries, items):
+        grid = dense_grid(queries, items, width, *exclusions)
         parts = {"queries": grid.to_rows(queries), "items": grid.to_columns(items)}
         if excluded is not None:
             parts["excluded"] = grid.to_tiles(excluded)
         return merge_tile_lists(grid.run(kernel, MATCH_SCHEMA, **parts), grid.n_columns, k, rounded)
 
-    queries, lists, depth = materialize(queries), [], DEPTH_STEP
-    grid = plan(queries, items)
-    while items_repeat and grid.n_columns > 1:
-        front = materialize(top_k(items, ["vector"], ["id"], depth).drop("rank"))
-        front_grid = plan(queries, front)
-        if front_grid.n_columns * 2 > grid.n_columns:
-            break
+    def first_of_each(depth):
+        return materialize(top_k(items, ["vector"], ["id"], depth).drop("rank"))
+
+    queries = materialize(queries)
+    if not items_repeat:
+        return search(queries, items)
+    if k is not None and excluded is None:
+        return search(queries, first_of_each(k))
+    lists, depth = [], DEPTH_STEP
+    while not lists or not queries.isEmpty():
+        front = first_of_each(min(depth, MAX_DEPTH))
         served, queries = _split_by_depth(queries, front, excluded, depth)
-        lists.append(search(served, front, front_grid))
-        if queries.isEmpty():
-            return reduce(DataFrame.union, lists)
-        grid, depth = plan(queries, items), depth * DEPTH_STEP
-    return reduce(DataFrame.union, [*lists, search(queries, items, grid)])
+        lists.append(search(served, front))
+        depth *= DEPTH_STEP
+    return reduce(DataFrame.union, lists)
+
+
+def dense_grid(queries: DataFrame, items: DataFrame, width: int, *pairs: DataFrame) -> Grid:
+    """A grid for two tables of vectors, whose tiles also have room for their part of the ``pairs``."""
+    n_queries, n_items, *n_pairs = count_rows(queries, items, *pairs)
+    size = math.ceil(width / NUMBERS_PER_ENTRY)
+    return Grid.dense(queries.sparkSession, n_queries * size, n_items * size, sum(n_pairs))
 
 
 def _split_by_depth(queries, front, excluded, depth: int) -> tuple[DataFrame, DataFrame]:

@@ -33,12 +33,15 @@ def centered_vectors(cells: DataFrame) -> DataFrame:
     """Each user's ratings minus their mean. A user who always gives the same rating has a zero vector.
 
     Vectors are scaled by the user's number of cells. That leaves cosines as they are, and keeps all
-    sums of half-star ratings exact, so results don't depend on the order of addition.
+    sums of half-star ratings exact, so results don't depend on the order of addition. For other ratings
+    a difference of such sums could cancel to noise, so their squared deviations are summed directly.
     """
     users = cells.groupBy("user_id").agg(
         F.expr("double(count(*)) AS n"),
         F.expr("sum(rating) AS total"),
         F.expr("sum(rating * rating) AS squares"),
+        F.expr("var_pop(rating) AS variance"),
+        F.expr("bool_and(2 * rating = rint(2 * rating)) AS half_stars"),
         F.expr("min(rating) < max(rating) AS varies"),
     )
     entries = lookup(cells, users, "user_id").selectExpr(
@@ -46,7 +49,7 @@ def centered_vectors(cells: DataFrame) -> DataFrame:
         "movie_id AS via",
         "rating",
         "if(varies, n * rating - total, 0) AS weight",
-        "if(varies, n * (n * squares - total * total), 0) AS norm2",
+        "if(varies, n * if(half_stars, n * squares - total * total, n * n * variance), 0) AS norm2",
     )
     return materialize(entries)
 
@@ -71,7 +74,7 @@ def similar_pairs(vectors: DataFrame, floor: float = NOISE) -> DataFrame:
     grows with the square of the largest audience. ``nearest`` and the predictors don't.
     """
     if floor >= 0:
-        vectors = _non_zero(vectors)
+        vectors = non_zero(vectors)
     grid = Grid.sparse(vectors, vectors, lists_all_pairs=True)
     return grid.run(partial(kernels.cosines, one_way=True, floor=floor), PAIR_SCHEMA, **facing(grid, vectors, vectors))
 
@@ -84,7 +87,7 @@ def mirrored(pairs: DataFrame) -> DataFrame:
 
 def similarities(vectors: DataFrame, users: Users = None) -> DataFrame:
     """For each of ``users``, all others whose similarity isn't zero, in the columns of ``similar_pairs``."""
-    vectors = _non_zero(vectors)
+    vectors = non_zero(vectors)
     left = vectors if users is None else materialize(only_users(vectors, users, "id"))
     grid = Grid.sparse(left, vectors, lists_all_pairs=True)
     return grid.run(partial(kernels.cosines, one_way=False, floor=0.0), PAIR_SCHEMA, **facing(grid, left, vectors))
@@ -97,7 +100,7 @@ def nearest(vectors: DataFrame, k: int, floor: float = 0.0, users: Users = None)
     """
     if k < 1 or floor < 0:
         raise ValueError(f"k must be at least 1 and floor at least 0, not {k} and {floor}")
-    vectors = _non_zero(vectors)
+    vectors = non_zero(vectors)
     left = only_users(vectors, users, "id")
     grid = Grid.sparse(left, vectors)
     found = grid.run(partial(kernels.nearest, k=k, floor=float(floor)), NEAREST_SCHEMA, **facing(grid, left, vectors))
@@ -159,6 +162,6 @@ def refreshed_pairs(stale_pairs: DataFrame, new_cells: DataFrame, flips: DataFra
     )
 
 
-def _non_zero(vectors: DataFrame) -> DataFrame:
+def non_zero(vectors: DataFrame) -> DataFrame:
     """Zero vectors are similar to nothing, so a crowd of them needn't be multiplied."""
     return vectors.where("norm2 > 0")

@@ -9,9 +9,6 @@ from matinee.functions.genres import split_genres
 from matinee.sources import files
 from matinee.sources.schemas import MOVIES_CSV, RATINGS_CSV, SCHEMAS
 
-MAX_GENRES = 1_000
-SPREAD_FILE_BYTES = range(1 << 20, 16 << 20)
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``, as one Parquet file or a folder of them."""
@@ -23,14 +20,6 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def spread_small_file(rows: DataFrame, path: str, *keys: str) -> DataFrame:
-    """Deal the rows out by ``keys`` if they are one file too small to split, yet with work for all cores."""
-    spark = rows.sparkSession
-    if (files.file_size(spark, path) or 0) in SPREAD_FILE_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
-    return rows
-
-
 def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files arriving at ``path`` as a stream with the schema of the table ``name``."""
     if files.file_size(spark, path) is not None:
@@ -54,18 +43,17 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """``(user_id, movie_id, rating, ts)`` from a Parquet table or from headed CSV."""
     if not is_parquet(spark, path):
         return _read_csv(spark, path, RATINGS_CSV, multiLine=False)
-    ratings = read_parquet(spark, path, "ratings").select("user_id", "movie_id", "rating", "ts")
-    return spread_small_file(ratings, path, "user_id", "movie_id")
+    return read_parquet(spark, path, "ratings").select("user_id", "movie_id", "rating", "ts")
 
 
 def read_movies(spark: SparkSession, path: str) -> DataFrame:
     """``(movie_id, title, genres)`` from a Parquet table or from headed CSV, genres joined by pipes.
 
-    A movie that CSV lists more than once gets its last title and all its genres.
+    A movie that CSV lists more than once gets its last title and all its genres. CSV can't tell missing
+    genres from an empty name, so there they count as ``Other``, whereas a null in Parquet means none.
     """
     if is_parquet(spark, path):
-        movies = read_parquet(spark, path, "movies").select("movie_id", "title", "genres")
-        return spread_small_file(movies, path, "movie_id")
+        return read_parquet(spark, path, "movies").select("movie_id", "title", "genres")
     records = _read_csv(spark, path, MOVIES_CSV, multiLine=True)
     records = records.selectExpr("*", "struct(input_file_name(), monotonically_increasing_id()) AS place")
     movies = records.where("movie_id IS NOT NULL").fillna("").groupBy("movie_id")
@@ -81,10 +69,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 def read_vocabulary(spark: SparkSession, path: str) -> list[str]:
     """The genre names of a ``genre_slots`` table, in slot order."""
-    slots = read_parquet(spark, path, "genre_slots").limit(MAX_GENRES + 1).collect()
-    if len(slots) > MAX_GENRES:
-        raise ValueError(f"A genre vocabulary may hold at most {MAX_GENRES} names")
-    return [row.genre for row in sorted(slots)]
+    return [row.genre for row in sorted(read_parquet(spark, path, "genre_slots").collect())]
 
 
 def _read_csv(spark: SparkSession, path: str, layout: dict[str, tuple[str, str]], **options) -> DataFrame:

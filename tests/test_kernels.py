@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from matinee.kernels import arrays, graph, predictions, product, shelf, similarity
 from matinee.kernels.arrays import Columns
-from matinee.kernels.lists import audience_lists, weighted_lists
+from matinee.kernels.lists import neighborhood_lists, weighted_lists
 from matinee.operators.neighbors import NeighborRule
 
 FLOOR = 0.0001
@@ -93,8 +93,22 @@ def test_nearest(seed, n_hubs):
         for rank, other in ranked(cosine, cosine > FLOOR, k)
     ]
     assert_rows(actual, expected)
-    thorough = similarity.likely_nearest(data.entries, data.entries, k=k, needed=k, recall=1.0, floor=FLOOR)
-    assert_rows(rows(thorough), expected)
+
+
+@random_cases
+def test_candidates_are_chosen_on_strong_entries_and_scored_on_all(seed, n_hubs):
+    data = Matrix(seed)
+    strong = data.rng.random(data.rated.shape) < 0.6
+    right = Columns(**vars(data.entries), strong=strong[data.entries.id, data.entries.via])
+    rough = data.unit @ (data.unit * strong).T * (1 - np.eye(len(strong)))
+    with tiny_batches(n_hubs):
+        actual = rows(similarity.likely_nearest(data.entries, right, n_candidates=3))
+    expected = [
+        (user, rank, other, data.common[user, other], rough[user, other], data.cosine[user, other])
+        for user in range(len(rough))
+        for rank, other in ranked(rough[user], rough[user] > 1e-12, 3)
+    ]
+    assert_rows(actual, expected)
 
 
 @random_cases
@@ -170,16 +184,18 @@ def test_audience_lists(rule, fill, seed, n_hubs):
     entries, (n_users, n_movies), cut = data.entries, data.rated.shape, data.rng.integers(1, 4)
     ordinary = data.unit[:, cut:] @ data.unit[:, cut:].T * (1 - np.eye(n_users))
     ratings = Columns(id=entries.via, via=entries.id, weight=entries.rating)
-    shares = data.unit[entries.id, :cut]
+    fans, hits = np.nonzero(data.unit[:, :cut])
+    owners, others = np.nonzero(ordinary)
     parts = {
-        "neighbors": Columns(**dict(zip(("id", "via"), np.nonzero(ordinary))), weight=ordinary[ordinary != 0]),
-        "lists": Columns(id=np.arange(n_users), list_size=np.full(n_users, 4), shares=data.unit[:, :cut]),
+        "neighbors": Columns(id=owners, via=others, weight=ordinary[owners, others], list_size=np.full(len(owners), 4)),
+        "lists": Columns(id=np.arange(n_users), list_size=np.full(n_users, 4))[: n_users * fill],
+        "shares": Columns(id=fans, via=hits, weight=data.unit[fans, hits], list_size=np.full(len(fans), 4)),
         "movies": Columns(id=np.arange(n_movies)),
         "seen": Columns(id=entries.id, other_id=entries.via),
-        "audience": Columns(**vars(ratings), shares=shares)[shares.any(axis=1)],
+        "audience": Columns(id=hits, via=fans, weight=data.unit[fans, hits]),
     }
     with tiny_batches(n_hubs):
-        found = rows(audience_lists(ratings=ratings, **parts, terms=rule.bands(), fill=fill))
+        found = rows(neighborhood_lists(ratings=ratings, **parts, terms=rule.bands(), fill=fill))
     weights = data.cosine * rule.admits(data.cosine)
     mass = weights @ data.rated
     scores = np.divide(weights @ data.ratings, mass, out=np.zeros(mass.shape), where=abs(mass) > 1e-9)

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators import components, grid, matrix, neighbor_lists, ordering, search, similarity, skew, split
+from matinee.operators.weighted import predict_from_neighbors
 from matinee.plans.folder import DataFolder
 from matinee.plans.index import QUERIES
-from tests.support import assert_same_rows, rows_of, sql_result, statement_of
+from tests.support import assert_same_rows, rows_of, sample_folder, sql_result, statement_of
 
 
 @contextmanager
@@ -53,7 +54,8 @@ def test_results_stay_the_same_under_tiny_limits(spark, odd, monkeypatch, name):
     dense = "content" in name or "cold" in name
     monkeypatch.setattr(grid, "ENTRIES_PER_TILE", 130 if dense else 700)
     monkeypatch.setattr(grid, "MAX_UNFILTERED_COPIES", 0)
-    monkeypatch.setattr(search, "DEPTH_STEP", 3)
+    monkeypatch.setattr(search, "DEPTH_STEP", 12)
+    monkeypatch.setattr(neighbor_lists, "FRONT_GROWTH", 2)
     monkeypatch.setattr(matrix, "MOVIES_PER_PAGE", 8)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     with settings(spark, autoBroadcastJoinThreshold=-1, adaptive_coalescePartitions_enabled=False):
@@ -93,6 +95,57 @@ def test_communities_meet_in_few_tiles_of_a_large_grid(spark, monkeypatch):
     assert [routed.count() for routed in similarity.facing(tiles, vectors, vectors).values()] == [20_000, 20_000]
 
 
+def tile_loads(vectors):
+    """The entries routed to each tile of the similarity grid, and the products that they make there."""
+    tiles = grid.Grid.sparse(vectors, vectors)
+    left, right = (side.groupBy("block", "via").count() for side in similarity.facing(tiles, vectors, vectors).values())
+    meetings = left.toDF("block", "via", "l").join(right.toDF("block", "via", "r"), ["block", "via"]).groupBy("block")
+    loads = meetings.agg(F.expr("sum(l + r) AS entries"), F.expr("sum(l * r) AS products")).toPandas()
+    return loads, tiles.n_rows * tiles.n_columns
+
+
+def test_users_who_all_rated_the_same_movies_are_spread_over_all_tiles(spark, monkeypatch):
+    monkeypatch.setattr(grid, "parallelism", lambda session: 128)
+    vectors = spark.range(1_500 * 4_000).selectExpr("id div 4000 AS id", "id % 4000 AS via")
+    tiles = grid.Grid.sparse(vectors, vectors)
+    # All movies are alike, so a tile's share of one movie's entries is its share of them all.
+    for routed in similarity.facing(tiles, *[vectors.where("via = 0")] * 2).values():
+        sizes = routed.groupBy("block").count().toPandas()["count"] * 4_000
+        assert len(sizes) == 121 and sizes.max() < grid.ENTRIES_PER_TILE / 4
+
+
+def test_no_tile_of_a_very_large_grid_gets_much_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(grid, "parallelism", lambda session: 1_024)
+    loads, n_tiles = tile_loads(similarity.binary_vectors(DataFolder(spark, sample_folder("sf0.1")).cells()))
+    assert n_tiles == 1_024
+    assert loads.entries.max() < 5 * loads.entries.median() and loads.products.max() < 6 * loads.products.median()
+
+
+def test_likely_neighbours_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    folder = sample_folder("sf0.1")
+    true = QUERIES["top_neighbors"](spark, folder).where("rank <= 10").toPandas()
+    on_few_slots = QUERIES["approx_top_neighbors"](spark, folder).toArrow()
+    monkeypatch.setattr(grid, "parallelism", lambda session: 128)
+    assert_same_rows(QUERIES["approx_top_neighbors"](spark, folder), on_few_slots)
+    assert len(on_few_slots.to_pandas().merge(true, on=["user_id", "neighbor_id"])) > 0.9 * len(true)
+
+
+@pytest.mark.parametrize("n_hot", [90, 110])
+def test_any_number_of_hot_movies_is_set_aside(spark, n_hot):
+    cells = spark.range(n_hot * 1_000).selectExpr(
+        "id AS user_id", f"stack(2, id % {n_hot}, 5D, 1000 + id div 2, 1D) AS (movie_id, rating)"
+    )
+    ordinary, shares = neighbor_lists.split_blockbusters(similarity.centered_vectors(cells))
+    assert similarity.similarities(ordinary).count() == shares.count() == n_hot * 1_000
+
+
+def test_predicting_from_a_neighbour_table_runs_no_python(spark):
+    cells = spark.range(9).selectExpr("id div 3 AS user_id", "id % 3 AS movie_id", "double(id) AS rating")
+    neighbors = spark.range(2).selectExpr("id AS user_id", "id + 1 AS neighbor_id", "0.5D AS similarity")
+    plan = final_plan(predict_from_neighbors(cells.drop("rating"), neighbors, cells))
+    assert not [node for node in ("Python", "Arrow", "ExistingRDD") if node in plan]
+
+
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark):
     rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 4 > 0, 0, id) AS key", "xxhash64(id) % 1000000 AS value")
     joined = skew.lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.expr("sum(value * count) AS s"))
