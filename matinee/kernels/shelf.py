@@ -116,3 +116,23 @@ def best_matches(queries, items, excluded=None, *, cosine: bool, floor: float, r
     for found in shelf.shortlist(np.arange(len(limits)), scorer, limits, banned, floor, reach):
         best, ranks = arrays.best_per_row(found.row, found.col, found.score, limits, shelf.key)
         yield queries.id[found.row[best]], ranks, items.id[found.col[best]], found.score[best]
+
+
+def best_in_clusters(probes, queries, items, excluded, *, k: int) -> Iterator:
+    """As ``best_matches`` by dot product, each query seeing just the items of the clusters that it ``probes``."""
+    best, top = np.zeros((len(queries.id), k), np.int64), np.full((len(queries.id), k), -np.inf)
+    items, probes = items[np.lexsort((items.item, items.id))], probes[np.argsort(probes.other_id)]
+    banned = pair_keys(Columns(id=excluded.id, other_id=excluded.item), queries.id, items.item)
+    probing = arrays.positions(queries.id, probes.id)
+    for start, length in zip(*arrays.runs(probes.other_id)):
+        cols = np.arange(*np.searchsorted(items.id, probes.other_id[start] + np.arange(2)))
+        for rows in np.array_split(probing[start : start + length], length * len(cols) // SCORES_PER_BATCH + 1):
+            scores = queries.vector[rows].astype(float) @ items.vector[cols].T.astype(float)
+            scores[arrays.find(banned, rows[:, None] * len(items.id) + cols)[0]] = -np.inf
+            ids = np.hstack([best[rows], np.broadcast_to(items.item[cols], scores.shape)])
+            scores = np.hstack([top[rows], scores])
+            kept = np.argpartition(-scores, k - 1)[:, :k]
+            best[rows], top[rows] = np.take_along_axis(ids, kept, 1), np.take_along_axis(scores, kept, 1)
+    order = np.lexsort((best, -top))
+    row, place = np.nonzero(np.take_along_axis(top, order, 1) > -np.inf)
+    yield queries.id[row], place + 1, best[row, order[row, place]], top[row, order[row, place]]

@@ -7,6 +7,7 @@ three. The other functions therefore alternate over ``RatingBlocks``, with the s
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.ml.recommendation import ALS
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.kernels.factors import PARCEL_SCHEMA, BlockSolver, opposite, pack_ratings
-from matinee.operators.factor_model import FACTOR_KEYS, FACTOR_SCHEMA, AlsSettings, FactorModel
-from matinee.operators.grid import block_of, cogroup_blocks, map_blocks, parallelism
+from matinee.operators.factor_model import FACTOR_KEYS, FACTOR_SCHEMA, AlsSettings, FactorModel, entities_of
+from matinee.operators.grid import block_of, cogroup_blocks, map_blocks, parallelism, resident_blocks, visit_blocks
 from matinee.operators.matrix import PAIR, dense_ids, with_dense_ids
 from matinee.operators.skew import lookup
 from matinee.sources.scratch import materialize
@@ -28,9 +29,10 @@ STEPS_PER_CHECKPOINT = 10
 class RatingBlocks:
     """Ratings laid out twice, in blocks of users and in blocks of movies.
 
-    A half-step is one shuffle: each block solves its vectors and sends every vector once to each block
-    that needs it. Repeats of a pair are summed beforehand. An id with more pairs than half a block is
-    *hot*: its partners' blocks reduce its ratings to partial equations, so they never gather anywhere.
+    The ratings stay in place, and a half-step shuffles only vectors: each block solves its own and sends
+    every one once to each block that needs it. Repeats of a pair are summed beforehand. An id with more
+    pairs than half a block is *hot*: its partners' blocks reduce its ratings to partial equations, so
+    they never gather anywhere.
     """
 
     def __init__(self, interactions: DataFrame):
@@ -40,10 +42,11 @@ class RatingBlocks:
         self.n_blocks = _block_count(pairs, n_pairs)
         both_ways = pairs.selectExpr(
             "stack(2, true, user_id, movie_id, false, movie_id, user_id) AS (is_user, id, partner)", "n", "total"
-        ).selectExpr("*", self._block("id"), f"{block_of('partner', self.n_blocks)} AS partner_block")
-        self.hot = {"user": {}, "movie": {}}
+        )
+        partner_block = f"{block_of('partner', self.n_blocks)} AS partner_block"
+        both_ways = both_ways.selectExpr("*", self._block("id"), partner_block, "false AS remote")
         if n_pairs > PAIRS_PER_BLOCK // 2:
-            both_ways = self._set_hot_ids_aside(both_ways)
+            both_ways = _with_hot_ids_aside(both_ways)
         self.parcels = materialize(map_blocks(both_ways, self.n_blocks, pack_ratings, PARCEL_SCHEMA))
 
     def alternate(
@@ -54,38 +57,24 @@ class RatingBlocks:
         The other kind begins with its vectors in ``start``, and with seeded random ones where it has none.
         """
         models = tuple((settings.rank, settings.regularization) for settings in grid)
-        solver = BlockSolver(models, grid[0].seed, self.n_blocks, self.hot)
+        solver = BlockSolver(models, grid[0].seed)
         ratings = {kind: self.parcels.where(f"topic = '{kind}'") for kind in ("user", "movie")}
         kind = opposite(first)
-        # A block that holds only a hot id has no ratings of its own, but must still send that id's vector.
-        every_block = self.parcels.sparkSession.range(0, self.n_blocks, 1, 1).selectExpr("int(id)", "''", "binary('')")
-        parts = {"parcels": ratings[kind].union(every_block)}
+        parts = {"parcels": ratings[kind]}
         if start is not None:
             parts["given"] = start.side(kind).toDF("id", "factors").selectExpr("*", self._block("id"))
         mail = cogroup_blocks(parts, self.n_blocks, partial(solver.start, kind=kind), PARCEL_SCHEMA)
-        for step in range(1, n_steps):
+        with ExitStack() as kept:
+            ratings = {side: kept.enter_context(resident_blocks(rows, self.n_blocks)) for side, rows in ratings.items()}
+            for step in range(1, n_steps):
+                kind = opposite(kind)
+                kernel = partial(solver.step, kind=kind, keep=step == n_steps - 1)
+                mail = visit_blocks(mail, ratings[kind], self.n_blocks, kernel, PARCEL_SCHEMA)
+                if step % STEPS_PER_CHECKPOINT == 0:
+                    mail = materialize(mail)
             kind = opposite(kind)
-            kernel = partial(solver.step, kind=kind, keep=step == n_steps - 1)
-            mail = map_blocks(mail.union(ratings[kind]), self.n_blocks, kernel, PARCEL_SCHEMA)
-            if step % STEPS_PER_CHECKPOINT == 0:
-                mail = materialize(mail)
-        kind = opposite(kind)
-        kernel = partial(solver.finish, kind=kind)
-        return materialize(map_blocks(mail.union(ratings[kind]), self.n_blocks, kernel, FACTOR_SCHEMA))
-
-    def _set_hot_ids_aside(self, both_ways: DataFrame) -> DataFrame:
-        """Note the hot ids, of which each side has at most two per block, and drop their own copy of a pair.
-
-        A pair of two hot ids has no other block to live in, so it stays with both.
-        """
-        sizes = both_ways.groupBy("is_user", "block", "id").count()
-        hot = sizes.where(f"count > {PAIRS_PER_BLOCK // 2}").collect()
-        for row in hot:
-            self.hot["user" if row.is_user else "movie"].setdefault(row.block, []).append(row.id)
-        users, movies = ([row.id for row in hot if row.is_user == side] for side in (True, False))
-        own, partner = F.col("id"), F.col("partner")
-        stays = F.when(F.col("is_user"), ~own.isin(users) | partner.isin(movies))
-        return both_ways.where(stays.otherwise(~own.isin(movies) | partner.isin(users)))
+            kernel = partial(solver.finish, kind=kind)
+            return materialize(visit_blocks(mail, ratings[kind], self.n_blocks, kernel, FACTOR_SCHEMA))
 
     def _block(self, column: str) -> str:
         return f"{block_of(column, self.n_blocks)} AS block"
@@ -130,13 +119,15 @@ def newcomer_ratings(model: FactorModel, interactions: DataFrame) -> DataFrame:
 def fit_with_mllib(interactions: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """As ``fit``, by Spark ML on ids renumbered to 32 bits.
 
-    Ratings that Spark ML can't take go to ``fit``: none at all, too many ids, or a hot user or movie.
+    It starts from other random vectors, and so arrives at another model. One task holds all ratings of
+    a user or movie, so it doesn't suit a log with a hot one.
     """
-    ids = interactions.selectExpr("stack(2, 'user', user_id, 'movie', movie_id) AS (kind, entity_id)")
-    sizes = materialize(ids.groupBy(*FACTOR_KEYS).agg(F.expr("count(*) AS n_ratings")))
-    n_ids, n_ratings, largest = sizes.selectExpr("count(*)", "sum(n_ratings) div 2", "max(n_ratings)").first()
-    if not 0 < n_ids < 2**31 or largest > PAIRS_PER_BLOCK:
-        return fit(interactions, settings)
+    sizes = materialize(entities_of(interactions).groupBy(*FACTOR_KEYS).agg(F.expr("count(*) AS n_ratings")))
+    n_ids, n_ratings = sizes.selectExpr("count(*)", "sum(n_ratings) div 2").first()
+    if n_ids >= 2**31:
+        raise ValueError(f"Spark ML takes only 32-bit ids, too few for {n_ids} users and movies")
+    if not n_ids:
+        return FactorModel(sizes.withColumn("factors", F.array().cast("array<float>")), settings)
     users, movies = dense_ids(interactions)
     estimator = ALS(
         rank=settings.rank,
@@ -157,6 +148,22 @@ def fit_with_mllib(interactions: DataFrame, settings: AlsSettings = AlsSettings(
     return FactorModel(materialize(factors), settings)
 
 
+def _with_hot_ids_aside(both_ways: DataFrame) -> DataFrame:
+    """Reduce a hot id's own copies of its pairs to one note per partner block, and mark the other copies.
+
+    A pair of two hot ids has no other block to live in, so it stays with both.
+    """
+    hot = materialize(both_ways.groupBy("is_user", "id").count().where(f"count > {PAIRS_PER_BLOCK // 2}"))
+    n_hot, columns = hot.count(), both_ways.columns
+    marked = lookup(both_ways, hot.selectExpr("is_user", "id", "true AS hot"), ["is_user", "id"], table_rows=n_hot)
+    partners = hot.selectExpr("NOT is_user AS is_user", "id AS partner", "true AS hot_partner")
+    marked = lookup(marked, partners, ["is_user", "partner"], table_rows=n_hot).fillna(False)
+    notes = marked.where("hot AND NOT hot_partner").select("is_user", "id", "block", "partner_block").distinct()
+    notes = notes.selectExpr("*", "0L AS partner", "0L AS n", "0D AS total", "false AS remote")
+    kept = marked.where("hot_partner OR NOT hot").withColumn("remote", F.expr("hot_partner AND NOT hot"))
+    return kept.select(columns).unionByName(notes)
+
+
 def _block_count(ratings: DataFrame, size: int) -> int:
     worth_a_task = min(parallelism(ratings.sparkSession), size // MIN_PAIRS_PER_BLOCK + 1)
     return max(worth_a_task, math.ceil(size / PAIRS_PER_BLOCK))

@@ -54,6 +54,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def rmse(scored: pd.DataFrame, prediction: str = "prediction", rating: str = "rating") -> float:
+    """The root mean squared difference of two columns, where both have a value."""
+    return np.sqrt(((scored[prediction] - scored[rating]) ** 2).mean())
+
+
 def factors_of(model: FactorModel) -> dict[tuple[str, int], np.ndarray]:
     """A model's vectors by kind and id."""
     return {(row.kind, row.entity_id): np.array(row.factors) for row in model.factors.collect()}

@@ -6,21 +6,18 @@ import numpy as np
 import pytest
 
 from matinee.jobs import models
-from matinee.operators import als, matrix
+from matinee.operators import als, grid, matrix
+from matinee.operators.cluster_index import ClusterIndex
+from matinee.operators.factor_lists import FactorLists
 from matinee.operators.factor_model import AlsSettings, FactorModel
+from matinee.operators.search import best_matches
 from matinee.plans.folder import DataFolder
-from matinee.plans.index import QUERIES
 from matinee.sources.store import Store
-from tests.odd_tables import HOT_MOVIE, HOT_USER
-from tests.support import assert_solved, factors_of, rows_of, sample_folder
+from tests.support import assert_same_rows, assert_solved, factors_of, rmse, rows_of
 
 SMALL = AlsSettings(rank=6, iterations=2, regularization=0.05)
 
 
-def rmse(scored, prediction="prediction", rating="rating"):
-    return np.sqrt(((scored[prediction] - scored[rating]) ** 2).mean())
-
-
 def assert_same_factors(actual: FactorModel, expected: FactorModel):
     actual, expected = factors_of(actual), factors_of(expected)
     assert actual.keys() == expected.keys()
@@ -53,11 +50,18 @@ def test_user_vectors_solve_their_normal_equations_with_repeats_counted(data, mo
 
 def test_splitting_hot_users_and_movies_over_more_blocks_changes_nothing(data, model, monkeypatch):
     monkeypatch.setattr(als, "PAIRS_PER_BLOCK", 110)
-    hot = als.RatingBlocks(data.interactions()).hot
-    assert list(hot["user"].values()) == [[HOT_USER]] and HOT_MOVIE in sum(hot["movie"].values(), [])
     assert_same_factors(als.fit(data.interactions(), SMALL), model)
 
 
+def test_a_half_step_leaves_the_ratings_in_place(spark):
+    rows = spark.range(100).selectExpr("int(id % 5) AS block", "id")
+    with grid.resident_blocks(rows.where("id < 50"), 5) as resident:
+        counts = grid.visit_blocks(rows, resident, 5, lambda block: [([len(block.id)],)], "n int")
+        assert rows_of(counts) == [(30,)] * 5
+        plan = counts._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    assert "InMemoryTableScan" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_models_fitted_together_equal_those_fitted_alone(data, model):
     assert_same_factors(als.fit_grid(data.interactions(), [replace(SMALL, rank=3, regularization=1), SMALL])[1], model)
 
@@ -102,16 +106,22 @@ def test_lists_equal_a_full_scan(spark, data, model, saved, tmp_path):
     assert rows_of(lists.read("lists").select("user_id", "rank", "movie_id", "n_candidates")) == expected
 
 
-def test_approximate_lists_are_full_and_reach_their_recall(spark, tmp_path):
-    data = DataFolder(spark, sample_folder("sf0.01"))
-    trained = models.train_als(spark, data.path("ratings"), tmp_path / "model", settings=AlsSettings(iterations=3))
-    paths = data.path("movies"), data.path("ratings"), trained.root, tmp_path / "lists"
-    exact, rough = (
-        set(rows_of(models.als_recommend(spark, *paths, recall=recall).read("lists").select(matrix.PAIR)))
-        for recall in (1.0, 0.9)
-    )
-    assert len(rough) == len(exact)
-    assert 0.88 < len(rough & exact) / len(exact) < 0.95
+def test_a_user_is_scored_against_a_shrinking_share_of_a_growing_catalogue(spark):
+    def scored_per_user(n_movies):
+        vector = "transform(sequence(1, 4), axis -> float(xxhash64(id, axis) / 1e19)) AS vector"
+        movies, users = (spark.range(*ids).selectExpr("id", vector) for ids in ((0, n_movies), (-100, 0)))
+        index = ClusterIndex.build(movies, width=4)
+        n_probes = index.probes_for(users, best_matches(users, movies, 4, 10), recall=0.95)
+        return index.centers.count() + n_probes * n_movies / index.centers.count()
+
+    assert scored_per_user(32_000) < 5 * scored_per_user(2_000)
+
+
+def test_probing_all_clusters_gives_the_exact_lists(data, model, monkeypatch):
+    monkeypatch.setattr(grid, "ENTRIES_PER_TILE", 120)
+    lists = FactorLists(model, data.catalog(), data.interactions())
+    found = ClusterIndex.build(lists.movies, SMALL.rank).search(lists.users, 10, 1_000, lists.seen)
+    assert_same_rows(found.drop("other_id"), lists.exact().selectExpr("user_id AS id", "rank", "score"))
 
 
 def test_folding_in_adds_solved_users_and_leaves_the_rest(spark, data, model, saved):
@@ -149,23 +159,3 @@ def test_a_stopped_refresh_resumes_after_its_last_saved_iteration(spark, data, s
 def test_no_ratings_give_an_empty_model(spark, empty):
     ratings = DataFolder(spark, empty).interactions()
     assert als.fit(ratings, SMALL).factors.count() == als.fit_with_mllib(ratings, SMALL).factors.count() == 0
-
-
-def test_accuracy_of_the_default_model(spark, sample):
-    scored = QUERIES["als_holdout_job"](spark, sample).toPandas()
-    assert scored.rmse.unique() == pytest.approx([rmse(scored)])
-    assert scored.train_rmse[0] < 0.6 * scored.rating.std()
-    assert scored.prediction.corr(scored.rating) > 0.25
-
-
-def test_the_best_setting_of_the_grid_beats_the_mean(spark, sample):
-    results = QUERIES["als_grid_search"](spark, sample).toPandas().sort_values("rmse")
-    assert sorted(zip(results.n_factors, results.reg_pct)) == [(10, 1), (10, 10), (70, 1), (70, 10)]
-    assert results.is_best.tolist() == [True, False, False, False]
-    assert results.rmse.min() < 0.95 * results.baseline_rmse.min()
-
-
-def test_a_refreshed_model_fits_the_merged_ratings(spark, sample):
-    scored = QUERIES["als_warm_refresh"](spark, sample).toPandas()
-    assert scored.old_prediction.isna().any() and scored.prediction.notna().all()
-    assert rmse(scored) < min(0.2, rmse(scored, "old_prediction"))
