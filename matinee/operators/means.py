@@ -42,24 +42,15 @@ class MeanModel:
     @classmethod
     def save(cls, cells: DataFrame, version: Version) -> None:
         """Write the model of the given cells into a version being published."""
-        model = cls.fit(version.write("cells", cells))
-        version.write("users", model.users)
-        version.write("movies", model.movies)
+        model = cls.fit(version.write("cells", cells, bucket_by="user_id"))
+        version.write("users", model.users, bucket_by="user_id")
+        version.write("movies", model.movies, bucket_by="movie_id")
 
     @classmethod
-    def load(cls, version: Version) -> "MeanModel":
-        """The model saved in a version."""
-        return cls(version.read("cells"), version.read("users"), version.read("movies"))
-
-    def narrowed(self, pairs: DataFrame) -> "MeanModel":
-        """The part of the model that ``pairs`` need. For a few pairs, this scans it without a shuffle."""
-
-        def needed(table: DataFrame, *ids: str) -> DataFrame:
-            keys = [*self.by, *ids]
-            return table.join(pairs.select(keys).distinct(), keys, "left_semi")
-
-        tables = needed(self.cells, *PAIR), needed(self.users, "user_id"), needed(self.movies, "movie_id")
-        return MeanModel(*tables, self.by)
+    def load(cls, version: Version, pairs: DataFrame | None = None) -> "MeanModel":
+        """The model saved in a version or, without a shuffle and from few files, the part that ``pairs`` need."""
+        keys = {"cells": PAIR, "users": ["user_id"], "movies": ["movie_id"]}
+        return cls(*(version.read(name, pairs and pairs.select(ids)) for name, ids in keys.items()))
 
     def predict(self, pairs: DataFrame, own_rating: str | None = None) -> DataFrame:
         """Add three predictions, each null without cells, none of which sees the pair's ``own_rating``.

@@ -8,11 +8,11 @@ or removed, which also makes this safe on object stores. A store has one writer
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from matinee.sources import files
 
 MAX_INCREMENTS = 16
 REWRITE_SHARE = 0.1
+MIN_BUCKETS = 16
 
 _MANIFEST = "_MANIFEST.json"
 _MARKER = "_COMMITTED"
@@ -40,22 +41,47 @@ class Version:
         """The table's rows as of this version; with ``among``, those that match it in its key columns.
 
         The match comes before increments are merged, so a few keys never cause a shuffle of the table.
+        If it is bucketed by one of those columns, only the buckets of those keys are read.
         """
         if name not in self.tables:
             raise FileNotFoundError(f"No table {name!r} has been published at {self.root}")
-        keys, folders = self.tables[name]["keys"], self._folders(name)
-        layers = [self._scan(name, [folder]) for folder in folders] if keys else [self._scan(name, folders)]
+        table = self.tables[name]
+        keys, folders, buckets = table["keys"], table["folders"], None
+        if among is not None and table.get("bucket_by") in among.columns:
+            buckets = [bucket for (bucket,) in among.select(_bucket(table)).distinct().collect()]
+        groups = [[folder] for folder in folders] if keys else [folders]
+        layers = [self._scan(name, group, buckets) for group in groups]
         if among is not None:
             layers = [rows.join(among.distinct(), among.columns, "left_semi").select(rows.columns) for rows in layers]
         return _merge(layers, keys)
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table by ``rows``, and return them as stored."""
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), bucket_by: str | None = None
+    ) -> DataFrame:
+        """Replace the table by ``rows``, and return them as stored.
+
+        With ``bucket_by``, an id column, they and all later changes lie in folders by its hash.
+        """
+        self.tables[name] = {"keys": [], "folders": []}
+        if bucket_by:
+            n_buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MIN_BUCKETS)
+            self.tables[name] |= {"bucket_by": bucket_by, "n_buckets": n_buckets}
         return self._save(name, rows, earlier=[], partition_by=partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as stored."""
-        return self._save(name, rows, earlier=self._folders(name))
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to the table.
+
+        ``MAX_INCREMENTS`` folders of one generation are merged into one of the next. The folders, and
+        the times that a row is rewritten, thus grow only with the logarithm of the number of appends.
+        """
+        earlier = self.tables.get(name, {}).get("folders", [])
+        generations, generation = self.tables.get(name, {}).get("generations", [-1] * len(earlier)), 0
+        full = MAX_INCREMENTS - 1
+        while generations[-full:] == [generation] * full:
+            rows = rows.unionByName(self._scan(name, earlier[-full:]))
+            earlier, generations, generation = earlier[:-full], generations[:-full], generation + 1
+        self._save(name, rows.hint("rebalance") if generation else rows, earlier)
+        self.tables[name]["generations"] = [*generations, generation]
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows``, unique on their non-null ``keys``, replacing stored rows with equal keys.
@@ -63,7 +89,7 @@ class Version:
         Only ``rows`` are written. Once ``MAX_INCREMENTS`` have piled up they are merged into one, and
         into the base only if they have grown to ``REWRITE_SHARE`` of it.
         """
-        earlier = self._folders(name)
+        earlier = self.tables.get(name, {}).get("folders", [])
         if len(earlier) > MAX_INCREMENTS:
             n_base, n_changed = (self._scan(name, folders).count() for folders in (earlier[:1], earlier[1:]))
             kept = 1 if n_changed < REWRITE_SHARE * n_base else 0
@@ -71,22 +97,21 @@ class Version:
             earlier = earlier[:kept]
         self._save(name, rows, earlier, keys)
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self.tables[name]["schema"]))
-        return reader.parquet(*(f"{self.root}/{folder}/{name}" for folder in folders))
-
-    def _folders(self, name: str) -> list[str]:
-        return self.tables[name]["folders"] if name in self.tables else []
+    def _scan(self, name: str, folders: list[str], buckets: list[int] | None = None) -> DataFrame:
+        table, paths = self.tables[name], [f"{self.root}/{folder}/{name}" for folder in folders]
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        if buckets is not None:
+            wanted = f"_bucket={{{','.join(map(str, buckets))}}}"
+            paths = [found for path in paths for found in files.matches(self.spark, f"{path}/{wanted}")]
+        return reader.parquet(*paths, recursiveFileLookup="bucket_by" in table)
 
     def _save(self, name, rows, earlier, keys=(), partition_by=()) -> DataFrame:
-        path = f"{self.root}/{self.folder}/{name}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        self.tables[name] = {
-            "schema": rows.schema.jsonValue(),
-            "keys": list(keys),
-            "folders": [*earlier, self.folder],
-        }
-        return self.spark.read.schema(rows.schema).parquet(path)
+        entry = {"schema": rows.schema.jsonValue(), "keys": list(keys), "folders": [*earlier, self.folder]}
+        self.tables[name] = table = self.tables.get(name, {}) | entry
+        if "bucket_by" in table:
+            rows, partition_by = rows.withColumn("_bucket", _bucket(table)).hint("rebalance", "_bucket"), ["_bucket"]
+        rows.write.parquet(f"{self.root}/{self.folder}/{name}", partitionBy=list(partition_by) or None)
+        return self._scan(name, [self.folder])
 
 
 class Store:
@@ -115,11 +140,14 @@ class Store:
         """A table of the newest finished version."""
         return self.current().read(name)
 
-    @contextmanager
-    def publish(self, **report) -> Iterator[Version]:
+    def publish(self, **report) -> AbstractContextManager[Version]:
         """Open the next version, which inherits all tables and appears when the block ends cleanly."""
-        previous = self.latest()
-        number, tables = (previous.number + 1, previous.tables) if previous else (1, {})
+        return self.publish_after(self.latest(), **report)
+
+    @contextmanager
+    def publish_after(self, previous: Version | None, **report) -> Iterator[Version]:
+        """As ``publish``, for a writer that knows the latest version and needn't list them all."""
+        number, tables = (previous.number + 1, dict(previous.tables)) if previous else (1, {})
         folder = f"v{number:010d}-{uuid.uuid4().hex[:12]}"
         version = Version(self.spark, self.path, number, folder, tables, report)
         yield version
@@ -128,6 +156,10 @@ class Store:
         files.create_text(self.spark, f"{self.path}/{folder}/{_MARKER}", "")
 
 
+def _bucket(table: dict) -> Column:
+    return F.expr(f"pmod(xxhash64(bigint({table['bucket_by']})), {table['n_buckets']})")
+
+
 def _merge(layers: list[DataFrame], keys: list[str]) -> DataFrame:
     """Per key, the row of the last layer that has one. The first layer is large, and only filtered."""
     base, *increments = layers

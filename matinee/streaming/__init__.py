@@ -4,6 +4,7 @@ Each function takes streaming DataFrames and an ``output`` path, and returns the
 is kept below ``output``, so calling it again resumes without losing or repeating input. By default a
 query works off what has arrived and stops; ``every="1 minute"`` keeps it running.
 
-No input is too late by default. Where that makes Spark's state grow with the stream, a ``lateness``
-argument sets a watermark that bounds it, at the price of dropping what comes later.
+No input is too late by default, so Spark's state is kept in RocksDB. Where it grows with the stream, a
+``lateness`` argument sets a watermark that bounds it, at the price of dropping what comes later.
+Stored tables are bucketed by user or by movie, and a batch reads only the buckets that it touches.
 """

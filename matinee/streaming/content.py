@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.jobs.updates import merge_events, start_ratings, stored_cells
 from matinee.operators.content import GenreSpace
-from matinee.operators.matrix import valid_ratings
+from matinee.operators.matrix import latest_ratings, valid_ratings
 from matinee.operators.ranking import DEFAULT_LIST_SIZE
 from matinee.sources.store import Store, Version
 from matinee.streaming.sinks import into_store, landed
@@ -64,9 +64,9 @@ def _start_profiles(ratings: DataFrame, genres: GenreSpace, output: str) -> None
     store = Store(ratings.sparkSession, output)
     if store.latest() is None:
         with store.publish() as version:
-            start_ratings(version, ratings)
+            start_ratings(version, latest_ratings(ratings))
             weights = genres.profile_weights(stored_cells(version))
-            version.write("profiles", weights.withColumnRenamed("n_ratings", "n_movies"))
+            version.write("profiles", weights.withColumnRenamed("n_ratings", "n_movies"), bucket_by="user_id")
 
 
 def _update_profiles(events: DataFrame, genres: GenreSpace, version: Version) -> None:

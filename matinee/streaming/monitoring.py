@@ -13,16 +13,16 @@ from matinee.streaming.sinks import into_store, landed
 
 
 def monitor_errors(
-    feed: DataFrame, model: MeanModel, output: str, *, lateness: str | None = None, every: str | None = None
+    feed: DataFrame, predictor: Version, output: str, *, lateness: str | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the ``daily_errors`` of the movie means current. A redelivered event counts once."""
+    """Keep the ``daily_errors`` of the movie means saved in ``predictor`` current. A redelivered event counts once."""
     events = valid_ratings(feed).where("rating > 0").drop("ts")
     if lateness:
         events = events.withWatermark("received_at", lateness)
 
     def apply(batch: DataFrame, version: Version) -> None:
         batch = landed(batch, version)
-        scored = model.narrowed(batch).predict(batch)
+        scored = MeanModel.load(predictor, batch).predict(batch)
         terms = scored.withColumn("received_date", utc_date("unix_seconds(received_at)")).selectExpr(
             "received_date",
             "1L AS n_events",

@@ -14,13 +14,16 @@ _HOUR_MICROS = 3_600_000_000
 
 
 def answer_score_requests(
-    requests: DataFrame, model: MeanModel, output: str, *, every: str | None = None
+    requests: DataFrame, predictor: Version, output: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append each request's pooled ``prediction`` and the requester's ``own_rating`` to ``answers``, once."""
+    """Append each request's pooled ``prediction`` and the requester's ``own_rating`` to ``answers``, once.
+
+    ``predictor`` holds a saved ``MeanModel``.
+    """
 
     def apply(batch: DataFrame, version: Version) -> None:
         pairs = landed(batch, version)
-        version.append("answers", predict_pooled(pairs, model.narrowed(pairs)).drop("n_raters", "n_pooled"))
+        version.append("answers", predict_pooled(pairs, MeanModel.load(predictor, pairs)).drop("n_raters", "n_pooled"))
 
     return into_store(requests.select("request_id", *PAIR), output, apply, every)
 

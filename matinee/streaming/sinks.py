@@ -1,12 +1,23 @@
 """The two exactly-once sinks of the streaming jobs."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matinee.session import scoped_settings
+from matinee.sources import files
 from matinee.sources.store import Store, Version
 
+# State that no watermark bounds must not live on the heap. A session's own choices take precedence.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def into_store(
     stream: DataFrame,
@@ -18,20 +29,24 @@ def into_store(
     """Publish one store version per batch, which ``apply(batch, version)`` fills.
 
     All tables of a batch appear together. A batch that Spark replays after a stop is recognised by the
-    id in the latest version's report.
+    ids of its query and of itself in the latest version's report.
     """
-    store = Store(stream.sparkSession, output)
+    spark = stream.sparkSession
+    store = Store(spark, output)
+    latest = store.latest()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        latest = store.latest()
-        if latest and latest.report.get("batch_id") == batch_id:
+        nonlocal latest
+        query_id = json.loads(files.read_text(spark, f"{output}/progress/metadata"))["id"]
+        if latest and (latest.report.get("query_id"), latest.report.get("batch_id")) == (query_id, batch_id):
             # Stateful operators commit their state only once their output has been read.
             batch.count()
             return
-        with store.publish(batch_id=batch_id) as version:
+        with store.publish_after(latest, query_id=query_id, batch_id=batch_id) as version:
             apply(batch, version)
+        latest = version
 
-    return _start(stream.writeStream.outputMode(mode).foreachBatch(publish), output, every)
+    return _start(spark, stream.writeStream.outputMode(mode).foreachBatch(publish), output, every)
 
 
 def landed(batch: DataFrame, version: Version) -> DataFrame:
@@ -41,7 +56,8 @@ def landed(batch: DataFrame, version: Version) -> DataFrame:
 
 def into_files(stream: DataFrame, output: str, every: str | None) -> StreamingQuery:
     """Append the stream's rows to Parquet files, which ``read_appended`` reads."""
-    return _start(stream.writeStream.format("parquet").option("path", f"{output}/rows"), output, every)
+    writer = stream.writeStream.format("parquet").option("path", f"{output}/rows")
+    return _start(stream.sparkSession, writer, output, every)
 
 
 def read_appended(spark: SparkSession, output: str) -> DataFrame:
@@ -49,6 +65,7 @@ def read_appended(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/rows")
 
 
-def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+    with scoped_settings(spark, STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()

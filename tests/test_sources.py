@@ -4,10 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from matinee.operators.grid import map_blocks
 from matinee.sources import scratch, store
 from matinee.sources.lines import read_lines
 from matinee.sources.store import Store
-from matinee.sources.tables import read_catalog, read_ratings
+from matinee.sources.tables import read_catalog, read_movies, read_ratings
 from tests.support import rows_of
 
 
@@ -87,3 +88,30 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_appends_are_merged_in_generations(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_INCREMENTS", 3)
+    for number in range(13):
+        with Store(spark, tmp_path).publish() as version:
+            version.append("numbers", spark.range(number, number + 1))
+    assert version.tables["numbers"]["generations"] == [2, 1, 0]
+    assert rows_of(Store(spark, tmp_path).read("numbers")) == [(number,) for number in range(13)]
+
+
+def test_operators_leave_the_session_as_they_found_it(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    blocks = scratch.stage(session.range(3).selectExpr("0 AS block"), "blocks")
+    assert map_blocks(blocks, 1, lambda rows: [(rows.block,)], "block int").count() == 3
+    assert session.conf.getAll == before
+
+
+def test_exported_tables_read_back_as_they_were(spark, sample, tmp_path):
+    ratings, path = read_ratings(spark, f"{sample}/ratings.parquet").where("NOT isnan(rating)"), str(tmp_path / "log")
+    ratings.toDF("userId", "movieId", "rating", "timestamp").write.csv(path, header=True)
+    assert rows_of(read_ratings(spark, path)) == rows_of(ratings)
+    movies, path = read_movies(spark, f"{sample}/movies.parquet").fillna(""), str(tmp_path / "movies")
+    verbatim = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    movies.toDF("movieId", "title", "genres").write.csv(path, header=True, escape='"', **verbatim)
+    assert rows_of(read_movies(spark, path)) == rows_of(movies)
