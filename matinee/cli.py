@@ -8,7 +8,7 @@ from dataclasses import asdict
 
 from pyspark.sql.streaming import StreamingQuery
 
-from matinee.jobs import ingest, models, prepare, recommend, similarity_store, updates
+from matinee.jobs import ingest, list_upkeep, models, prepare, recommend, similarity_store, studies, updates
 from matinee.operators.factor_model import AlsSettings
 from matinee.plans.index import run_query
 from matinee.session import job_session
@@ -26,6 +26,8 @@ JOBS = {
     "als-fold-in": models.als_fold_in,
     "als-warm-refresh": models.als_warm_refresh,
     "blend": models.train_blend,
+    "learning-curve": studies.learning_curve,
+    "compare-recommenders": studies.compare_recommenders,
     "inspect-matrix": prepare.inspect_matrix,
     "split-random": prepare.write_random_split,
     "split-exact": prepare.write_exact_split,
@@ -38,6 +40,8 @@ JOBS = {
     "merge-rating-feed": updates.merge_rating_feed,
     "store-catalog": updates.store_catalog,
     "merge-movie-edits": updates.merge_movie_edits,
+    "publish-lists": list_upkeep.publish_lists,
+    "refresh-lists": list_upkeep.refresh_lists,
     "build-similarities": similarity_store.build_similarities,
     "refresh-similarities": similarity_store.refresh_similarities,
     "stream-rating-files": launch.rating_files,
@@ -66,10 +70,14 @@ OPTIONS = {
     "similarity_path": {"help": "where the user similarities are saved, or loaded from"},
     "rebuild": {"action": "store_true", "help": "build the store even if it exists"},
     "current": {"action": "store_true", "help": "train on one current rating per pair, not on the whole log"},
+    "evaluate": {"action": "store_true", "help": "also report the error on the held-out ratings"},
+    "mllib": {"action": "store_true", "help": "fit with Spark ML's estimator, which can't divide a hot user or movie"},
+    "train_percents": {"type": int, "nargs": "+", "help": "training shares to compare, in percent"},
     "ranks": {"type": int, "nargs": "+", "help": "numbers of factors to compare"},
     "regularizations": {"type": float, "nargs": "+", "help": "penalties to compare"},
     "iterations": {"type": int, "help": "ALS iterations"},
     "recall": {"type": float, "help": "share of the exact lists to aim for; below 1 is faster"},
+    "panel_size": {"type": int, "help": "users on whom the recall is measured"},
     "lateness": {"help": 'drop input later than this, such as "3 days", to bound the state'},
     "every": {"help": 'keep running, with a batch at this interval, such as "1 minute"'},
 }

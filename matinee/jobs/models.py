@@ -22,20 +22,26 @@ from matinee.sources.tables import read_catalog, read_ratings
 
 
 def train_als(
-    spark: SparkSession, ratings_path: str, output: str, *, settings: AlsSettings = AlsSettings(), current: bool = False
+    spark: SparkSession,
+    ratings_path: str,
+    output: str,
+    *,
+    settings: AlsSettings = AlsSettings(),
+    current: bool = False,
+    mllib: bool = False,
 ) -> Version:
     """Fit the factor model on all valid ratings, or on just the ``current`` ones, and save its ``factors``."""
-    ratings = read_ratings(spark, ratings_path)
+    ratings, fit = read_ratings(spark, ratings_path), als.fit_with_mllib if mllib else als.fit
     with Store(spark, output).publish() as version:
-        als.fit(matrix.cells(ratings) if current else matrix.to_interactions(ratings), settings).save(version)
+        fit(matrix.cells(ratings) if current else matrix.to_interactions(ratings), settings).save(version)
     return version
 
 
 def als_holdout(
-    spark: SparkSession, ratings_path: str, output: str, *, settings: AlsSettings = AlsSettings()
+    spark: SparkSession, ratings_path: str, output: str, *, settings: AlsSettings = AlsSettings(), fraction: float = 0.8
 ) -> Version:
     """Fit on the training side of a split, write the held-out ``predictions`` and report both errors."""
-    ratings = _split(spark, ratings_path, settings.seed)
+    ratings = _split(spark, ratings_path, fraction, settings.seed)
     model = als.fit(split.sides(ratings)[0], settings)
     scored = materialize(model.predict(ratings))
     errors = scored.agg(
@@ -57,11 +63,12 @@ def als_grid_search(
     ranks: Sequence[int] = (10, 70),
     regularizations: Sequence[float] = (0.01, 0.1),
     iterations: int = 20,
+    fraction: float = 0.8,
     seed: int = 0,
 ) -> Version:
     """Compare ranks and penalties on one split. ``results`` marks the lowest error, then the simplest model."""
     grid = [AlsSettings(rank, iterations, penalty, seed) for rank in ranks for penalty in regularizations]
-    train, test = split.sides(_split(spark, ratings_path, seed))
+    train, test = split.sides(_split(spark, ratings_path, fraction, seed))
     mean = train.selectExpr("avg(rating)").first()[0] or 0.0
     errors = (
         model.predict(test).agg(
@@ -91,11 +98,12 @@ def als_recommend(
     k: int = DEFAULT_LIST_SIZE,
     users: Users = None,
     recall: float = 1.0,
+    panel_size: int = 1_000,
 ) -> Version:
     """Publish ``lists`` of each user's best unrated movies by a saved model; approximate if ``recall`` < 1."""
     catalog, ratings = read_catalog(spark, movies_path), matrix.to_interactions(read_ratings(spark, ratings_path))
     search = FactorLists(FactorModel.load(Store(spark, model_path).current()), catalog, ratings, users)
-    lists = search.exact(k) if recall >= 1 else search.approximate(k, recall)
+    lists = search.exact(k) if recall >= 1 else search.approximate(k, recall, panel_size)
     with Store(spark, output).publish() as version:
         version.write("lists", attach_titles(lists, catalog))
     return version
@@ -162,5 +170,5 @@ def train_blend(spark: SparkSession, ratings_path: str, output: str, *, seed: in
     return version
 
 
-def _split(spark: SparkSession, ratings_path: str, seed: int) -> DataFrame:
-    return materialize(split.split_random(matrix.to_interactions(read_ratings(spark, ratings_path)), seed=seed))
+def _split(spark: SparkSession, ratings_path: str, fraction: float, seed: int) -> DataFrame:
+    return materialize(split.split_fraction(matrix.to_interactions(read_ratings(spark, ratings_path)), fraction, seed))

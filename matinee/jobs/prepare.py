@@ -50,9 +50,11 @@ def write_dense_index(spark: SparkSession, ratings_path: str, output: str) -> Ve
     return version
 
 
-def inspect_matrix(spark: SparkSession, ratings_path: str, output: str, *, n: int = 10, seed: int = 0) -> Version:
+def inspect_matrix(
+    spark: SparkSession, ratings_path: str, output: str, *, n: int = 10, fraction: float = 0.8, seed: int = 0
+) -> Version:
     """Report the matrix shape and the split sizes, and write the ``n`` greatest training ``entries``."""
-    ratings = split.split_random(matrix.to_interactions(read_ratings(spark, ratings_path)), seed=seed)
+    ratings = split.split_fraction(matrix.to_interactions(read_ratings(spark, ratings_path)), fraction, seed)
     sizes = (F.expr(f"count_if(side = '{side}') AS n_{side}") for side in ("train", "test"))
     figures = matrix.matrix_stats(ratings, *sizes).drop("n_ratings").first().asDict()
     entries = matrix.top_entries(split.sides(ratings)[0], n)

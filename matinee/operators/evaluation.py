@@ -5,6 +5,7 @@ a prediction of 0, and ``rmse_covered`` leaves it out.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -136,10 +137,36 @@ def _with_earlier(sums: DataFrame, group: str, time: str, prefix: str) -> DataFr
     return sums.selectExpr("*", *earlier)
 
 
+def liked_movies(test: DataFrame, liked_from: float = 4.0) -> DataFrame:
+    """The distinct pairs with any held-out rating of at least ``liked_from``."""
+    return test.where(F.col("rating") >= liked_from).select(*PAIR).distinct()
+
+
+def compare_lists(lists: dict[str, DataFrame], liked: DataFrame, k: int) -> DataFrame:
+    """For each user with ``liked_movies``: how many, and ``<name>_movies`` and ``<name>_ndcg`` for each list.
+
+    A liked movie gains ``1 / log2(rank + 1)``, and the sum is divided by the most that ``k`` places can
+    gain. A user without a list has no movies and gains 0.
+    """
+    entries = (rows.select(*PAIR, "rank", F.lit(name).alias("list")) for name, rows in lists.items())
+    judged = reduce(DataFrame.union, entries).join(liked.withColumn("gain", F.lit(1.0)), PAIR, "left")
+    results = judged.groupBy("user_id").pivot("list", list(lists))
+    results = results.agg(
+        F.expr("sort_array(collect_list(struct(rank, movie_id))).movie_id AS movies"),
+        F.expr("sum(gain / log2(rank + 1)) AS gain"),
+    )
+    ideal = f"aggregate(sequence(1, least(n_relevant, {k:d})), 0D, (gain, rank) -> gain + 1 / log2(rank + 1))"
+    users = liked.groupBy("user_id").agg(F.expr("count(*) AS n_relevant"))
+    return users.join(results, "user_id", "left").selectExpr(
+        *users.columns,
+        *(f"coalesce({name}_movies, array()) AS {name}_movies" for name in lists),
+        *(f"coalesce({name}_gain, 0) / {ideal} AS {name}_ndcg" for name in lists),
+    )
+
+
 def ranking_quality(lists: DataFrame, users: DataFrame, test: DataFrame, liked_from: float = 4.0) -> DataFrame:
     """For each of ``users`` who liked a held-out movie: how many their list finds, and how early."""
-    liked = test.where(F.col("rating") >= liked_from).select(*PAIR).distinct()
-    found = liked.join(lists.select(*PAIR, "rank"), PAIR, "left").groupBy("user_id")
+    found = liked_movies(test, liked_from).join(lists.select(*PAIR, "rank"), PAIR, "left").groupBy("user_id")
     quality = found.agg(
         F.expr("count(*) AS n_relevant"),
         F.expr("count(rank) AS hits"),

@@ -33,6 +33,16 @@ def attach_titles(ranked: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup(ranked, catalog.select("movie_id", "title"), "movie_id").select(*ranked.columns, "title")
 
 
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each movie in either of a user's lists, with its ``old_rank``, its new row and the ``outcome``."""
+    both = old.selectExpr("user_id", "movie_id", "rank AS old_rank").join(new, ["user_id", "movie_id"], "full")
+    return both.selectExpr(
+        "*",
+        """CASE WHEN old_rank IS NULL THEN 'entered' WHEN rank IS NULL THEN 'left'
+                WHEN rank != old_rank THEN 'moved' ELSE 'same' END AS outcome""",
+    )
+
+
 def merge_tile_lists(found: DataFrame, n_tiles: int, k: int | None, rounded: bool = True) -> DataFrame:
     """Merge the lists ``(id, rank, other_id, score)`` that ``n_tiles`` tiles each found for every id.
 

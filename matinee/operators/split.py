@@ -7,6 +7,7 @@ they give the same answer under any partitioning, and again when a lost task is
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ _COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 _SHUFFLE_ORDER = {"digest": "string", "ts": "long", "rating": "double", "user_id": "long", "movie_id": "long"}
 
 
+class SplitStats(NamedTuple):
+    """The ``shape`` of a matrix indexed by the raw ids, and the sizes of the two sides."""
+
+    shape: list[int | None]
+    n_train: int
+    n_test: int
+
+
 def split_random(ratings: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 0) -> DataFrame:
     """Add each row's ``bucket`` and its ``side``, in about the given proportions. A pair stays together."""
     train, test = weights
@@ -27,8 +36,18 @@ def split_random(ratings: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed
     return ratings.withColumn("bucket", pair_bucket(seed)).withColumn("side", _side(F.expr(f"bucket < {cut}")))
 
 
+def split_fraction(ratings: DataFrame, fraction: float = 0.8, seed: int = 0) -> DataFrame:
+    """``split_random`` with about ``fraction`` of the pairs in training."""
+    return split_random(ratings, (fraction, 1 - fraction), seed)
+
+
 def split_exact(ratings: DataFrame, fraction: float = 0.8, seed: int = 0) -> DataFrame:
-    """Valid log rows with their ``side``: exactly ``floor(fraction * n)`` of them train.
+    """Valid log rows with their ``side``: exactly ``floor(fraction * n)`` of them train."""
+    return split_exact_with_stats(ratings, fraction, seed)[0]
+
+
+def split_exact_with_stats(ratings: DataFrame, fraction: float = 0.8, seed: int = 0) -> tuple[DataFrame, SplitStats]:
+    """``split_exact``, and what it learns about the log on the way.
 
     The rows are never sorted. A histogram of the digests finds the stretch where the cut falls, and
     that stretch gives the first test row. Every other row just compares itself with it.
@@ -36,10 +55,17 @@ def split_exact(ratings: DataFrame, fraction: float = 0.8, seed: int = 0) -> Dat
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie from 0 to 1, not {fraction}")
     rows = ratings.select(*_COLUMNS, pair_digest(seed).alias("digest"))
-    histogram = sorted(rows.groupBy(F.expr("left(digest, 3)")).count().collect())
-    sizes = [size for _, size in histogram]
-    stretch, position = locate(sizes, training_size(sum(sizes), fraction))
-    if stretch == len(sizes):
+    stretches = rows.groupBy(F.expr("left(digest, 3)")).agg(F.count("*"), F.max("user_id"), F.max("movie_id"))
+    histogram = sorted(stretches.collect())
+    n_rows = sum(row[1] for row in histogram)
+    shape = [max((row[column] + 1 for row in histogram), default=None) for column in (2, 3)]
+    n_train = training_size(n_rows, fraction)
+    return _cut(rows, histogram, n_train), SplitStats(shape, n_train, n_rows - n_train)
+
+
+def _cut(rows: DataFrame, histogram: list, n_train: int) -> DataFrame:
+    stretch, position = locate([row[1] for row in histogram], n_train)
+    if stretch == len(histogram):
         return rows.selectExpr(*_COLUMNS, "'train' AS side")
 
     nearby = rows.where(f"left(digest, 3) = '{histogram[stretch][0]}'").groupBy(*_SHUFFLE_ORDER).count()
@@ -50,7 +76,7 @@ def split_exact(ratings: DataFrame, fraction: float = 0.8, seed: int = 0) -> Dat
         return rows.select(*_COLUMNS, _side(key < cut_key))
 
     # The cut falls among identical rows. Nothing tells those apart, so they are counted out afresh.
-    copies = ratings.sparkSession.range(cut["count"])
+    copies = rows.sparkSession.range(cut["count"])
     copies = copies.select(*(cut_values[name] for name in _COLUMNS), _side(F.col("id") < training_copies))
     return rows.where(key != cut_key).select(*_COLUMNS, _side(key < cut_key)).union(copies)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.jobs import models
+from matinee.jobs import models, studies
 from matinee.operators import evaluation, matrix, split, weighted
 from matinee.operators.similarity import centered_vectors
 from matinee.plans import sql
@@ -167,3 +167,16 @@ SELECT movie_id, count(rank) AS n_lists, min(rank) AS best_rank,
        coalesce(count(rank) / nullif((SELECT count(DISTINCT user_id) FROM lists), 0), 0) AS list_share,
        (SELECT count(DISTINCT user_id) FROM valid WHERE valid.movie_id = movies.movie_id) AS n_raters
 FROM movies LEFT JOIN lists USING (movie_id) GROUP BY movies.movie_id"""
+
+
+def learning_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out errors of three predictors when 20, 50 and 80 percent of the cells train."""
+    data = DataFolder(spark, data_dir)
+    return studies.learning_curve(spark, data.path("ratings"), data.output("curve")).read("errors")
+
+
+def recommender_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's top tens by genres, by neighbours and by factors, judged by the held-out movies that they liked."""
+    data = DataFolder(spark, data_dir)
+    paths = data.path("movies"), data.path("ratings"), data.output("comparison")
+    return studies.compare_recommenders(spark, *paths, vocabulary=data.vocabulary()).read("users")

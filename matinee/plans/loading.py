@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.jobs import ingest, updates
+from matinee.jobs import ingest, list_upkeep, updates
 from matinee.operators import catalog, matrix
 from matinee.plans import sql
 from matinee.plans.folder import DataFolder
@@ -107,3 +107,28 @@ WITH winners AS (
     QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY edited_at DESC NULLS LAST, edit_id DESC) = 1)
 SELECT movie_id, title, genres, edit_id FROM winners WHERE edit_kind = 'upsert'
 UNION ALL SELECT movie_id, title, genres, NULL FROM movies ANTI JOIN winners USING (movie_id)"""
+
+
+def list_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What enters, leaves and moves in the published genre lists when the feed and the edits are merged."""
+    data = DataFolder(spark, data_dir)
+    output = data.output("lists")
+    list_upkeep.publish_lists(spark, data.path("movies"), data.path("ratings"), output, vocabulary=data.vocabulary())
+    return list_upkeep.refresh_lists(spark, data.path("movie_edits"), data.path("rating_feed"), output).read("changes")
+
+
+def _unseen_lists(log: str, movies: str) -> str:
+    return f"""
+    WITH {sql.cells_of(log)},
+         {sql.genres_of(f"SELECT movie_id, unnest(string_split(genres, '|')) AS name FROM {movies}")},
+         {sql.affinity("cells")}, unseen AS (FROM affinity ANTI JOIN cells USING (user_id, movie_id))
+    {sql.titled_lists("unseen", movies)}"""
+
+
+LIST_REFRESH_JOB_SQL = f"""
+WITH {sql.VALID}, {sql.MERGED}, edited AS ({CATALOG_UPSERT_SQL}),
+     a AS ({_unseen_lists("valid", "movies")}), b AS ({_unseen_lists("merged", "edited")})
+SELECT user_id, movie_id, a.rank AS old_rank, b.rank, b.score, b.title,
+       CASE WHEN a.rank IS NULL THEN 'entered' WHEN b.rank IS NULL THEN 'left'
+            WHEN a.rank <> b.rank THEN 'moved' ELSE 'same' END AS outcome
+FROM a FULL JOIN b USING (user_id, movie_id)"""

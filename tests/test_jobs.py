@@ -5,8 +5,8 @@ import json
 import pytest
 
 from matinee import cli
-from matinee.jobs import ingest, recommend, similarity_store, updates
-from matinee.operators import catalog, similarity
+from matinee.jobs import ingest, list_upkeep, recommend, similarity_store, updates
+from matinee.operators import catalog, matrix, similarity
 from matinee.plans.folder import DataFolder
 from matinee.sources.store import Store, Version
 from tests import odd_tables
@@ -41,6 +41,7 @@ def csv_paths(tmp_path):
         ("content-based", [], {}),
         ("content-threshold", ["--pair", "1", "99"], {"genre_matrix": [13, 19], "pair_score": None}),
         ("weighted-cf", ["--rule", "above"], {"rating_matrix": [9, 11], "n_test": 12}),
+        ("weighted-cf", ["--fraction", "0.5", "--pair", "1", "99"], {"n_test": 30, "pair_prediction": 0}),
     ],
 )
 def test_recommenders_run_from_the_command_line(spark, csv_paths, capsys, monkeypatch, job, options, reported):
@@ -52,11 +53,59 @@ def test_recommenders_run_from_the_command_line(spark, csv_paths, capsys, monkey
     assert all(title == f"Movie, No. {movie}" for _, _, movie, _, title in lists)
 
 
-def test_model_settings_come_from_the_command_line(spark, csv_paths, capsys, monkeypatch):
+@pytest.fixture
+def report_of(spark, capsys, monkeypatch):
+    def run(*arguments) -> dict:
+        cli.main(arguments)
+        return json.loads(capsys.readouterr().out)
+
     monkeypatch.setattr(cli, "job_session", lambda name: spark)
-    cli.main(["als-train", *csv_paths[1:], "--rank", "2", "--iterations", "1"])
-    expected = {"rank": 2, "iterations": 1, "regularization": 0.01, "seed": 0}
-    assert json.loads(capsys.readouterr().out)["settings"] == expected
+    return run
+
+
+def test_the_training_share_comes_from_the_command_line(spark, csv_paths, report_of):
+    assert report_of("inspect-matrix", *csv_paths[1:], "--fraction", "1")["n_train"] == 60
+    assert report_of("pooled-cf", *csv_paths, "--fraction", "0")["n_test"] == 60
+    assert report_of("als-holdout", *csv_paths[1:], "--fraction", "1", "--iterations", "1")["rmse"] is None
+    report_of("content-based", *csv_paths, "--fraction", "0")
+    assert Store(spark, csv_paths[2]).read("lists").count() == 0
+
+
+def test_the_weighted_job_reports_its_error(data, odd, tmp_path, report_of):
+    report = report_of("weighted-cf", data.path("movies"), data.path("ratings"), str(tmp_path), "--evaluate")
+    assert report["rmse"] == pytest.approx(sql_result(statement_of("weighted_holdout_rmse"), odd)["rmse"][0].as_py())
+
+
+def test_studies_run_from_the_command_line(spark, csv_paths, report_of):
+    quick = "--rank", "2", "--iterations", "1"
+    curve = report_of("learning-curve", *csv_paths[1:], *quick, "--train-percents", "100", "--pair", "1", "3")
+    assert [(row["n_train"], row["n_test"], row["rmse_als"]) for row in curve["errors"]] == [(60, 0, None)]
+    whole = report_of("weighted-cf", *csv_paths, "--fraction", "1", "--pair", "1", "3")
+    assert curve["pair_predictions"] == {"100": pytest.approx(whole["pair_prediction"])}
+    comparison = report_of("compare-recommenders", *csv_paths, *quick, "--k", "3", "--fraction", "0.5")
+    users = Store(spark, csv_paths[2]).read("users").toPandas()
+    assert comparison["mean_ndcg"]["content"] == pytest.approx(users.content_ndcg.mean())
+    assert users.content_movies.map(len).max() == 3
+
+
+def test_a_list_refresh_is_whole_or_absent_and_may_be_repeated(spark, data, tmp_path, monkeypatch):
+    def refresh():
+        return list_upkeep.refresh_lists(spark, data.path("movie_edits"), data.path("rating_feed"), tmp_path)
+
+    first = list_upkeep.publish_lists(spark, data.path("movies"), data.path("ratings"), tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(list_upkeep, "list_changes", stop)
+        refresh()
+    assert Store(spark, tmp_path).current().tables == first.tables
+    once, twice = refresh(), refresh()
+    assert_same_rows(twice.read("lists"), once.read("lists"))
+    assert [found.read("changes").select("outcome").distinct().count() for found in (once, twice)] == [4, 1]
+
+
+@pytest.mark.parametrize("solver", [[], ["--mllib"]])
+def test_model_settings_come_from_the_command_line(csv_paths, report_of, solver):
+    report = report_of("als-train", *csv_paths[1:], "--rank", "2", "--iterations", "1", *solver)
+    assert report["settings"] == {"rank": 2, "iterations": 1, "regularization": 0.01, "seed": 0}
 
 
 def test_the_pooled_job_reports_a_pair_and_reuses_saved_similarities(spark, data, tmp_path, monkeypatch):
@@ -128,7 +177,7 @@ def test_a_similarity_store_is_loaded_refreshed_and_rebuilt(spark, data, tmp_pat
     first = build()
     assert build().folder == first.folder
     everything = data.ratings().union(data.table("rating_feed").select(data.ratings().columns))
-    rebuilt = similarity_store.load_or_build(everything, tmp_path / "rebuilt")
+    rebuilt = similarity_store.load_or_build(matrix.latest_ratings(everything), tmp_path / "rebuilt")
     for _ in range(2):
         refreshed = similarity_store.refresh_similarities(spark, data.path("rating_feed"), first.root)
         assert rows_of(similarity_store.stored_pairs(refreshed)) == rows_of(rebuilt.read("pairs"))
