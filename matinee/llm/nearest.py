@@ -32,7 +32,7 @@ class VectorIndex:
     Both the indexed table and the queries are rows of ``(vec_id, embedding)``; other columns are
     ignored. A row takes no part if its id is null, or its vector is null, empty, zero or holds a null or
     non-finite value. Vectors are compared only with those of the same length. Of several rows with one
-    id and length, the one whose vector has the least hash counts.
+    id and length, the one with the least vector counts.
     """
 
     trees: DataFrame
@@ -57,7 +57,7 @@ class VectorIndex:
 
     def recall_by_factor(self, queries: DataFrame, k: int = 10, panel_size: int = 100) -> dict[float, float]:
         """The share of the brute-force neighbours that each of ``FACTORS`` finds for a panel of the queries."""
-        panel = stage(_usable(queries).orderBy(F.xxhash64("id"), "content").limit(panel_size), "panel")
+        panel = stage(_usable(queries).orderBy(F.xxhash64("id"), "width").limit(panel_size), "panel")
         found = {factor: set() for factor in (BRUTE_FORCE, *FACTORS)}
         for row in self._lists(panel, k, list(found)).collect():
             found[row.factor].add((row.query_id, row.vec_id))
@@ -87,9 +87,8 @@ class VectorIndex:
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, value -> coalesce(abs(value) < double('inf'), false))"
     usable = vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, value -> value != 0)")
-    return usable.selectExpr(
-        "bigint(vec_id) AS id", "embedding AS vector", "size(embedding) AS width", "xxhash64(embedding) AS content"
-    )
+    points = usable.selectExpr("bigint(vec_id) AS id", "size(embedding) AS width", "embedding")
+    return points.groupBy("id", "width").agg(F.min("embedding").alias("vector"))
 
 
 def _n_groups(points: DataFrame, values_per_group: int) -> dict[int, int]:
@@ -103,11 +102,6 @@ def _by_width(numbers: dict[int, int]) -> str:
     return f"try_element_at(map({entries}), width)" if numbers else "int(NULL)"
 
 
-def _one_per_id(points: pa.Table) -> pa.Table:
-    points = points.sort_by([("id", "ascending"), ("content", "ascending")])
-    return points.take(np.unique(points["id"].to_numpy(), return_index=True)[1])
-
-
 def _in_double(points: pa.Table) -> Columns:
     columns = from_arrow(points)
     columns.vector = columns.vector.astype(np.float64)
@@ -115,7 +109,7 @@ def _in_double(points: pa.Table) -> Columns:
 
 
 def _plant(shard: pa.Table) -> pa.Table:
-    shard = _one_per_id(shard)
+    shard = shard.sort_by("id")
     order, radius = vantage_tree.build(_in_double(shard).vector)
     columns = dict(zip(shard.column_names, shard.take(order).columns))
     return pa.table(columns | {"place": np.arange(len(order)), "radius": radius})
@@ -124,7 +118,7 @@ def _plant(shard: pa.Table) -> pa.Table:
 def _search_tile(tree: pa.Table, block: pa.Table, k: int, factors: list[float]) -> pa.Table:
     found = [Columns(factor=np.zeros(0), query_id=np.zeros(0, int), vec_id=np.zeros(0, int), score=np.zeros(0))]
     if len(tree) and len(block):
-        tree, block = _in_double(tree.sort_by("place")), _in_double(_one_per_id(block))
+        tree, block = _in_double(tree.sort_by("place")), _in_double(block)
         n_searches = len(block.id) * len(factors)
         for first in range(0, n_searches, QUERIES_PER_SEARCH):
             row, choice = np.divmod(np.arange(first, min(first + QUERIES_PER_SEARCH, n_searches)), len(factors))
