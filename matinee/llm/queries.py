@@ -45,7 +45,7 @@ def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to runs of fifty that an earlier one holds, and a digest of the rest."""
-    kept = substrings.remove_repeats(read_table(spark, data_dir, "documents"), min_words=50)
+    kept = substrings.remove_repeats(read_table(spark, data_dir, "documents"), min_words=50).fillna({"text": ""})
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
@@ -73,7 +73,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> GatedAttention | None:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether it was held out."""
+    """Each document's quality score and predicted label, and whether it was held out."""
     scored = quality.score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir), 0.7)
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
 

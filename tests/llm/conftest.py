@@ -1,10 +1,23 @@
-"""The sample documents, as rows."""
+"""A data folder with the sample corpus and, after it, awkward rows."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.llm.corpora import ODD_TEXTS
+
+
+@pytest.fixture(scope="session")
+def corpus(sample, tmp_path_factory) -> str:
+    folder, texts = tmp_path_factory.mktemp("corpus"), ODD_TEXTS * 2
+    for name, key, column in (("documents", "doc_id", "text"), ("pages", "page_id", "html")):
+        odd = pa.table({key: range(2**40, 2**40 + len(texts)), column: texts})
+        rows = pa.concat_tables([pq.read_table(f"{sample}/{name}.parquet"), odd], promote_options="default")
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
 
 @pytest.fixture(scope="session")
-def sample_texts(sample) -> dict[int, str]:
-    table = pq.read_table(f"{sample}/documents.parquet")
+def corpus_texts(corpus) -> dict[int, str | None]:
+    table = pq.read_table(f"{corpus}/documents.parquet")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))

@@ -79,9 +79,9 @@ def test_a_piece_that_cannot_fit_is_an_error(spark, length):
         packing.pack(spark.createDataFrame([(1, 0, length)], "doc_id bigint, piece int, length bigint"), capacity=10)
 
 
-def test_sample_documents(spark, sample, sample_texts):
-    packed = queries.packed_pieces(spark, sample)
-    expected = [(*place, zlib.crc32(ids)) for *place, ids in plain_pieces(sample_texts.items(), 4096)]
+def test_sample_documents(spark, corpus, corpus_texts):
+    packed = queries.packed_pieces(spark, corpus)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in plain_pieces(corpus_texts.items(), 4096)]
     assert rows_of(packed.drop("sequence_id", "offset")) == sorted(expected)
     filled = fills(packed.collect(), 4096)
     assert len(filled) <= filled.total() // 4096 + 2

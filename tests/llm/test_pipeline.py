@@ -1,6 +1,6 @@
 """The corpus pipeline stage by stage, and all ready-made corpus queries on empty tables."""
 
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 import corpus_pipeline
 from matinee.llm import queries
@@ -10,14 +10,6 @@ from tests.llm.corpora import odd_documents, with_clashing_columns
 from tests.support import sample_folder
 
 
-@pytest.fixture(scope="module")
-def no_rows(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("no-rows")
-    for name, schema in SCHEMAS.items():
-        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 def test_each_stage_removes_its_own_kind_of_waste(spark):
     folder = sample_folder("sf0.01")
     good = read_table(spark, folder, "labels").where("quality = 1")
@@ -43,16 +35,18 @@ def test_each_stage_removes_its_own_kind_of_waste(spark):
     assert {row.doc_id for row in kept[3]} == {100, 103, 105}
 
 
-def test_sample_documents_end_in_full_sequences(spark, sample, sample_texts):
+def test_sample_documents_end_in_full_sequences(spark, sample):
     pieces = corpus_pipeline.run(spark, sample).toPandas()
     filled = pieces.groupby("sequence_id").length.sum()
     assert filled.max() <= 4096 and len(filled) <= filled.sum() // 4096 + 2
-    assert 0.6 < pieces.doc_id.nunique() / len(sample_texts) < 0.95
+    assert 0.6 < pieces.doc_id.nunique() / read_table(spark, sample, "documents").count() < 0.95
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    everything = [
+        corpus_pipeline.run,
         queries.simhash_groups,
         queries.warc_captures,
         queries.substring_dedup,
@@ -61,8 +55,6 @@ def test_sample_documents_end_in_full_sequences(spark, sample, sample_texts):
         queries.quality_scores,
         queries.packed_pieces,
         queries.nearest_vectors,
-        corpus_pipeline.run,
-    ],
-)
-def test_empty_tables(spark, no_rows, query):
-    assert query(spark, no_rows).collect() == []
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        assert not any(pool.map(lambda query: query(spark, str(tmp_path)).collect(), everything))

@@ -92,6 +92,6 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(kept.select("doc_id", "text")) == [(None, "alone"), (3, text + " x"), (8, " ")]
 
 
-def test_sample_documents(spark, sample, sample_texts):
-    expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in plain_rows(list(sample_texts.items()))]
-    assert rows_of(queries.simhash_groups(spark, sample)) == sorted(expected)
+def test_sample_documents(spark, corpus, corpus_texts):
+    expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in plain_rows(list(corpus_texts.items()))]
+    assert rows_of(queries.simhash_groups(spark, corpus)) == sorted(expected)

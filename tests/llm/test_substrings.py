@@ -92,7 +92,7 @@ def test_odd_rows(spark):
     assert cut.where("text IS NULL").count() == 1
 
 
-def test_sample_documents(spark, sample, sample_texts):
-    cuts = plain_cuts(sample_texts.items(), 50)
+def test_sample_documents(spark, corpus, corpus_texts):
+    cuts = plain_cuts(corpus_texts.items(), 50)
     expected = [(*counts, hashlib.sha256(b" ".join(kept)).hexdigest()) for *counts, kept in cuts]
-    assert rows_of(queries.substring_dedup(spark, sample)) == sorted(expected)
+    assert rows_of(queries.substring_dedup(spark, corpus)) == sorted(expected)

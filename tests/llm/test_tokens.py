@@ -118,16 +118,16 @@ def test_counts_of_odd_rows(spark, monkeypatch, name):
     )
 
 
-def test_sample_documents_round_trip(spark, sample, sample_texts):
+def test_sample_documents_round_trip(spark, corpus, corpus_texts):
     library, expected = load(queries.WORD_TOKENIZER)[1], []
-    for doc_id, text in sorted(sample_texts.items()):
+    for doc_id, text in sorted(corpus_texts.items()):
         ids = library_ids(queries.WORD_TOKENIZER, text)
         decoded = library.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(decoded)))
-    assert rows_of(queries.bpe_round_trip(spark, sample)) == expected
+    assert rows_of(queries.bpe_round_trip(spark, corpus)) == expected
 
 
-def test_sample_documents_counts(spark, sample, sample_texts):
-    counts = {doc_id: len(library_ids(queries.PIECE_TOKENIZER, text)) for doc_id, text in sample_texts.items()}
-    expected = [(doc_id, len(sample_texts[doc_id].encode()), count, count > 4096) for doc_id, count in counts.items()]
-    assert rows_of(queries.token_counts(spark, sample)) == sorted(expected)
+def test_sample_documents_counts(spark, corpus, corpus_texts):
+    counts = {doc_id: len(library_ids(queries.PIECE_TOKENIZER, text)) for doc_id, text in corpus_texts.items()}
+    expected = [(doc_id, len((corpus_texts[doc_id] or "").encode()), n, n > 4096) for doc_id, n in counts.items()]
+    assert rows_of(queries.token_counts(spark, corpus)) == sorted(expected)
