@@ -4,6 +4,9 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 shared folder, so a lost executor costs no more than the stage's unfinished tasks.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages, and write a row per training sequence as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.getOrCreate()
+    packing.assemble_sequences(run(spark, arguments.data_dir)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
