@@ -35,11 +35,12 @@ def test_each_stage_removes_its_own_kind_of_waste(spark):
     assert {row.doc_id for row in kept[3]} == {100, 103, 105}
 
 
-def test_sample_documents_end_in_full_sequences(spark, sample):
-    pieces = corpus_pipeline.run(spark, sample).toPandas()
-    filled = pieces.groupby("sequence_id").length.sum()
+def test_sample_documents_end_in_full_sequences(spark, sample, tmp_path):
+    corpus_pipeline.main([sample, f"{tmp_path}/sequences"])
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").toPandas()
+    filled = sequences.ids.map(len) // 4
     assert filled.max() <= 4096 and len(filled) <= filled.sum() // 4096 + 2
-    assert 0.6 < pieces.doc_id.nunique() / read_table(spark, sample, "documents").count() < 0.95
+    assert 0.6 < sequences.doc_ids.explode().nunique() / read_table(spark, sample, "documents").count() < 0.95
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
