@@ -178,9 +178,11 @@ class Grid:
         blocks_fit = max(n_left / n_rows, n_right / n_columns) <= 2 * ENTRIES_PER_TILE
         return cls(n_rows, n_columns, small=blocks_fit and max(n_rows, n_columns) <= MAX_UNFILTERED_COPIES)
 
-    def widened(self, n_entries: int) -> "Grid":
-        """This grid with enough columns for tiles to hold their whole block of ``n_entries`` right entries."""
-        return replace(self, n_columns=max(self.n_columns, _blocks(n_entries)))
+    def enlarged(self, n_left: int, n_right: int) -> "Grid":
+        """This grid with enough blocks for tiles to hold their whole blocks of so many more entries."""
+        n_rows, n_columns = max(self.n_rows, _blocks(n_left)), max(self.n_columns, _blocks(n_right))
+        small = self.small and max(n_rows, n_columns) <= MAX_UNFILTERED_COPIES
+        return replace(self, n_rows=n_rows, n_columns=n_columns, small=small)
 
     def to_rows(self, rows: DataFrame, meeting: DataFrame | None = None, same_ids: bool = False) -> DataFrame:
         """Copy left rows along the grid row of their ``id``.
