@@ -70,30 +70,32 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     is metadata and linked in that way to the capture's request. They may lie in different archives.
 
     ``request`` is null without one, and the least of several. ``metadata`` is a sorted list without
-    repeats, empty without any. Records that belong to no capture are left out; a repeated response is a
-    repeated capture, and one without an id stands alone.
+    repeats, empty without any. Records that belong to no capture are left out. Responses with one id are
+    one capture, however often they were archived, and one without an id is named by its digest.
     """
     records = stage(records, "warc-records")
     whole = records.select("record_id", "record_type", F.struct("*").alias("record"))
     responses = whole.where(F.col("record_type").isin(*CAPTURE_TYPES))
-    named = records.select("record_id", F.explode("concurrent_to").alias("other"))
+    named = records.select("record_id", F.explode("concurrent_to").alias("other")).distinct()
     links = named.selectExpr("stack(2, record_id, other, other, record_id) AS (record_id, partner)")
 
     def linked(record_type: str) -> DataFrame:
         candidates = whole.where(F.col("record_type") == record_type)
-        return lookup(links, candidates, "record_id", "inner").select("record_id", "partner", "record")
+        return lookup(candidates, links, "record_id", "inner").select("record_id", "partner", "record")
 
     requests, notes = linked("request"), linked("metadata")
-    through = lookup(notes, requests.selectExpr("record_id AS partner", "partner AS beyond"), "partner")
-    parts = requests.selectExpr("partner AS capture_id", "record").union(
-        through.selectExpr("explode(array_compact(array(partner, beyond)))", "record")
+    through = lookup(notes, requests.selectExpr("record_id AS partner", "partner AS beyond").distinct(), "partner")
+    parts = (
+        responses.selectExpr("coalesce(record_id, md5(to_json(record))) AS capture_id", "record")
+        .union(requests.select("partner", "record"))
+        .union(through.selectExpr("explode(array_compact(array(partner, beyond)))", "record"))
     )
-    parts = parts.groupBy("capture_id").agg(
+    captures = parts.groupBy("capture_id").agg(
+        F.expr(f"min(record) FILTER (WHERE record.record_type IN {CAPTURE_TYPES}) AS response"),
         F.expr("min(record) FILTER (WHERE record.record_type = 'request') AS request"),
         F.expr("sort_array(collect_set(record) FILTER (WHERE record.record_type = 'metadata')) AS metadata"),
     )
-    captures = lookup(responses.selectExpr("record_id AS capture_id", "record AS response"), parts, "capture_id")
-    return captures.withColumn("metadata", F.coalesce("metadata", F.array()))
+    return captures.where("response IS NOT NULL")
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     is_revisit = F.col("response.record_type") == "revisit"
     others, revisits = captures.where(~is_revisit), captures.where(is_revisit)
     wanted = revisits.selectExpr("response.refers_to AS capture_id").distinct()
-    originals = others.join(wanted, "capture_id", "left_semi").dropDuplicates(["capture_id"])
+    originals = others.join(wanted, "capture_id", "left_semi")
     originals = originals.select(F.col("capture_id").alias("refers_to"), F.struct("*").alias("original"))
     revisits = lookup(revisits.selectExpr("response.refers_to", "struct(*) AS revisit"), originals, "refers_to")
     response = F.col("response")

@@ -44,7 +44,7 @@ def test_odd_pages_come_back_whole(spark, tmp_path, monkeypatch, min_bytes, orig
     ids = (warc.metadata_field(column, "page-id").cast("int") for column in ("metadata", "original.metadata"))
     found = captures.select(*ids, "response.payload", "response.payload_digest", "response.intact").collect()
     originals = {1: 9, None: 9, 2: original_of_empty}
-    expected = [(page, originals.get(page), (html or "").encode(), digest(html), True) for page, _, html in PAGES]
+    expected = {(page, originals.get(page), (html or "").encode(), digest(html), True) for page, _, html in PAGES}
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
     assert ("GET /x%20y%0D%0AForged:%201 HTTP/1.1",) in rows_of(captures.select("request.http_line"))
 
@@ -81,6 +81,14 @@ def test_captures_are_assembled_from_links_in_any_direction_across_archives(spar
     ]
 
 
+def test_a_transaction_that_was_archived_very_often_is_one_capture(spark, tmp_path):
+    transaction = [record("response", "a"), record("request", "q", "WARC-Concurrent-To: <a>")]
+    transaction.append(record("metadata", "m", "WARC-Concurrent-To: <q>"))
+    (tmp_path / "again.warc.gz").write_bytes(gzip.compress(b"".join(transaction) * 5_000))
+    captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
+    assert rows_of(captures.select("request.record_id", "metadata.record_id")) == [("<q>", ["<m>"])]
+
+
 def test_damage_is_skipped_or_flagged(spark, tmp_path):
     parts = [
         b"noise\r\n\r\nWARC/1.0\r\nContent-Length: many\r\n\r\n",
@@ -93,11 +101,11 @@ def test_damage_is_skipped_or_flagged(spark, tmp_path):
     assert rows_of(found) == [("<changed>", b"abd", False), ("<good>", b"abc", True), ("<short>", b"0123", False)]
 
 
-def test_sample_pages(spark, sample):
-    pages = pq.read_table(f"{sample}/pages.parquet").sort_by("page_id").to_pylist()
-    last = {page["html"]: page["page_id"] for page in pages}
-    expected = []
-    for page_id, _, html in map(dict.values, pages):
+def test_sample_pages(spark, corpus):
+    table = pq.read_table(f"{corpus}/pages.parquet").sort_by("page_id")
+    pages = list(zip(table["page_id"].to_pylist(), table["html"].fill_null("").to_pylist()))
+    last, expected = {html: page_id for page_id, html in pages}, []
+    for page_id, html in pages:
         kind = ("response", None) if last[html] == page_id else ("revisit", last[html])
         expected.append((page_id, len(html.encode()), digest(html), *kind))
-    assert rows_of(queries.warc_captures(spark, sample)) == expected
+    assert rows_of(queries.warc_captures(spark, corpus)) == expected
