@@ -24,7 +24,10 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
     """A single-machine session for development and tests."""
     local = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
+        # On one machine a task costs next to nothing to start, so even a little work is worth a core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
