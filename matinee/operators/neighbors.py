@@ -61,7 +61,7 @@ def select_neighbors(similarity: DataFrame, rule: NeighborRule = SIGNED) -> Data
 def neighbor_sets(vectors: DataFrame, threshold: float = 0.0) -> DataFrame:
     """One row per user with their whole ``differs`` and ``above`` sets, and ``n_all``, the other users.
 
-    This is a report for inspection. Jobs use ``select_neighbors``, which has a row per neighbour.
+    This is a report for inspection. ``select_neighbors`` has a row per neighbour, which suits further work.
     """
     rules = [NeighborRule(kind, threshold) for kind in ("differs", "above")]
     users = vectors.select("id", "norm2").distinct()
