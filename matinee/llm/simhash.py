@@ -56,10 +56,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     It is that with the lowest ``doc_id``, nulls last. Of rows with the same id and text, one stays.
     """
     key = spare_name("key", docs)
-    keyed = docs.withColumn(key, F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)"))
-    prints = keyed.select(key, fingerprint("text", shingle_words).alias("fingerprint"))
-    copies = _with_components(prints.groupBy("fingerprint").agg(F.min(key).alias("first")), max_distance)
-    keepers = copies.groupBy("component").agg(F.min("first").alias(key))
+    keyed = docs.withColumn(key, F.expr("concat_ws(':', doc_id, xxhash64(text))"))
+    prints = keyed.select("doc_id", key, fingerprint("text", shingle_words).alias("fingerprint"))
+    copies = prints.groupBy("fingerprint").agg(F.expr(f"min(struct(doc_id IS NULL, doc_id, {key})) AS first"))
+    keepers = _with_components(copies, max_distance).groupBy("component").agg(F.min("first")[key].alias(key))
     return keyed.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)
 
 
