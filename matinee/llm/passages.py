@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from matinee.kernels import arrays
 from matinee.llm.batches import map_slices, map_stream
-from matinee.llm.rolling import sliding_minimum
-from matinee.llm.words import hash_shingles, split_words
+from matinee.llm.rolling import RollingHash, sliding_minimum
+from matinee.llm.words import hash_words, split_words
 from matinee.operators.skew import lookup
 from matinee.sources.scratch import stage
 
@@ -30,6 +30,7 @@ BLOCK_WORDS = 10_000
 PLACE = ["doc_id", "text_hash", "offset"]
 PLACE_COLUMNS = "doc_id bigint, text_hash bigint, offset int"
 PASSAGE_COLUMNS = f"{PLACE_COLUMNS}, text string, home bigint, reference boolean, probe boolean"
+_ROLLING = RollingHash()
 
 
 def shared_passages(texts: DataFrame, window: int) -> DataFrame:
@@ -75,9 +76,8 @@ def _stretches(doc_ids, text_hashes, offsets, texts: pa.Array, *, window: int, s
     """A row for each run of windows with the same anchor. No run starts windows in two blocks of a text."""
     words, n_words = split_words(texts)
     n_windows = np.maximum(n_words - window + 1, 0)
-    n_shingles = np.where(n_windows > 0, n_words - shingle + 1, 0)
-    hashes = hash_shingles(words, arrays.spans(arrays.offsets(n_words), n_shingles), shingle)
-    anchors = sliding_minimum(hashes, window - shingle + 1)[arrays.spans(arrays.offsets(n_shingles), n_windows)]
+    hashes = _ROLLING.of_grams(hash_words(words, _ROLLING), shingle)
+    anchors = sliding_minimum(hashes, window - shingle + 1)[arrays.spans(arrays.offsets(n_words), n_windows)]
     row, position = np.arange(len(texts)).repeat(n_windows), arrays.spans(np.zeros_like(n_windows), n_windows)
     first, length = arrays.runs(row, position // block, anchors)
     place = (column.take(row[first]) for column in (doc_ids, text_hashes, offsets))
