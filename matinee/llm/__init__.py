@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training: filtering, deduplication, tokenizing and packing.
 
-Every operator reads whole texts, however long, and gives an empty result for an empty table. What it
-does with nulls, repeated rows and other columns is in its own docstring.
+Every operator reads whole texts, however long, and gives an empty result for an empty table. Bytes that
+aren't UTF-8 are read as U+FFFD; only web archives keep them, in their payloads. What an operator does
+with nulls, repeated rows and other columns is in its own docstring.
 
 Nothing else in the library depends on this package. Its code is sent along with the tasks, so
 executors need its third-party dependencies but not the package itself.

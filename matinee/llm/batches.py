@@ -115,7 +115,18 @@ def _slices(columns: list[pa.Array]) -> Iterator[list[pa.Array]]:
         if not pa.types.is_primitive(column.type):
             sizes += lengths_of(column)
     for lo, hi in arrays.batches(sizes, SLICE_BYTES):
-        yield [column[lo:hi] for column in columns]
+        yield [_well_formed(column[lo:hi]) for column in columns]
+
+
+def _well_formed(column: pa.Array) -> pa.Array:
+    """Spark lets any bytes pass as a string. Those that aren't UTF-8 become U+FFFD, rather than end the job."""
+    if column.type in (pa.string(), pa.large_string()):
+        try:
+            column.validate(full=True)
+        except pa.ArrowInvalid:
+            values = column.cast(pa.large_binary()).to_pylist()
+            return pa.array([None if data is None else data.decode(errors="replace") for data in values], column.type)
+    return column
 
 
 def _batch(columns, schema: pa.Schema) -> pa.RecordBatch:

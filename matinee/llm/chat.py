@@ -32,9 +32,8 @@ def format_chats(
     out, as are all other columns.
     """
     template = template or ChatTemplate()
-    turns = turns.where("conv_id IS NOT NULL").selectExpr(
-        "conv_id", "turn IS NULL AS unnumbered", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
-    )
+    said = (f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text"))
+    turns = turns.where("conv_id IS NOT NULL").selectExpr("conv_id", "turn IS NULL AS unnumbered", "turn", *said)
     parts = _in_parts(turns, max_turns).groupBy("conv_id", "part", "n_parts")
     parts = parts.agg(F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns"))
 
