@@ -29,7 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of fifty words that an earlier document holds, and drop the documents that lose every word.
 
-    A cut document gets its new ``n_chars``. All else, null and empty texts included, passes unchanged.
+    A cut document gets its new ``n_chars``, and bytes that aren't UTF-8 become U+FFFD. All else, null and
+    empty texts included, passes unchanged.
     """
     cut = substrings.remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), min_words=50)
     row = F.col("row").withField("text", F.col("text"))
