@@ -43,6 +43,19 @@ def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WARC_CAPTURES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+hashed AS (SELECT *, sha1(payload) AS hex, max(page_id) OVER (PARTITION BY payload) AS original FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + (('0x' || substr(hex, 1 + i // 4 * 5, 5))::INT >> (15 - i % 4 * 5)) % 32]
+        FOR i IN range(32)
+    ], '') AS payload_digest,
+    if(page_id = original, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
+FROM hashed
+"""
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to runs of fifty that an earlier one holds, and a digest of the rest."""
     kept = substrings.remove_repeats(read_table(spark, data_dir, "documents"), min_words=50).fillna({"text": ""})
@@ -50,6 +63,21 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+runs AS (
+    SELECT *, md5_number(string_agg(word, ' ') OVER ahead) AS run FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+),
+judged AS (SELECT *, place + 49 <= n AND min(doc_id) OVER (PARTITION BY run) < doc_id AS repeated FROM runs),
+marked AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS cut FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (cut) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the text that they decode to."""
     tokenizer = bpe.BytePairTokenizer(tokenizer_path(WORD_TOKENIZER))
