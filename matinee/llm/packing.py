@@ -19,7 +19,7 @@ from matinee.llm.patterns import Layout, plan_sequences
 from matinee.sources.scratch import stage
 
 ID_TYPE = np.dtype("<u4")
-GROUPS_PER_PARTITION = 4
+GROUPS_PER_PARTITION = 16
 
 
 def token_pieces(docs: DataFrame, tokenizer: BytePairTokenizer, end_id: int, capacity: int = 4096) -> DataFrame:
@@ -58,9 +58,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
 
-    # Pieces are ranked in groups of one length. A common length is hashed into several, to keep them even.
-    n_groups = GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = np.ceil(histogram * (n_groups / max(histogram.sum(), 1))).astype(np.int64)
+    spread = _groups_per_length(histogram, GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
     first, count = (f"from_json('{part.tolist()}', 'array<int>')[length]" for part in (arrays.offsets(spread), spread))
     group, rank = spare_name("group", pieces), spare_name("rank", pieces)
     grouped = pieces.withColumn(group, F.expr(f"{first} + pmod(hash(doc_id, piece), {count})"))
@@ -84,6 +82,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _groups_per_length(histogram: np.ndarray, n_groups: int) -> np.ndarray:
+    """Into how many groups the pieces of each length are hashed to be ranked.
+
+    None gets over ``1 / n_groups`` of all pieces, nor of all tokens: a few long pieces can hold most of the bytes.
+    """
+    tokens = histogram * np.arange(len(histogram))
+    share = np.maximum(histogram / max(histogram.sum(), 1), tokens / max(tokens.sum(), 1))
+    return np.ceil(share * n_groups).astype(np.int64)
+
+
 def _slots(layouts: list[Layout]) -> arrays.Columns:
     """The runs of slots in the plan, by ascending length, which is the order of the ranked pieces too."""
     runs, sequence = [], 0

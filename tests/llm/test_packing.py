@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from matinee.llm import packing, patterns, queries
 from matinee.llm.bpe import BytePairTokenizer
 from matinee.llm.tables import tokenizer_path
+from matinee.session import scoped_settings
 from tests.llm.corpora import documents, odd_documents, with_clashing_columns
 from tests.support import rows_of
 
@@ -85,3 +86,10 @@ def test_sample_documents(spark, corpus, corpus_texts):
     assert rows_of(packed.drop("sequence_id", "offset")) == sorted(expected)
     filled = fills(packed.collect(), 4096)
     assert len(filled) <= filled.total() // 4096 + 2
+
+
+def test_a_rare_length_that_holds_most_tokens_is_spread_over_the_tasks(spark):
+    pieces = spark.range(20_000).selectExpr("id AS doc_id", "0 AS piece", "if(id % 100 = 0, 512, 1) AS length")
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = packing.pack(pieces, 512).selectExpr("length", "spark_partition_id() AS task").toPandas()
+    assert placed.groupby("task").length.sum().max() < placed.length.sum() / 2
