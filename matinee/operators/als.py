@@ -19,11 +19,14 @@ from matinee.operators.factor_model import FACTOR_KEYS, FACTOR_SCHEMA, AlsSettin
 from matinee.operators.grid import block_of, cogroup_blocks, map_blocks, parallelism, resident_blocks, visit_blocks
 from matinee.operators.matrix import PAIR, dense_ids, with_dense_ids
 from matinee.operators.skew import lookup
+from matinee.session import scoped_settings
 from matinee.sources.scratch import materialize
 
 PAIRS_PER_BLOCK = 600_000
 MIN_PAIRS_PER_BLOCK = 8_000
 STEPS_PER_CHECKPOINT = 10
+# The blocks fix every partition of a half-step, so planning again after each would only keep the cluster waiting.
+PLAN_ONCE = {"spark.sql.adaptive.enabled": "false"}
 
 
 class RatingBlocks:
@@ -64,7 +67,7 @@ class RatingBlocks:
         if start is not None:
             parts["given"] = start.side(kind).toDF("id", "factors").selectExpr("*", self._block("id"))
         mail = cogroup_blocks(parts, self.n_blocks, partial(solver.start, kind=kind), PARCEL_SCHEMA)
-        with ExitStack() as kept:
+        with scoped_settings(mail.sparkSession, PLAN_ONCE), ExitStack() as kept:
             ratings = {side: kept.enter_context(resident_blocks(rows, self.n_blocks)) for side, rows in ratings.items()}
             for step in range(1, n_steps):
                 kind = opposite(kind)

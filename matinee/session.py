@@ -7,11 +7,17 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Under any lower limit Spark measures a batch after every row, which doubles the time to send narrow rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Iterative jobs plan hundreds of stages while the cluster waits. Spare them a call-site record for every
+    # expression, a formatted plan after every stage, and the recompiling of code that fell out of the cache.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has one session. A class loader of its own makes executors look remotely for each name that they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -28,6 +34,8 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         "spark.sql.shuffle.partitions": str(cores),
         # On one machine a task costs next to nothing to start, so even a little work is worth a core.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Every sort and aggregation begins by clearing a page, which by default is far larger than a local partition.
+        "spark.buffer.pageSize": "2m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
