@@ -1,7 +1,11 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop-compatible file system."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+RENAME_THREADS = 32
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -48,9 +52,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Rename the files of a folder that end in ``old`` so that they end in ``new``."""
-    file_system, pattern = _resolve(spark, f"{folder}/*{old}")
-    for status in file_system.globStatus(pattern):
-        path = status.getPath()
-        if not file_system.rename(path, _resolve(spark, path.toString().removesuffix(old) + new)[1]):
-            raise OSError(f"Could not rename {path.toString()}")
+    """Rename the files of a folder that end in ``old`` so that they end in ``new``.
+
+    On an object store each rename is a slow copy, so many run at once.
+    """
+    file_system, location = _resolve(spark, folder)
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+
+    def rename(path: str) -> None:
+        if not file_system.rename(as_path(path), as_path(path.removesuffix(old) + new)):
+            raise OSError(f"Could not rename {path}")
+
+    paths = (status.getPath().toString() for status in file_system.listStatus(location))
+    with ThreadPoolExecutor(RENAME_THREADS) as pool:
+        list(pool.map(rename, (path for path in paths if path.endswith(old))))
