@@ -1,7 +1,7 @@
 """Web archives: writing pages as WARC files, reading their records, and assembling those into captures.
 
 Spark's own file sink and source move the bytes, so archives can lie on any file system that it
-reaches, a retried task leaves no stray file, and a compressed archive is streamed, whatever its size.
+reaches, a retried task leaves no stray file, and an archive is streamed, whatever its size.
 """
 
 import string
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm import warc_records
 from matinee.llm.batches import map_stream
-from matinee.llm.warc_records import BLANK_LINE, RECORD_COLUMNS
+from matinee.llm.warc_records import BLANK_LINE, RECORD_COLUMNS, RECORD_START
 from matinee.operators.skew import lookup
 from matinee.sources import files
 from matinee.sources.scratch import stage
@@ -51,15 +51,23 @@ def write_archives(pages: DataFrame, path: str, date: datetime | None = None, mi
     files.change_suffixes(pages.sparkSession, path, ".txt", ".warc.gz")
 
 
-def read_records(spark: SparkSession, path: str, compressed: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: str, compressed: bool = True, salvage: bool = False) -> DataFrame:
     """A row for each record of the ``.warc.gz`` files at ``path``: its ``archive`` and a ``Record``'s fields.
 
-    Plain ``.warc`` files, read if not ``compressed``, are loaded whole, since they can't be cut safely.
+    Plain ``.warc`` files are read if not ``compressed``. Spark cuts those into splits, and a payload may look
+    like a record, so they take a shuffle that puts each file in order again. A file that can't be read to
+    its end, such as a broken download, fails the job; with ``salvage`` it gives what came before the damage.
     """
-    reader = spark.read.option("pathGlobFilter", "*.warc.gz" if compressed else "*.warc")
-    text = reader.text(path, wholetext=not compressed, lineSep=BLANK_LINE.decode())
-    parts = text.selectExpr("_metadata.file_path", "binary(value)")
-    return map_stream(parts, _records, f"archive string, {RECORD_COLUMNS}")
+    suffix, separator = (".warc.gz", BLANK_LINE) if compressed else (".warc", RECORD_START)
+    reader = spark.read.options(pathGlobFilter=f"*{suffix}", ignoreCorruptFiles=salvage)
+    parts = reader.text(path, lineSep=separator.decode()).selectExpr(
+        "_metadata.file_path AS archive", "_metadata.file_block_start AS split", "binary(value) AS part"
+    )
+    if not compressed:
+        parts = parts.withColumn("place", F.monotonically_increasing_id())
+        parts = parts.repartition("archive").sortWithinPartitions("archive", "split", "place")
+    parse = partial(_records, separator=separator)
+    return map_stream(parts.select("archive", "part"), parse, f"archive string, {RECORD_COLUMNS}")
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -152,8 +160,7 @@ def _record_id(capture: str, kind: str) -> str:
     return f"<{uuid.uuid3(uuid.UUID(capture), kind).urn}>"
 
 
-def _records(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _records(rows: Iterator[tuple], separator: bytes) -> Iterator[tuple]:
     for archive, parts in groupby(rows, itemgetter(0)):
-        paragraphs = (paragraph for _, part in parts for paragraph in part.split(BLANK_LINE))
-        for record in warc_records.parse(paragraphs):
+        for record in warc_records.parse(map(itemgetter(1), parts), separator):
             yield archive, *record

@@ -4,11 +4,13 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
+RECORD_START = b"WARC/1."
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+CONTENT_LENGTH = re.compile("[0-9]{1,18}")
 GZIP_LEVEL = 3
 MAX_MEMBER_BYTES = 2**24 - 1
 
@@ -58,23 +60,34 @@ def serialize(headers: dict[str, str], block: bytes) -> bytes:
     return b"".join(zlib.compress(member, GZIP_LEVEL, wbits=31) for member in members)
 
 
-def parse(paragraphs: Iterator[bytes]) -> Iterator[Record]:
-    """The records of an archive that was split at every blank line.
+def parse(parts: Iterable[bytes], separator: bytes) -> Iterator[Record]:
+    """The records of an archive that was split into ``parts`` at ``separator``.
 
     A block is delimited by its stated length alone, so it may hold anything, other records included.
     Bytes that begin no record with a length are skipped.
     """
+    paragraphs = _paragraphs(parts, separator)
     for paragraph in paragraphs:
         version = VERSION_LINE.search(paragraph)
         headers = _fields(paragraph[version.end() :]) if version else []
         stated = dict(headers).get("content-length", "")
-        if stated.isdecimal():
-            parts, missing = [], int(stated)
-            while missing > 0 and (part := next(paragraphs, None)) is not None:
-                parts += part, BLANK_LINE
-                missing -= len(part) + len(BLANK_LINE)
-            block = b"".join(parts)[: int(stated)] if missing <= 0 else b"".join(parts[:-1])
-            yield _record(headers, block, complete=missing <= 0)
+        if CONTENT_LENGTH.fullmatch(stated):
+            block, missing = [], int(stated)
+            while missing > 0 and (more := next(paragraphs, None)) is not None:
+                block.append(more[:missing])
+                missing -= len(more)
+            yield _record(headers, b"".join(block), complete=missing <= 0)
+
+
+def _paragraphs(parts: Iterable[bytes], separator: bytes) -> Iterator[bytes]:
+    """The bytes of ``separator.join(parts)``, cut after every blank line."""
+    rest = None
+    for part in parts:
+        *ended, rest = (part if rest is None else rest + separator + part).split(BLANK_LINE)
+        for paragraph in ended:
+            yield paragraph + BLANK_LINE
+    if rest:
+        yield rest
 
 
 def _record(headers: list[tuple[str, str]], block: bytes, complete: bool) -> Record:

@@ -7,10 +7,13 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from matinee.llm import queries, warc, warc_records
 from matinee.llm.tables import SCHEMAS
-from tests.llm.corpora import with_clashing_columns
+from matinee.session import scoped_settings
+from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import rows_of
 
 NESTED = "a\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\n\r\n\r\r\n\r\n\x00é\r\n"
@@ -101,6 +104,45 @@ def test_damage_is_skipped_or_flagged(spark, tmp_path):
     assert rows_of(found) == [("<changed>", b"abd", False), ("<good>", b"abc", True), ("<short>", b"0123", False)]
 
 
+@given(
+    st.lists(st.lists(st.sampled_from([b"\r", b"\n", b"\r\n", b"a", b"WARC/1.0\r\n"])).map(b"".join), max_size=4),
+    st.sampled_from([warc_records.BLANK_LINE, warc_records.RECORD_START]),
+)
+def test_blocks_may_hold_the_separators(blocks, separator):
+    archive = b"".join(record("resource", "a", block=block) for block in blocks)
+    parts = archive.removesuffix(separator).split(separator)
+    found = [(one.payload, one.intact) for one in warc_records.parse(parts, separator)]
+    assert found == [(block, True) for block in blocks]
+
+
+@pytest.mark.parametrize("n_left", range(11))
+def test_a_record_is_flagged_however_few_bytes_it_lacks(n_left):
+    archive = record("resource", "a", block=b"0123456789")[: n_left - 14]
+    (found,) = warc_records.parse(archive.split(warc_records.BLANK_LINE), warc_records.BLANK_LINE)
+    assert (found.payload, found.intact) == (b"0123456789"[:n_left], n_left == 10)
+
+
+def test_plain_archives_are_read_across_splits(spark, tmp_path):
+    blocks = {f"{name}{size}": NESTED.encode() * size for name in "ab" for size in range(7)}
+    for name in "ab":
+        records = (record("resource", key, block=block) for key, block in blocks.items() if key.startswith(name))
+        (tmp_path / f"{name}.warc").write_bytes(b"".join(records))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "41"}):
+        found = rows_of(warc.read_records(spark, str(tmp_path), compressed=False).select("record_id", "payload"))
+    assert found == [(f"<{key}>", block) for key, block in blocks.items()]
+
+
+def test_a_broken_download_fails_unless_it_is_salvaged(spark, tmp_path):
+    blocks = [(f"{number:03}", prose(number, 1_000).encode()) for number in range(200)]
+    archive = b"".join(gzip.compress(record("resource", name, block=block)) for name, block in blocks)
+    (tmp_path / "half.warc.gz").write_bytes(archive[: len(archive) // 2 + 100])
+    with pytest.raises(Exception, match="half.warc.gz"):
+        warc.read_records(spark, str(tmp_path)).collect()
+    salvaged = warc.read_records(spark, str(tmp_path), salvage=True)
+    found = rows_of(salvaged.where("intact").select("record_id", "payload"))
+    assert len(found) >= 99 and found == [(f"<{name}>", block) for name, block in blocks[: len(found)]]
+
+
 def test_sample_pages(spark, corpus):
     table = pq.read_table(f"{corpus}/pages.parquet").sort_by("page_id")
     pages = list(zip(table["page_id"].to_pylist(), table["html"].fill_null("").to_pylist()))
