@@ -1,7 +1,8 @@
 """The pipeline gives the same rows although its shuffle output keeps being lost."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import Event, Thread
+from threading import Event
 
 import corpus_pipeline
 from matinee.llm.tables import read_table
@@ -11,23 +12,30 @@ from tests.support import rows_of
 
 @contextmanager
 def losing_workers(spark):
-    """Tell the scheduler again and again that the only worker is gone, ever less often so that the work can end."""
+    """Tell the scheduler that the only worker is gone whenever a job has just started."""
     context, done = spark.sparkContext._jsc.sc(), Event()
-    host = context.env().blockManager().blockManagerId().host()
+    scheduler, host = context.dagScheduler(), context.env().blockManager().blockManagerId().host()
 
     def lose():
-        pause = 0.5
-        while not done.wait(pause):
-            context.dagScheduler().workerRemoved("worker", host, "lost for the test")
-            pause *= 2
+        seen = scheduler.numTotalJobs()
+        while not done.wait(0.002):
+            if seen < (seen := scheduler.numTotalJobs()):
+                scheduler.workerRemoved("worker", host, "lost for the test")
 
-    thread = Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    losses.result()
+
+
+def any_stage_was_retried(spark) -> bool:
+    tracker = spark.sparkContext.statusTracker()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup()))
+    stages = filter(None, (tracker.getStageInfo(number) for job in jobs for number in job.stageIds))
+    return any(found.currentAttemptId > 0 for found in stages)
 
 
 def test_every_stage_recovers_from_lost_shuffle_output(spark, sample):
@@ -37,3 +45,4 @@ def test_every_stage_recovers_from_lost_shuffle_output(spark, sample):
             disturbed = stage(function(spark, docs, sample), name)
         docs = stage(function(spark, docs, sample), name)
         assert rows_of(disturbed) == rows_of(docs), name
+    assert any_stage_was_retried(spark)
