@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from matinee.kernels.factors import PARCEL_SCHEMA, BlockSolver, opposite, pack_ratings
 from matinee.operators.factor_model import FACTOR_KEYS, FACTOR_SCHEMA, AlsSettings, FactorModel, entities_of
 from matinee.operators.grid import block_of, cogroup_blocks, map_blocks, parallelism, resident_blocks, visit_blocks
+from matinee.operators.locality import first_anchor, settled
 from matinee.operators.matrix import PAIR, dense_ids, with_dense_ids
 from matinee.operators.skew import lookup
 from matinee.session import scoped_settings
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, relay
 
 PAIRS_PER_BLOCK = 600_000
 MIN_PAIRS_PER_BLOCK = 8_000
+GROUPS_PER_BLOCK = 12
 STEPS_PER_CHECKPOINT = 10
+NUMBERS_PER_CHECKPOINT = 1_000_000_000
 # The blocks fix every partition of a half-step, so planning again after each would only keep the cluster waiting.
 PLAN_ONCE = {"spark.sql.adaptive.enabled": "false"}
 
@@ -35,19 +38,24 @@ class RatingBlocks:
     The ratings stay in place, and a half-step shuffles only vectors: each block solves its own and sends
     every one once to each block that needs it. Repeats of a pair are summed beforehand. An id with more
     pairs than half a block is *hot*: its partners' blocks reduce its ratings to partial equations, so
-    they never gather anywhere.
+    they never gather anywhere. Once the pairs outgrow one block, like users share a block with their
+    movies, so that few others need their vectors.
     """
 
     def __init__(self, interactions: DataFrame):
         pairs = interactions.groupBy(*PAIR).agg(F.expr("count(*) AS n"), F.expr("sum(rating) AS total"))
         self.pairs = pairs = materialize(pairs)
-        n_pairs = pairs.count()
+        self.n_pairs = n_pairs = pairs.count()
         self.n_blocks = _block_count(pairs, n_pairs)
-        both_ways = pairs.selectExpr(
-            "stack(2, true, user_id, movie_id, false, movie_id, user_id) AS (is_user, id, partner)", "n", "total"
+        self.homes = self._find_homes() if n_pairs > PAIRS_PER_BLOCK else None
+        both_ways = self._placed(self._placed(pairs, "user"), "movie").selectExpr(
+            """stack(2, true, user_id, movie_id, user_block, movie_block,
+                        false, movie_id, user_id, movie_block, user_block)
+               AS (is_user, id, partner, block, partner_block)""",
+            "n",
+            "total",
+            "false AS remote",
         )
-        partner_block = f"{block_of('partner', self.n_blocks)} AS partner_block"
-        both_ways = both_ways.selectExpr("*", self._block("id"), partner_block, "false AS remote")
         if n_pairs > PAIRS_PER_BLOCK // 2:
             both_ways = _with_hot_ids_aside(both_ways)
         self.parcels = materialize(map_blocks(both_ways, self.n_blocks, pack_ratings, PARCEL_SCHEMA))
@@ -65,22 +73,40 @@ class RatingBlocks:
         kind = opposite(first)
         parts = {"parcels": ratings[kind]}
         if start is not None:
-            parts["given"] = start.side(kind).toDF("id", "factors").selectExpr("*", self._block("id"))
+            parts["given"] = self._placed(start.side(kind), kind).toDF("id", "factors", "block")
         mail = cogroup_blocks(parts, self.n_blocks, partial(solver.start, kind=kind), PARCEL_SCHEMA)
-        with scoped_settings(mail.sparkSession, PLAN_ONCE), ExitStack() as kept:
+        # Shuffle files stay until the next checkpoint, and at worst a half-step sends a vector per pair.
+        most_sent = max(self.n_pairs, 1) * sum(rank for rank, _ in models)
+        interval = min(max(NUMBERS_PER_CHECKPOINT // most_sent, 1), STEPS_PER_CHECKPOINT)
+        with scoped_settings(mail.sparkSession, PLAN_ONCE), relay(mail.sparkSession) as hand_on, ExitStack() as kept:
             ratings = {side: kept.enter_context(resident_blocks(rows, self.n_blocks)) for side, rows in ratings.items()}
             for step in range(1, n_steps):
                 kind = opposite(kind)
                 kernel = partial(solver.step, kind=kind, keep=step == n_steps - 1)
                 mail = visit_blocks(mail, ratings[kind], self.n_blocks, kernel, PARCEL_SCHEMA)
-                if step % STEPS_PER_CHECKPOINT == 0:
-                    mail = materialize(mail)
+                if step % interval == 0:
+                    mail = hand_on(mail)
             kind = opposite(kind)
             kernel = partial(solver.finish, kind=kind)
             return materialize(visit_blocks(mail, ratings[kind], self.n_blocks, kernel, FACTOR_SCHEMA))
 
-    def _block(self, column: str) -> str:
-        return f"{block_of(column, self.n_blocks)} AS block"
+    def _find_homes(self) -> dict[str, DataFrame]:
+        """``(id, block)`` for each kind. The ids of an anchor are cut into groups that fill a small part of a block."""
+        entries = self.pairs.selectExpr("user_id AS id", "movie_id AS via")
+        anchors = lookup(entries, entries.groupBy("via").count(), "via").groupBy("id").agg(first_anchor("count"))
+        pieces = F.expr(f"ceil(sum(entries) * {GROUPS_PER_BLOCK * self.n_blocks} / {self.n_pairs}) AS pieces")
+        block = block_of("nvl2(anchor, xxhash64(anchor, pmod(xxhash64(id), pieces)), id)", self.n_blocks)
+        return {
+            kind: materialize(lookup(ids, ids.groupBy("anchor").agg(pieces), "anchor").selectExpr("id", block))
+            for kind, ids in zip(("user", "movie"), settled(entries, anchors))
+        }
+
+    def _placed(self, rows: DataFrame, kind: str) -> DataFrame:
+        """Add the ``user_block`` or the ``movie_block``. Ids without a rating may drop."""
+        key, block = f"{kind}_id", f"{kind}_block"
+        if self.homes is None:
+            return rows.selectExpr("*", f"{block_of(key, self.n_blocks)} AS {block}")
+        return lookup(rows, self.homes[kind].toDF(key, block), key, "inner").select(*rows.columns, block)
 
 
 def fit(interactions: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:

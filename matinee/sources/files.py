@@ -1,6 +1,9 @@
 """The few file operations that the DataFrame API lacks, on any Hadoop-compatible file system."""
 
+import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +54,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name inside ``parent``, and remove that one folder afterwards."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"Could not make {folder}")
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the files of a folder that end in ``old`` so that they end in ``new``.
 

@@ -3,10 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.session import scoped_settings
+from matinee.sources.files import temporary_folder
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -30,9 +33,11 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, cutting their lineage."""
+    """Compute ``rows`` once into a reliable checkpoint, cutting their lineage and releasing its shuffle files."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with scoped_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        # The setting only applies to a DataFrame that is made while it holds.
+        return rows.select("*").checkpoint()
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -45,3 +50,20 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     with scoped_settings(spark, RELEASE_SHUFFLES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def relay(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stage`` for the state of a loop, of which only the latest takes up disk.
+
+    What it returns can be read until the next call has finished, or the context ends.
+    """
+    with ExitStack() as latest:
+
+        def hand_on(rows: DataFrame) -> DataFrame:
+            with latest.pop_all(), scoped_settings(spark, RELEASE_SHUFFLES):
+                folder = latest.enter_context(temporary_folder(spark, f"{shared_folder(spark)}/matinee"))
+                rows.write.parquet(f"{folder}/state", compression="none")
+            return spark.read.schema(rows.schema).parquet(f"{folder}/state")
+
+        yield hand_on
