@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from matinee.kernels.factors import BlockSolver
-from matinee.operators import als
+from matinee.operators import als, factor_model
 from matinee.operators.factor_model import AlsSettings
 from matinee.sources import scratch
 from tests.support import rows_of
@@ -56,3 +56,12 @@ def test_like_users_share_a_block_with_their_movies(ratings, monkeypatch):
         pairs = BlockSolver._ratings(parcels, kind)
         assert len(pairs) == 10_000 and len(set(zip(pairs["id"], pairs["partner_block"]))) == 1_000
     assert parcels.block.nunique() == 5
+
+
+def test_predicting_in_passes_keeps_every_pair(spark, ratings, monkeypatch):
+    model = als.fit(ratings, AlsSettings(rank=2, iterations=1))
+    pairs = spark.range(90).selectExpr("nullif(id % 45 * 30, 30) AS user_id", "nullif(id % 15 * 80, 0) AS movie_id")
+    expected = [rows_of(model.predict(pairs, keep_cold=keep)) for keep in (True, False)]
+    monkeypatch.setattr(factor_model, "PAIRS_PER_PASS", 30)
+    assert [rows_of(model.predict(pairs, keep_cold=keep)) for keep in (True, False)] == expected
+    assert len(expected[0]) == 90 > len(expected[1]) > 0
