@@ -7,10 +7,12 @@ over all tiles, and a user who rated everything over a whole row and column of t
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,15 +22,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matinee.kernels.arrays import Columns, from_arrow, to_arrow
+from matinee.operators.locality import first_anchor, settled
 from matinee.operators.skew import lookup
 from matinee.sources.scratch import materialize
 
 ENTRIES_PER_TILE = 4_000_000
+# What a Python worker may spend on a tile, and about what an entry takes there with its indexed copies.
+BYTES_PER_TILE = 256_000_000
+WORKING_BYTES_PER_ENTRY = 128
+ROWS_PER_PORTION = 250_000
 PRODUCTS_PER_TILE = 400_000_000
 PAIRS_PER_TILE = 40_000_000
 PRODUCTS_PER_HUB_ENTRY = 1_000
 MAX_UNFILTERED_COPIES = 8
-MAX_IDS_PER_ANCHOR = 2_000
 ANCHORS_PER_FULL_TILE = 4
 MIN_PRODUCTS_TO_SPREAD = 10_000
 
@@ -51,11 +57,17 @@ def count_rows(*tables: DataFrame) -> list[int]:
 
 def map_blocks(rows: DataFrame, n_blocks: int, kernel: Callable[..., Iterator], schema: str) -> DataFrame:
     """Shuffle rows to the task numbered by their ``block`` and run ``kernel`` on its columns."""
-    return _run(rows, n_blocks, lambda table: kernel(from_arrow(table)), schema)
+    return _run(rows, n_blocks, lambda batches: kernel(from_arrow(pa.Table.from_batches(batches))), schema)
 
 
-def cogroup_blocks(parts: dict[str, DataFrame], n_blocks: int, kernel: Callable, schema: str) -> DataFrame:
-    """As ``map_blocks`` for several tables, which ``kernel`` receives as keyword arguments."""
+def cogroup_blocks(
+    parts: dict[str, DataFrame], n_blocks: int, kernel: Callable, schema: str, streamed: Sequence[str] = ()
+) -> DataFrame:
+    """As ``map_blocks`` for several tables, which ``kernel`` receives as keyword arguments.
+
+    A task never holds the ``streamed`` parts whole. It calls ``kernel`` for one portion of their ids after
+    the other, with all rows of those ids and all of the other parts.
+    """
     layout = [(name, rows.columns) for name, rows in parts.items()]
     types = {column: kind for rows in parts.values() for column, kind in rows.dtypes}
 
@@ -67,16 +79,42 @@ def cogroup_blocks(parts: dict[str, DataFrame], n_blocks: int, kernel: Callable,
 
     together = reduce(DataFrame.union, (widened(rows, tag) for tag, rows in enumerate(parts.values())))
 
-    def split_and_run(table):
-        tags = table["_part"]
-        return kernel(
-            **{
-                name: from_arrow(table.select(columns).filter(pc.equal(tags, tag)))
-                for tag, (name, columns) in enumerate(layout)
-            }
-        )
-
-    return _run(together, n_blocks, split_and_run, schema)
+    def split(batches: Iterable[pa.RecordBatch], of_streamed: bool) -> dict[str, Columns]:
+        pieces = {name: [] for name, _ in layout if (name in streamed) == of_streamed}
+        for batch in batches:
+            for tag, (name, columns) in enumerate(layout):
+                if name in pieces:
+                    pieces[name].append(batch.select(columns).filter(pc.equal(batch["_part"], tag)))
+        return {name: from_arrow(pa.Table.from_batches(pieces.pop(name))) for name in list(pieces)}
+
+    if not streamed:
+        return _run(together, n_blocks, lambda batches: kernel(**split(batches, False)), schema)
+
+    def run_portions(batches):
+        portions = (map(itemgetter(1), group) for _, group in groupby(_portions(batches, size), itemgetter(0)))
+        held = split(next(portions), False)
+        for portion in portions:
+            yield from kernel(**held, **split(portion, True))
+
+    size, tags = ROWS_PER_PORTION, [list(parts).index(name) for name in streamed]
+    together = together.withColumn("_turn", F.when(F.col("_part").isin(tags), F.col("id")))
+    return _run(together, n_blocks, run_portions, schema, order="_turn")
+
+
+def _portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Number rows that are sorted by ``_turn``: 0 without one, then one up at a new turn after ``size`` rows."""
+    number, filled = 1, 0
+    for batch in batches:
+        if not filled:
+            n_held = batch["_turn"].null_count
+            yield 0, batch[:n_held]
+            batch = batch[n_held:]
+        while len(batch):
+            turns = batch["_turn"].to_numpy()
+            end = turns.searchsorted(turns[: max(size - filled, 1)][-1], side="right")
+            yield number, batch[:end]
+            number, filled = (number, filled + end) if end == len(batch) else (number + 1, 0)
+            batch = batch[end:]
 
 
 @contextmanager
@@ -102,17 +140,19 @@ def visit_blocks(rows: DataFrame, resident: DataFrame, n_blocks: int, kernel: Ca
     return blocks.cogroup(resident.groupBy("block")).applyInArrow(run_block, result)
 
 
-def _run(rows: DataFrame, n_blocks: int, kernel: Callable, schema: str) -> DataFrame:
+def _run(rows: DataFrame, n_blocks: int, kernel: Callable, schema: str, order: str | None = None) -> DataFrame:
     result = StructType.fromDDL(schema)
     arrow_result = to_arrow_schema(result)
 
     def run_block(batches):
-        if batches := list(batches):
-            for columns in kernel(pa.Table.from_batches(batches)):
+        if (first := next(batches, None)) is not None:
+            for columns in kernel(chain([first], batches)):
                 if len(columns[0]):
                     yield to_arrow(columns, arrow_result)
+            pa.default_memory_pool().release_unused()
 
-    return rows.repartitionById(n_blocks, "block").mapInArrow(run_block, result)
+    blocks = rows.repartitionById(n_blocks, "block")
+    return (blocks.sortWithinPartitions(order) if order else blocks).mapInArrow(run_block, result)
 
 
 @dataclass(frozen=True)
@@ -121,13 +161,15 @@ class Grid:
 
     In a ``small`` grid, copying whole blocks to their few tiles is cheaper than working out who meets whom.
     In any other, an entry goes only where it meets a partner, and ids are hashed by their *anchor*, the
-    most common of their vias. Ids that have much in common then share blocks, and meet in few tiles.
+    most common via of their kind. Ids that have much in common then share blocks, and meet in few tiles.
     An anchor whose ids would overload those tiles is spread over as many blocks as its weight calls for.
+    Once either side alone ``outgrows_a_tile``, copies cost more than two further passes to settle the anchors.
     """
 
     n_rows: int
     n_columns: int
     small: bool = False
+    outgrows_a_tile: bool = False
     row_anchors: DataFrame | None = None
     column_anchors: DataFrame | None = None
 
@@ -175,8 +217,9 @@ class Grid:
         n_tiles = cores * math.ceil(max(for_time, for_memory) / cores)
         n_rows = n_tiles // min(max(int(math.sqrt(n_tiles * n_right / n_left)), 1), n_tiles)
         n_columns = n_tiles // n_rows
-        blocks_fit = max(n_left / n_rows, n_right / n_columns) <= 2 * ENTRIES_PER_TILE
-        return cls(n_rows, n_columns, small=blocks_fit and max(n_rows, n_columns) <= MAX_UNFILTERED_COPIES)
+        blocks_fit = max(n_left / n_rows, n_right / n_columns) <= 2 * _block_entries()
+        small = blocks_fit and max(n_rows, n_columns) <= MAX_UNFILTERED_COPIES
+        return cls(n_rows, n_columns, small, outgrows_a_tile=min(n_left, n_right) > _block_entries())
 
     def enlarged(self, n_left: int, n_right: int) -> "Grid":
         """This grid with enough blocks for tiles to hold their whole blocks of so many more entries."""
@@ -206,9 +249,9 @@ class Grid:
         """Send each pair ``(id, other_id)`` to the one tile that covers it."""
         return self._tiled(self._placed(self._placed(pairs, "_row"), "_column", "other_id"), pairs.columns)
 
-    def run(self, kernel: Callable, schema: str, **parts: DataFrame) -> DataFrame:
-        """Run ``kernel`` on every tile of the routed ``parts``."""
-        return cogroup_blocks(parts, self.n_rows * self.n_columns, kernel, schema)
+    def run(self, kernel: Callable, schema: str, streamed: Sequence[str] = (), **parts: DataFrame) -> DataFrame:
+        """Run ``kernel`` on every tile of the routed ``parts``; see ``cogroup_blocks``."""
+        return cogroup_blocks(parts, self.n_rows * self.n_columns, kernel, schema, streamed)
 
     def _axis(self, axis: str) -> tuple[int, DataFrame | None]:
         return (self.n_rows, self.row_anchors) if axis == "_row" else (self.n_columns, self.column_anchors)
@@ -233,16 +276,18 @@ class Grid:
         cost = _products(lists_all_pairs)
         ids = lookup(entries.select("id", "via"), vias, "via").groupBy("id")
         ids = ids.agg(
-            F.expr(f"max(if({side} <= {MAX_IDS_PER_ANCHOR}, struct({side}, via), NULL)).via AS anchor"),
+            first_anchor(side),
             F.expr("count(*) AS entries"),
             F.expr(f"sum({cost} / {side}) AS products"),
         )
         ids = materialize(ids)
+        if self.outgrows_a_tile:
+            ids = materialize(ids.drop("anchor").join(settled(entries, ids)[0].drop("entries"), "id"))
         weights = ids.groupBy("anchor").agg(F.expr("sum(entries) AS entries"), F.expr("sum(products) AS products"))
         average = f"greatest(sum(products) / {max(self.n_rows, self.n_columns) ** 2}, {MIN_PRODUCTS_TO_SPREAD})"
         weights = weights.withColumn("average", ids.selectExpr(average).scalar())
         for_time = "floor(sqrt(products / average) + 1e-6)"
-        for_memory = f"ceil(entries * {ANCHORS_PER_FULL_TILE} / {ENTRIES_PER_TILE})"
+        for_memory = f"ceil(entries * {ANCHORS_PER_FULL_TILE} / {_block_entries()})"
         spread = lookup(ids, weights.selectExpr("anchor", f"greatest({for_time}, {for_memory}) AS pieces"), "anchor")
         return materialize(spread.where("anchor IS NOT NULL").select("id", "anchor", "pieces"))
 
@@ -279,5 +324,10 @@ def _products(lists_all_pairs: bool) -> str:
     return "l * r" if lists_all_pairs else f"least(l * r, (l + r) * {PRODUCTS_PER_HUB_ENTRY})"
 
 
+def _block_entries() -> int:
+    """How many entries either side of a tile may have, so that both fit a worker together."""
+    return min(ENTRIES_PER_TILE, BYTES_PER_TILE // (2 * WORKING_BYTES_PER_ENTRY))
+
+
 def _blocks(n_entries: float) -> int:
-    return max(math.ceil(n_entries / ENTRIES_PER_TILE), 1)
+    return max(math.ceil(n_entries / _block_entries()), 1)
