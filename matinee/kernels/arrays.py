@@ -37,13 +37,20 @@ def to_arrow(columns: tuple, schema: pa.Schema) -> pa.RecordBatch:
     """A record batch from arrays in the order of ``schema``. A matrix becomes a column of lists."""
     arrays = []
     for values, target in zip(columns, schema.types, strict=True):
-        if pa.types.is_list(target):
+        if isinstance(values, pa.Array):
+            arrays.append(values.cast(target))
+        elif pa.types.is_list(target):
             arrays.append(pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(target))
         else:
             arrays.append(pa.array(values, target))
     return pa.record_batch(arrays, schema=schema)
 
 
+def ragged(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A column of lists, from their values laid end to end."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+
+
 def positions(distinct: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Where each value stands in ``distinct``; -1 if it is absent."""
     return pd.Index(distinct).get_indexer(values)

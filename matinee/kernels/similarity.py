@@ -1,6 +1,6 @@
 """What a tile of the similarity matrix reports: all its pairs, the best ones, or the strong ones."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -21,6 +21,19 @@ def cosines(left: Columns, right: Columns, *, one_way: bool, floor: float) -> It
         yield ids[keep], others[keep], pairs.count[keep], cosine[keep]
 
 
+def admitted_sets(left: Columns, right: Columns, *, rules: Sequence[Callable]) -> Iterator:
+    """Yield each id with, for every rule, the list of other ids whose cosine it admits."""
+    product = CosineProduct(left, right, hubs=False)
+    for lo, hi in product.row_batches():
+        pairs = product.pairs(lo, hi)
+        others, cosine = product.col_ids[pairs.col], product.cosine(pairs)
+        members = [admits(cosine) & (others != product.row_ids[pairs.row]) for admits in rules]
+        sizes = [np.bincount(pairs.row[member] - lo, minlength=hi - lo) for member in members]
+        listed = np.any(sizes, axis=0)
+        sets = (arrays.ragged(others[member], size[listed]) for member, size in zip(members, sizes))
+        yield product.row_ids[lo:hi][listed], *sets
+
+
 def dots(left: Columns, right: Columns) -> Iterator:
     """Yield ``(id, other id, dot product)`` for all pairs."""
     product = SparseProduct(left, right, hubs=False)

@@ -2,12 +2,15 @@
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.similarity import mirrored, similar_pairs
+from matinee.kernels.similarity import admitted_sets
+from matinee.operators.grid import Grid
+from matinee.operators.similarity import facing, non_zero
 
 MARGIN = 0.0001
 
@@ -62,20 +65,24 @@ def neighbor_sets(vectors: DataFrame, threshold: float = 0.0) -> DataFrame:
     """One row per user with their whole ``differs`` and ``above`` sets, and ``n_all``, the other users.
 
     This is a report for inspection. ``select_neighbors`` has a row per neighbour, which suits further work.
+    Tiles report their share of each set as one packed list, so pairs never become rows.
     """
     rules = [NeighborRule(kind, threshold) for kind in ("differs", "above")]
     users = vectors.select("id", "norm2").distinct()
     if any(rule.admits(0.0) for rule in rules):
         # Users who share nothing are neighbours too; a weightless common entry makes them meet.
         common = users.selectExpr("id", "-1L AS via", "0D AS rating", "0D AS weight", "norm2")
-        pairs = similar_pairs(vectors.unionByName(common), floor=-math.inf)
+        vectors = vectors.unionByName(common)
     else:
-        pairs = similar_pairs(vectors, floor=0.0)
-    everybody = users.selectExpr("id AS user_id")
-    rows = mirrored(pairs.drop("n_common")).unionByName(everybody, allowMissingColumns=True)
-    members = (
-        F.sort_array(F.collect_list(F.when(rule.admits(F.col("similarity")), F.col("neighbor_id")))).alias(rule.kind)
-        for rule in rules
+        vectors = non_zero(vectors)
+    grid = Grid.sparse(vectors, vectors, lists_all_pairs=True)
+    shares = grid.run(
+        partial(admitted_sets, rules=[rule.admits for rule in rules]),
+        ", ".join(["user_id bigint", *(f"{rule.kind} array<bigint>" for rule in rules)]),
+        **facing(grid, vectors, vectors),
     )
+    everybody = users.selectExpr("id AS user_id")
+    rows = shares.unionByName(everybody, allowMissingColumns=True).repartition(grid.n_rows * grid.n_columns, "user_id")
+    members = (F.sort_array(F.flatten(F.collect_list(rule.kind))).alias(rule.kind) for rule in rules)
     sets = rows.groupBy("user_id").agg(*members)
     return sets.withColumn("n_all", everybody.selectExpr("count(*) - 1").scalar())

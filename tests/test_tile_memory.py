@@ -26,6 +26,21 @@ def test_users_who_missed_the_favourite_of_their_circle_still_share_its_tile(spa
     assert [routed.count() for routed in similarity.facing(tiles, entries, entries).values()] == [9_000, 9_000]
 
 
+def test_neighbour_sets_leave_their_tiles_as_lists_rather_than_pairs(spark, monkeypatch):
+    run, found = grid.Grid.run, []
+
+    def remembered(*arguments, **parts):
+        found.append(run(*arguments, **parts))
+        return found[-1]
+
+    monkeypatch.setattr(grid.Grid, "run", remembered)
+    cells = spark.range(400).selectExpr("id div 2 AS user_id", "id % 2 AS movie_id", "double(id % 2 + 1) AS rating")
+    others = [[other for other in range(200) if other != user] for user in range(200)]
+    expected = [(user, others[user], others[user], 199) for user in range(200)]
+    assert rows_of(neighbors.neighbor_sets(similarity.centered_vectors(cells))) == expected
+    assert found[0].count() <= 4 * 200
+
+
 def test_streamed_parts_come_in_portions_of_whole_ids(spark, monkeypatch):
     monkeypatch.setattr(grid, "ROWS_PER_PORTION", 7_000)
     rows = spark.range(12_000).selectExpr("id div 3 AS id", "0 AS block")
