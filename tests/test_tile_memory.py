@@ -41,6 +41,30 @@ def test_neighbour_sets_leave_their_tiles_as_lists_rather_than_pairs(spark, monk
     assert found[0].count() <= 4 * 200
 
 
+def test_ratings_are_copied_to_few_tiles_however_many_pairs_their_raters_make(spark):
+    entries = spark.range(200_000).selectExpr("id div 10 AS id", "id div 9000 * 10 + id % 10 AS via")
+    assert grid.Grid.two_hops(entries, entries, entries.toDF("via", "id")).n_rows <= 5
+
+
+def test_lists_are_exact_when_neighbours_come_in_portions(spark, odd, monkeypatch):
+    monkeypatch.setattr(grid, "ROWS_PER_PORTION", 150)
+    monkeypatch.setattr(neighbor_lists, "BLOCKBUSTER_RATERS", 40)
+    name = "recommend_neighbors"
+    assert_same_rows(QUERIES[name](spark, odd), sql_result(statement_of(name), odd))
+
+
+@pytest.mark.parametrize("name", ["recommend_neighbors", "neighbor_list_requests"])
+def test_lists_are_exact_when_ranked_in_passes(spark, odd, monkeypatch, name):
+    monkeypatch.setattr(grid, "ENTRIES_PER_TILE", 700)
+    monkeypatch.setattr(neighbor_lists, "BLOCKBUSTER_RATERS", 40)
+    monkeypatch.setattr(neighbor_lists, "PAIRS_PER_PASS", 10)
+    monkeypatch.setattr(neighbor_lists, "MAX_PASSES", 2)
+    where, turns = neighbor_lists._Lists.where, []
+    monkeypatch.setattr(neighbor_lists._Lists, "where", lambda lists, turn: turns.append(turn) or where(lists, turn))
+    assert_same_rows(QUERIES[name](spark, odd), sql_result(statement_of(name), odd))
+    assert len(set(turns)) == 2
+
+
 def test_streamed_parts_come_in_portions_of_whole_ids(spark, monkeypatch):
     monkeypatch.setattr(grid, "ROWS_PER_PORTION", 7_000)
     rows = spark.range(12_000).selectExpr("id div 3 AS id", "0 AS block")
