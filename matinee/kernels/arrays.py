@@ -102,10 +102,13 @@ def batches(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
 
 def equal_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first row of every group of equal rows, and the group of each row."""
-    padded = np.zeros((len(matrix), matrix.shape[1] + 1))
-    padded[:, 1:] += matrix
-    as_bytes = padded.view(f"V{padded.itemsize * padded.shape[1]}").ravel()
-    return np.unique(as_bytes, return_index=True, return_inverse=True)[1:]
+    group = np.zeros(len(matrix), np.int64)
+    for column in matrix.T:
+        codes, values = pd.factorize(column, use_na_sentinel=False)
+        group, groups = pd.factorize(group * len(values) + codes)
+        if len(groups) == len(matrix):
+            break
+    return np.unique(group, return_index=True)[1], group
 
 
 def rank_key(scores: np.ndarray) -> np.ndarray:

@@ -25,6 +25,8 @@ class Shelf:
     def __init__(self, features: np.ndarray, strength: np.ndarray | None = None, key: Callable = arrays.rank_key):
         self.leaders, self.group = arrays.equal_rows(features)
         self.strength, self.key = None, key
+        # Several rows share one pass over the items, but their scores must not dwarf the items themselves.
+        self.batch_rows = min(MIN_BATCH_ROWS, features.shape[1] // 3)
         if strength is not None:
             order = np.argsort(-strength[self.leaders])
             self.leaders, self.group = self.leaders[order], np.argsort(order)[self.group]
@@ -44,7 +46,7 @@ class Shelf:
         width = n_groups if self.strength is None else min(FIRST_WIDTH, n_groups)
         while len(pending) and n_groups:
             score, unsettled = scorer(self.leaders[:width]), []
-            for lo, hi in arrays.batches(limits[pending] + width, max(SCORES_PER_BATCH, MIN_BATCH_ROWS * width)):
+            for lo, hi in arrays.batches(limits[pending] + width, max(SCORES_PER_BATCH, self.batch_rows * width)):
                 batch = pending[lo:hi]
                 scores = score(batch)
                 cells, n_banned = self._count_banned(batch, banned, width)
@@ -101,7 +103,7 @@ def best_matches(queries, items, excluded=None, *, cosine: bool, floor: float, r
     if not len(queries.id) or not len(items.id):
         return
     items = items[np.argsort(items.id)]
-    wanted, offered = queries.vector.astype(float), items.vector.astype(float)
+    wanted, offered = queries.vector.astype(float, copy=False), items.vector.astype(float, copy=False)
     reach, strength = np.linalg.norm(wanted, axis=1), np.linalg.norm(offered, axis=1)
 
     def scorer(cols):

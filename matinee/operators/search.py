@@ -17,7 +17,7 @@ from matinee.operators.skew import lookup, top_k
 from matinee.sources.scratch import materialize
 
 MATCH_SCHEMA = "id bigint, rank int, other_id bigint, score double"
-NUMBERS_PER_ENTRY = 4
+BYTES_PER_ENTRY = 32
 DEPTH_STEP = 50
 MAX_DEPTH = 2**31 - 1
 
@@ -57,7 +57,8 @@ def best_matches(
         parts = {"queries": grid.to_rows(queries), "items": grid.to_columns(items)}
         if excluded is not None:
             parts["excluded"] = grid.to_tiles(excluded)
-        return merge_tile_lists(grid.run(kernel, MATCH_SCHEMA, **parts), grid.n_columns, k, rounded)
+        found = grid.run(kernel, MATCH_SCHEMA, streamed=[name for name in parts if name != "items"], **parts)
+        return merge_tile_lists(found, grid.n_columns, k, rounded)
 
     def first_of_each(depth):
         return materialize(top_k(items, ["vector"], ["id"], depth).drop("rank"))
@@ -79,7 +80,8 @@ def best_matches(
 def dense_grid(queries: DataFrame, items: DataFrame, width: int, *pairs: DataFrame) -> Grid:
     """A grid for two tables of vectors, whose tiles also have room for their part of the ``pairs``."""
     n_queries, n_items, *n_pairs = count_rows(queries, items, *pairs)
-    size = math.ceil(width / NUMBERS_PER_ENTRY)
+    number_bytes = 4 if dict(items.dtypes)["vector"] == "array<float>" else 8
+    size = math.ceil(width * number_bytes / BYTES_PER_ENTRY)
     return Grid.dense(queries.sparkSession, n_queries * size, n_items * size, sum(n_pairs))
 
 

@@ -75,3 +75,14 @@ def test_streamed_parts_come_in_portions_of_whole_ids(spark, monkeypatch):
     parts, schema = dict.fromkeys(["held", "first", "second"], rows), "held int, first int, second int, ids int"
     portions = rows_of(grid.cogroup_blocks(parts, 1, sizes, schema, streamed=["first", "second"]))
     assert portions == [(12_000, 1_497, 1_497, 499)] + [(12_000, 3_501, 3_501, 1_167)] * 3
+
+
+def test_a_search_needs_only_a_few_times_the_memory_of_its_items():
+    rng = np.random.default_rng(0)
+    items = Columns(id=np.arange(100_000), vector=rng.random((100_000, 19)))
+    queries = Columns(id=np.arange(70), vector=rng.random((70, 19)), list_size=np.full(70, 10))
+    tracemalloc.start()
+    n_found = sum(len(found[0]) for found in shelf.best_matches(queries, items, cosine=True, floor=-np.inf))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_found == 700 and peak < 4 * items.vector.nbytes
