@@ -6,7 +6,7 @@ three. The other functions therefore alternate over ``RatingBlocks``, with the s
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import partial
 
@@ -21,7 +21,7 @@ from matinee.operators.locality import first_anchor, settled
 from matinee.operators.matrix import PAIR, dense_ids, with_dense_ids
 from matinee.operators.skew import lookup
 from matinee.session import scoped_settings
-from matinee.sources.scratch import materialize, relay
+from matinee.sources.scratch import materialize, relay, temporary_results
 
 PAIRS_PER_BLOCK = 600_000
 MIN_PAIRS_PER_BLOCK = 8_000
@@ -57,15 +57,21 @@ class RatingBlocks:
             "false AS remote",
         )
         if n_pairs > PAIRS_PER_BLOCK // 2:
-            both_ways = _with_hot_ids_aside(both_ways)
+            both_ways = _with_hot_ids_aside(both_ways, pairs)
         self.parcels = materialize(map_blocks(both_ways, self.n_blocks, pack_ratings, PARCEL_SCHEMA))
 
     def alternate(
-        self, grid: Sequence[AlsSettings], first: str, n_steps: int, start: FactorModel | None = None
+        self,
+        grid: Sequence[AlsSettings],
+        first: str,
+        n_steps: int,
+        start: FactorModel | None = None,
+        keep: Callable[[DataFrame], DataFrame] = materialize,
     ) -> DataFrame:
         """The factors of the last two of ``n_steps`` half-steps, which begin by solving the ``first`` kind.
 
         The other kind begins with its vectors in ``start``, and with seeded random ones where it has none.
+        The result is stored by ``keep``.
         """
         models = tuple((settings.rank, settings.regularization) for settings in grid)
         solver = BlockSolver(models, grid[0].seed)
@@ -88,7 +94,7 @@ class RatingBlocks:
                     mail = hand_on(mail)
             kind = opposite(kind)
             kernel = partial(solver.finish, kind=kind)
-            return materialize(visit_blocks(mail, ratings[kind], self.n_blocks, kernel, FACTOR_SCHEMA))
+            return keep(visit_blocks(mail, ratings[kind], self.n_blocks, kernel, FACTOR_SCHEMA))
 
     def _find_homes(self) -> dict[str, DataFrame]:
         """``(id, block)`` for each kind. The ids of an anchor are cut into groups that fill a small part of a block."""
@@ -118,7 +124,8 @@ def fit_grid(interactions: DataFrame, grid: Sequence[AlsSettings]) -> list[Facto
     """Fit one model per setting in the same passes over the ratings."""
     if len({(settings.iterations, settings.seed) for settings in grid}) != 1:
         raise ValueError("Settings that are fitted together must agree in iterations and seed")
-    factors = RatingBlocks(interactions).alternate(grid, "movie", 2 * grid[0].iterations)
+    with temporary_results(interactions.sparkSession) as keep:
+        factors = RatingBlocks(interactions).alternate(grid, "movie", 2 * grid[0].iterations, keep=keep)
     models, start = [], 1
     for settings in grid:
         models.append(FactorModel(factors.withColumn("factors", F.slice("factors", start, settings.rank)), settings))
@@ -177,12 +184,13 @@ def fit_with_mllib(interactions: DataFrame, settings: AlsSettings = AlsSettings(
     return FactorModel(materialize(factors), settings)
 
 
-def _with_hot_ids_aside(both_ways: DataFrame) -> DataFrame:
+def _with_hot_ids_aside(both_ways: DataFrame, pairs: DataFrame) -> DataFrame:
     """Reduce a hot id's own copies of its pairs to one note per partner block, and mark the other copies.
 
     A pair of two hot ids has no other block to live in, so it stays with both.
     """
-    hot = materialize(both_ways.groupBy("is_user", "id").count().where(f"count > {PAIRS_PER_BLOCK // 2}"))
+    ids = pairs.selectExpr("stack(2, true, user_id, false, movie_id) AS (is_user, id)")
+    hot = materialize(ids.groupBy("is_user", "id").count().where(f"count > {PAIRS_PER_BLOCK // 2}"))
     n_hot, columns = hot.count(), both_ways.columns
     marked = lookup(both_ways, hot.selectExpr("is_user", "id", "true AS hot"), ["is_user", "id"], table_rows=n_hot)
     partners = hot.selectExpr("NOT is_user AS is_user", "id AS partner", "true AS hot_partner")

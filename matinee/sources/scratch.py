@@ -5,6 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from matinee.sources.files import temporary_folder
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_temporary_home: ContextVar[str | None] = ContextVar("temporary_home", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -34,10 +38,7 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, cutting their lineage and releasing its shuffle files."""
-    shared_folder(rows.sparkSession)
-    with scoped_settings(rows.sparkSession, RELEASE_SHUFFLES):
-        # The setting only applies to a DataFrame that is made while it holds.
-        return rows.select("*").checkpoint()
+    return _materialize_in(_temporary_home.get(), rows)
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -45,11 +46,23 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
 
     The shuffle files behind the table are released as soon as it is written.
     """
-    spark = rows.sparkSession
-    path = new_workspace(spark, name)
-    with scoped_settings(spark, RELEASE_SHUFFLES):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, new_workspace(rows.sparkSession, name))
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Have this thread ``materialize`` into compressed tables that are removed when the context ends.
+
+    Spark drops a checkpoint at some later garbage collection, if ever, so those of a job's steps would add
+    up. The context gives a function that materializes as if outside it, for the results that must last.
+    """
+    keep = partial(_materialize_in, _temporary_home.get())
+    with temporary_folder(spark, f"{shared_folder(spark)}/matinee") as folder:
+        token = _temporary_home.set(folder)
+        try:
+            yield keep
+        finally:
+            _temporary_home.reset(token)
 
 
 @contextmanager
@@ -67,3 +80,18 @@ def relay(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
             return spark.read.schema(rows.schema).parquet(f"{folder}/state")
 
         yield hand_on
+
+
+def _materialize_in(folder: str | None, rows: DataFrame) -> DataFrame:
+    if folder:
+        return _write_table(rows, f"{folder}/{uuid.uuid4().hex}")
+    shared_folder(rows.sparkSession)
+    with scoped_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        # The setting only applies to a DataFrame that is made while it holds.
+        return rows.select("*").checkpoint()
+
+
+def _write_table(rows: DataFrame, path: str) -> DataFrame:
+    with scoped_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
