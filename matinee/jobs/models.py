@@ -16,7 +16,7 @@ from matinee.operators.means import MeanModel
 from matinee.operators.ranking import DEFAULT_LIST_SIZE, Users, attach_titles
 from matinee.operators.skew import lookup
 from matinee.sources.lines import fingerprint
-from matinee.sources.scratch import materialize
+from matinee.sources.scratch import materialize, temporary_results
 from matinee.sources.store import Store, Version
 from matinee.sources.tables import read_catalog, read_ratings
 
@@ -32,7 +32,7 @@ def train_als(
 ) -> Version:
     """Fit the factor model on all valid ratings, or on just the ``current`` ones, and save its ``factors``."""
     ratings, fit = read_ratings(spark, ratings_path), als.fit_with_mllib if mllib else als.fit
-    with Store(spark, output).publish() as version:
+    with Store(spark, output).publish() as version, temporary_results(spark):
         fit(matrix.cells(ratings) if current else matrix.to_interactions(ratings), settings).save(version)
     return version
 

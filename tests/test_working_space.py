@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from matinee.jobs import models
 from matinee.operators import als
-from matinee.operators.factor_model import AlsSettings
+from matinee.operators.factor_model import AlsSettings, FactorModel
 from matinee.plans.folder import DataFolder
 from matinee.sources import scratch
 from tests.support import rows_of
@@ -46,3 +47,12 @@ def test_a_fit_leaves_only_its_factors(data, n_held):
     model = als.fit(data.interactions(), BRIEF)
     assert n_held() == 1
     assert model.side("user").count() == data.interactions().select("user_id").distinct().count()
+
+
+def trained(data, folder):
+    return models.train_als(data.spark, data.path("ratings"), str(folder / "model"), settings=BRIEF)
+
+
+def test_a_saved_model_has_no_second_copy(data, n_held, tmp_path):
+    version = trained(data, tmp_path)
+    assert n_held() == 0 and FactorModel.load(version).factors.count()
