@@ -8,8 +8,10 @@ from matinee.jobs import models
 from matinee.operators import als
 from matinee.operators.factor_model import AlsSettings, FactorModel
 from matinee.plans.folder import DataFolder
+from matinee.session import scoped_settings
 from matinee.sources import scratch
 from tests.support import rows_of
+from tests.test_factor_disk import shuffle_files
 
 BRIEF = AlsSettings(rank=2, iterations=1)
 
@@ -56,3 +58,12 @@ def trained(data, folder):
 def test_a_saved_model_has_no_second_copy(data, n_held, tmp_path):
     version = trained(data, tmp_path)
     assert n_held() == 0 and FactorModel.load(version).factors.count()
+
+
+def test_predicting_leaves_no_vectors_in_shuffle_files(spark, data, n_held, tmp_path):
+    model, before = FactorModel.load(trained(data, tmp_path)), shuffle_files(spark)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = model.predict(data.interactions())
+        n_scored = len(scored.collect())
+    assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 1_000
+    assert n_held() == 1 and n_scored == data.interactions().count()
