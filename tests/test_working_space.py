@@ -67,3 +67,8 @@ def test_predicting_leaves_no_vectors_in_shuffle_files(spark, data, n_held, tmp_
         n_scored = len(scored.collect())
     assert sum(file.stat().st_size for file in shuffle_files(spark) - before) < 1_000
     assert n_held() == 1 and n_scored == data.interactions().count()
+
+
+def test_folding_in_leaves_only_what_it_publishes(spark, data, n_held, tmp_path):
+    version = models.als_fold_in(spark, data.path("rating_feed"), trained(data, tmp_path).root)
+    assert n_held() == 0 and version.read("folded_in").count()
