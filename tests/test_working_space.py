@@ -72,3 +72,21 @@ def test_predicting_leaves_no_vectors_in_shuffle_files(spark, data, n_held, tmp_
 def test_folding_in_leaves_only_what_it_publishes(spark, data, n_held, tmp_path):
     version = models.als_fold_in(spark, data.path("rating_feed"), trained(data, tmp_path).root)
     assert n_held() == 0 and version.read("folded_in").count()
+
+
+@pytest.fixture
+def held_at(n_held, monkeypatch):
+    """A function that watches another, and returns a list that gets ``n_held`` before each call of it."""
+
+    def watch(owner, name):
+        original, counts = getattr(owner, name), []
+        monkeypatch.setattr(owner, name, lambda *args, **named: counts.append(n_held()) or original(*args, **named))
+        return counts
+
+    return watch
+
+
+def test_a_grid_search_holds_the_predictions_of_one_setting_at_a_time(spark, data, held_at, tmp_path):
+    counts = held_at(FactorModel, "predict")
+    models.als_grid_search(spark, data.path("ratings"), str(tmp_path), ranks=[2], iterations=1)
+    assert counts == [2, 3]
