@@ -1,12 +1,14 @@
 """Jobs of many steps keep the working data of only the current one."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from matinee.jobs import models
-from matinee.operators import als
+from matinee.operators import als, evaluation
 from matinee.operators.factor_model import AlsSettings, FactorModel
+from matinee.plans import factors
 from matinee.plans.folder import DataFolder
 from matinee.session import scoped_settings
 from matinee.sources import scratch
@@ -90,3 +92,9 @@ def test_a_grid_search_holds_the_predictions_of_one_setting_at_a_time(spark, dat
     counts = held_at(FactorModel, "predict")
     models.als_grid_search(spark, data.path("ratings"), str(tmp_path), ranks=[2], iterations=1)
     assert counts == [2, 3]
+
+
+def test_the_factors_are_gone_before_the_mean_predictors_are_compared(spark, odd, held_at, monkeypatch):
+    monkeypatch.setattr(als, "fit", partial(als.fit, settings=BRIEF))
+    counts = held_at(evaluation, "predict_holdout")
+    assert factors.als_versus_neighbors(spark, odd).first().n_scored and counts == [2]
