@@ -98,3 +98,10 @@ def test_the_factors_are_gone_before_the_mean_predictors_are_compared(spark, odd
     monkeypatch.setattr(als, "fit", partial(als.fit, settings=BRIEF))
     counts = held_at(evaluation, "predict_holdout")
     assert factors.als_versus_neighbors(spark, odd).first().n_scored and counts == [2]
+
+
+def test_the_iterations_of_a_refresh_do_not_pile_up(spark, data, n_held, held_at, tmp_path):
+    paths = data.path("ratings"), data.path("rating_feed"), trained(data, tmp_path).root, str(tmp_path / "new")
+    counts = held_at(als, "continue_fit")
+    models.als_warm_refresh(spark, *paths, iterations=2)
+    assert counts == [2, 2] and n_held() == 0
