@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from matinee.jobs import models
+from matinee.jobs import models, studies
 from matinee.operators import als, evaluation
 from matinee.operators.factor_model import AlsSettings, FactorModel
 from matinee.plans import factors
@@ -105,3 +105,9 @@ def test_the_iterations_of_a_refresh_do_not_pile_up(spark, data, n_held, held_at
     counts = held_at(als, "continue_fit")
     models.als_warm_refresh(spark, *paths, iterations=2)
     assert counts == [2, 2] and n_held() == 0
+
+
+def test_a_learning_curve_holds_one_training_share_at_a_time(spark, data, held_at, tmp_path):
+    counts = held_at(studies, "centered_vectors")
+    studies.learning_curve(spark, data.path("ratings"), str(tmp_path), train_percents=(50, 80), settings=BRIEF)
+    assert counts == [1, 1]
