@@ -111,3 +111,9 @@ def test_a_learning_curve_holds_one_training_share_at_a_time(spark, data, held_a
     counts = held_at(studies, "centered_vectors")
     studies.learning_curve(spark, data.path("ratings"), str(tmp_path), train_percents=(50, 80), settings=BRIEF)
     assert counts == [1, 1]
+
+
+def test_a_comparison_keeps_only_the_lists_of_finished_recommenders(spark, data, held_at, tmp_path):
+    counts = held_at(als, "fit")
+    studies.compare_recommenders(spark, data.path("movies"), data.path("ratings"), str(tmp_path), settings=BRIEF)
+    assert counts == [4]
