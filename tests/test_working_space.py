@@ -12,6 +12,9 @@ from matinee.plans import factors
 from matinee.plans.folder import DataFolder
 from matinee.session import scoped_settings
 from matinee.sources import scratch
+from matinee.sources.schemas import SCHEMAS
+from matinee.sources.store import Store
+from matinee.streaming.factors import maintain_factors
 from tests.support import rows_of
 from tests.test_factor_disk import shuffle_files
 
@@ -117,3 +120,17 @@ def test_a_comparison_keeps_only_the_lists_of_finished_recommenders(spark, data,
     counts = held_at(als, "fit")
     studies.compare_recommenders(spark, data.path("movies"), data.path("ratings"), str(tmp_path), settings=BRIEF)
     assert counts == [4]
+
+
+def test_a_stream_of_updates_leaves_only_what_it_publishes(spark, data, n_held, tmp_path):
+    data.table("rating_feed").write.parquet(landing := str(tmp_path / "feed"))
+    feed, output = spark.readStream.schema(SCHEMAS["rating_feed"]).parquet(landing), str(tmp_path / "model")
+    maintain_factors(feed, data.ratings(), output, settings=BRIEF).awaitTermination()
+    assert n_held() == 0 and Store(spark, output).current().number == 2
+
+
+def test_publishing_a_table_releases_its_shuffle_files(spark, tmp_path):
+    before = shuffle_files(spark)
+    with Store(spark, tmp_path).publish() as version:
+        stored = version.write("numbers", spark.range(3), bucket_by="id")
+    assert not shuffle_files(spark) - before and rows_of(stored) == [(0,), (1,), (2,)]
