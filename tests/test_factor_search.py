@@ -6,6 +6,7 @@ import pytest
 from matinee.kernels import shelf
 from matinee.kernels.arrays import Columns
 from matinee.operators import grid, search
+from matinee.operators.cluster_index import ClusterIndex
 from tests.support import rows_of
 
 
@@ -55,3 +56,9 @@ def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(monke
     lists = [order[row][~banned[row, order[row]]][: sizes[row]] for row in range(30)]
     expected = [(row, rank, item) for row in range(30) for rank, item in enumerate(lists[row], 1)]
     assert sorted(entry for batch in found for entry in zip(*batch[:3])) == expected
+
+
+def test_a_large_index_is_probed_for_only_some_queries_at_once(spark, tiles_at_once):
+    vectors, own, expected = points(spark)
+    assert rows_of(ClusterIndex.build(vectors, 2).search(vectors, 3, 7, own)) == expected
+    assert max(tiles_at_once) <= 20
