@@ -86,3 +86,17 @@ def test_a_search_needs_only_a_few_times_the_memory_of_its_items():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert n_found == 700 and peak < 4 * items.vector.nbytes
+
+
+def test_neighbours_reach_the_ranking_tiles_in_packs_rather_than_pairs(spark, odd, monkeypatch):
+    run, sent = grid.Grid.run, []
+
+    def counted(*arguments, **parts):
+        if "neighbors" in parts:
+            sent.append(parts["neighbors"].count())
+        return run(*arguments, **parts)
+
+    monkeypatch.setattr(grid.Grid, "run", counted)
+    name = "recommend_neighbors"
+    assert_same_rows(QUERIES[name](spark, odd), sql_result(statement_of(name), odd))
+    assert 0 < sum(sent) < QUERIES["similarity_centered"](spark, odd).count() / 10
