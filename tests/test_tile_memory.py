@@ -1,6 +1,7 @@
 """What one task holds of a matrix product, and how much is copied to get it there."""
 
 import tracemalloc
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from matinee.kernels import shelf
 from matinee.kernels.arrays import Columns
 from matinee.operators import grid, neighbor_lists, neighbors, similarity
 from matinee.plans.index import QUERIES
-from tests.support import assert_same_rows, rows_of, sql_result, statement_of
+from tests.support import assert_same_rows, rows_of, sql_result, statement_of, write_rows
 
 
 def test_whole_blocks_of_a_large_matrix_are_not_copied_to_its_tiles(spark):
@@ -100,3 +101,22 @@ def test_neighbours_reach_the_ranking_tiles_in_packs_rather_than_pairs(spark, od
     name = "recommend_neighbors"
     assert_same_rows(QUERIES[name](spark, odd), sql_result(statement_of(name), odd))
     assert 0 < sum(sent) < QUERIES["similarity_centered"](spark, odd).count() / 10
+
+
+def test_a_neighbour_who_rated_everything_does_not_send_a_list_to_every_tile(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grid.Grid, "two_hops", lambda *entries: grid.Grid(1, 16))
+    ratings = [(99, movie, float(5 - movie * 7 % 5), 0) for movie in range(300)]
+    ratings += [(user, 5 * user + step, 5.0 - step, 0) for user in range(30) for step in (0, 2)]
+    ratings += [(50 + user, movie, 5.0 - movie % 5, 0) for user in range(5) for movie in (5 * user, 201 + user)]
+    tables = {
+        "ratings": ratings,
+        "movies": [(movie, f"Movie {movie}", "Drama") for movie in range(300) if movie != 10],
+        "list_requests": [(user, user, 1 + user % 3, None, datetime(2025, 1, 1)) for user in range(30)],
+    }
+    for table, rows in tables.items():
+        write_rows(tmp_path / f"{table}.parquet", table, rows)
+    merge, found = neighbor_lists.merge_tile_lists, []
+    monkeypatch.setattr(neighbor_lists, "merge_tile_lists", lambda *args: found.append(args[0].count()) or merge(*args))
+    name = "neighbor_list_requests"
+    assert_same_rows(QUERIES[name](spark, str(tmp_path)), sql_result(statement_of(name), str(tmp_path)))
+    assert 60 <= sum(found) <= 6 * 60
